@@ -1,0 +1 @@
+"""Reference SQL of the queries whose result plain SQL can state, used to test them."""

@@ -1,0 +1,3 @@
+"""Reference SQL (DuckDB dialect) per query, over the input tables as views."""
+
+ORACLES: dict[str, str] = {}

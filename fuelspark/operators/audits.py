@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fuelspark.functions.cleaning import UNKNOWN_STREET
+from fuelspark.operators.history import HISTORY_IMPORT_SQL
 from fuelspark.operators.pricing import NO_RULE, blocked_term, loyalty_match, near_miss_rules
 
 HISTORY_KEY = ["region_slug", "snapshot_date", "snapshot_time", "line_no"]
@@ -89,3 +90,74 @@ def coordinate_collisions(rows: DataFrame) -> DataFrame:
         F.countDistinct("station").cast("bigint").alias("stations"),
         F.count(F.lit(1)).cast("bigint").alias("rows"))
         .where(F.col("addresses") >= 2))
+
+
+# Reference SQL (DuckDB) for tests. The rule of a station: the lowest priority whose brand,
+# lowercased, occurs in the lowercased station.
+_RULED_SQL = f"""
+SELECT h.*, coalesce(r.brand, '-') AS expected_rule,
+  CAST(h.base - coalesce(r.amount, 0) AS DECIMAL(6,2)) AS expected_net
+FROM ({HISTORY_IMPORT_SQL}) h
+LEFT JOIN (
+  SELECT h2.region_slug, h2.snapshot_date, h2.snapshot_time, h2.line_no,
+         arg_min(d.brand, d.priority) AS brand, arg_min(d.amount, d.priority) AS amount
+  FROM ({HISTORY_IMPORT_SQL}) h2 JOIN discount_rules d
+    ON contains(lower(h2.station), lower(d.brand))
+  GROUP BY ALL) r USING (region_slug, snapshot_date, snapshot_time, line_no)
+"""
+
+DISCOUNT_AUDIT_SQL = f"""
+SELECT region_slug, snapshot_date, snapshot_time, line_no, station, base, net, discount_rule,
+  expected_rule, expected_net
+FROM ({_RULED_SQL})
+WHERE discount_rule <> expected_rule OR net <> expected_net
+"""
+
+BLOCKLIST_AUDIT_SQL = f"""
+SELECT h.region_slug, h.snapshot_date, h.snapshot_time, h.line_no, h.station, h.address,
+  min(t.term) AS term
+FROM ({HISTORY_IMPORT_SQL}) h JOIN blocked_terms t
+  ON contains(lower(h.station), lower(t.term)) OR contains(lower(h.address), lower(t.term))
+GROUP BY ALL
+"""
+
+_NORM = "regexp_replace(replace(lower({0}), '&', ' and '), '[^\\p{{L}}\\p{{Nd}}]', '', 'g')"
+
+NEAR_MISS_BRANDS_SQL = f"""
+WITH s AS (SELECT station, count(*)::BIGINT AS rows, any_value(expected_rule) AS rule
+           FROM ({_RULED_SQL}) GROUP BY station)
+SELECT DISTINCT s.station, d.brand, s.rows
+FROM s JOIN discount_rules d
+  ON {_NORM.format("d.brand")} <> ''
+ AND contains({_NORM.format("s.station")}, {_NORM.format("d.brand")})
+WHERE s.rule = '-'
+"""
+
+DISCOUNT_RULE_USAGE_SQL = f"""
+WITH r AS (SELECT region_slug, expected_rule AS brand FROM ({_RULED_SQL})),
+regions AS (SELECT region_slug, count(*) AS total FROM r GROUP BY ALL),
+brands AS (SELECT DISTINCT brand FROM discount_rules UNION SELECT '-'),
+c AS (SELECT region_slug, brand, count(*) AS n FROM r GROUP BY ALL)
+SELECT g.region_slug, b.brand, coalesce(c.n, 0)::BIGINT AS rows,
+  (coalesce(c.n, 0) / g.total)::DOUBLE AS share
+FROM regions g, brands b LEFT JOIN c ON c.region_slug = g.region_slug AND c.brand = b.brand
+"""
+
+GEOCODE_COVERAGE_SQL = f"""
+WITH f AS (
+  SELECT region_slug, snapshot_date, snapshot_time, count(*) AS rows,
+    count(*) FILTER (WHERE lat IS NOT NULL AND lon IS NOT NULL) AS located,
+    count(*) FILTER (WHERE starts_with(address, 'Unknown Address, ')) AS unknown
+  FROM ({HISTORY_IMPORT_SQL}) GROUP BY ALL)
+SELECT region_slug, snapshot_date, sum(rows)::BIGINT AS rows, sum(located)::BIGINT AS located,
+  (sum(rows) - sum(located))::BIGINT AS unlocated, sum(unknown)::BIGINT AS unknown_street,
+  count(*) FILTER (WHERE located = 0)::BIGINT AS no_coord_files
+FROM f GROUP BY ALL
+"""
+
+COORDINATE_COLLISIONS_SQL = f"""
+SELECT lat, lon, count(DISTINCT address)::BIGINT AS addresses,
+  count(DISTINCT station)::BIGINT AS stations, count(*)::BIGINT AS rows
+FROM ({HISTORY_IMPORT_SQL}) WHERE lat IS NOT NULL AND lon IS NOT NULL
+GROUP BY ALL HAVING count(DISTINCT address) >= 2
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fuelspark.functions.naming import SNAPSHOT_NAME_PATTERN as SNAPSHOT_NAME_REGEX
 from fuelspark.functions.naming import parse_snapshot_name
 from fuelspark.functions.prices import exact_cents
 from fuelspark.schemas import HISTORY_COLUMNS
@@ -62,3 +63,33 @@ def zip_repair_report(archive: DataFrame) -> DataFrame:
             .select("file_name", "line_no", "zip", repaired.alias("repaired"),
                     address_zip.alias("address_zip"),
                     (repaired == address_zip).alias("agrees")))
+
+
+# Reference SQL (DuckDB) for tests: what history_import returns.
+HISTORY_IMPORT_SQL = f"""
+SELECT
+  regexp_extract(file_name, '{SNAPSHOT_NAME_REGEX}', 1) AS region_slug,
+  regexp_extract(file_name, '{SNAPSHOT_NAME_REGEX}', 2) AS snapshot_date,
+  regexp_extract(file_name, '{SNAPSHOT_NAME_REGEX}', 3) AS snapshot_time,
+  line_no, city,
+  CASE WHEN regexp_full_match(zip, '[0-9]{{1,4}}') THEN lpad(zip, 5, '0') ELSE zip END AS zip,
+  station, address,
+  CAST(base AS DECIMAL(6,2)) AS base, CAST(net AS DECIMAL(6,2)) AS net,
+  discount AS discount_rule, lat, lon
+FROM (SELECT DISTINCT ON (file_name, line_no) * FROM price_history)
+WHERE regexp_matches(file_name, '{SNAPSHOT_NAME_REGEX}')
+"""
+
+DUPLICATE_HISTORY_FILES_SQL = """
+SELECT file_name, count(*)::BIGINT AS lines, max(n)::BIGINT AS copies
+FROM (SELECT file_name, line_no, count(*) AS n FROM price_history GROUP BY ALL)
+GROUP BY file_name HAVING max(n) > 1
+"""
+
+ZIP_REPAIR_REPORT_SQL = """
+SELECT file_name, line_no, zip, lpad(zip, 5, '0') AS repaired,
+       string_split(address, ', ')[-1] AS address_zip,
+       lpad(zip, 5, '0') = string_split(address, ', ')[-1] AS agrees
+FROM (SELECT DISTINCT file_name, line_no, zip, address FROM price_history)
+WHERE regexp_full_match(zip, '[0-9]{1,4}')
+"""

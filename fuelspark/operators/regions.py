@@ -178,3 +178,89 @@ def request_region_zips(requests: DataFrame, region_zips: DataFrame, directory:
         .dropDuplicates(["region_id", "zip_pos"])
     named = chosen.join(zips, "region_id").select("request_id", "region_name", "zip_pos", "zip")
     return named.unionByName(radius_region_build(requests, directory))
+
+
+# Reference SQL (DuckDB) for tests. Trimming is of Unicode white space.
+_TRIM = "regexp_replace({0}, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')"
+
+ZIP_LABELS_SQL = """
+SELECT zip, arg_max(city, (region_id, zip_pos)) AS city FROM region_zips GROUP BY zip
+"""
+
+CITY_LABEL_SQL = f"""
+SELECT r.region_id, r.zip_pos, r.zip, coalesce(l.city, r.zip) AS city
+FROM region_zips r LEFT JOIN ({ZIP_LABELS_SQL}) l USING (zip)
+"""
+
+SEARCH_TARGETS_SQL = """
+SELECT region_name, zip_pos, zip,
+  'https://fuelfinder.example/search?zip=' || zip || '&fuel=1' AS url
+FROM region_zips
+"""
+
+_RADIUS_REQUESTS_SQL = f"""
+SELECT request_id, {_TRIM.format("center_zip")} AS center FROM search_requests
+WHERE {_TRIM.format("choice")} = '4' AND {_TRIM.format("center_zip")} <> ''
+"""
+
+_DISTANCES_SQL = f"""
+SELECT q.request_id, q.center, d.zip,
+  2 * 3958.8 * asin(least(1, sqrt(
+    pow(sin(radians(d.lat - c.lat) / 2), 2)
+    + cos(radians(c.lat)) * cos(radians(d.lat)) * pow(sin(radians(d.lon - c.lon) / 2), 2)))) AS distance_miles
+FROM ({_RADIUS_REQUESTS_SQL}) q
+JOIN zip_directory c ON c.zip = q.center AND c.lat IS NOT NULL AND c.lon IS NOT NULL
+JOIN zip_directory d ON d.lat IS NOT NULL AND d.lon IS NOT NULL
+"""
+
+_NEIGHBORS_SQL = f"""
+SELECT request_id, center, zip, distance_miles,
+  row_number() OVER (PARTITION BY request_id ORDER BY distance_miles, zip)::INTEGER AS rank
+FROM ({_DISTANCES_SQL}) WHERE distance_miles <= 15
+QUALIFY rank <= 50
+"""
+
+RADIUS_NEIGHBORS_SQL = f"""
+SELECT request_id, rank, zip, distance_miles FROM ({_NEIGHBORS_SQL})
+"""
+
+POPULOUS_NEIGHBORS_SQL = f"""
+SELECT request_id, pop_rank AS rank, zip, population, distance_miles FROM (
+  SELECT n.request_id,
+    row_number() OVER (PARTITION BY n.request_id
+                       ORDER BY coalesce(d.population, 0) DESC, n.distance_miles, n.zip)::INTEGER AS pop_rank,
+    n.zip, d.population, n.distance_miles
+  FROM ({_NEIGHBORS_SQL}) n LEFT JOIN zip_directory d USING (zip)
+  WHERE n.zip <> n.center)
+WHERE pop_rank <= 4
+"""
+
+RADIUS_REGION_BUILD_SQL = f"""
+SELECT request_id, 'Custom_Radius_' || center AS region_name, 0 AS zip_pos, center AS zip
+FROM ({_RADIUS_REQUESTS_SQL})
+UNION ALL
+SELECT p.request_id, 'Custom_Radius_' || q.center, p.rank, p.zip
+FROM ({POPULOUS_NEIGHBORS_SQL}) p JOIN ({_RADIUS_REQUESTS_SQL}) q USING (request_id)
+"""
+
+RADIUS_ZIP_LABELS_SQL = f"""
+SELECT b.request_id, b.zip_pos, b.zip,
+  coalesce(CASE WHEN n.zip IS NOT NULL THEN d.major_city END, l.city, b.zip) AS city
+FROM ({RADIUS_REGION_BUILD_SQL}) b
+LEFT JOIN ({_NEIGHBORS_SQL}) n ON n.request_id = b.request_id AND n.zip = b.zip
+LEFT JOIN zip_directory d ON d.zip = b.zip
+LEFT JOIN ({ZIP_LABELS_SQL}) l ON l.zip = b.zip
+"""
+
+REQUEST_REGION_ZIPS_SQL = f"""
+WITH q AS (SELECT request_id, {_TRIM.format("choice")} AS choice FROM search_requests),
+ids AS (SELECT DISTINCT region_id FROM region_zips),
+chosen AS (
+  SELECT q.request_id, coalesce(ids.region_id, 1) AS region_id
+  FROM q LEFT JOIN ids ON q.choice = CAST(ids.region_id AS VARCHAR)
+  WHERE q.choice IS NULL OR q.choice <> '4')
+SELECT c.request_id, r.region_name, r.zip_pos, r.zip
+FROM chosen c JOIN region_zips r USING (region_id)
+UNION ALL
+SELECT request_id, region_name, zip_pos, zip FROM ({RADIUS_REGION_BUILD_SQL})
+"""

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fuelspark.operators.history import HISTORY_IMPORT_SQL
+from fuelspark.operators.retention import HISTORY_COMPACTION_SQL
 from fuelspark.schemas import CHANGE, PRICE
 
 SNAPSHOT = ["region_slug", "snapshot_date", "snapshot_time"]
@@ -107,3 +109,70 @@ def station_price_changes(kept_rows: DataFrame) -> DataFrame:
             .select("region_slug", "station", "address", "snapshot_date", "snapshot_time",
                     F.col("net").cast(PRICE).alias("net"), "prev_date",
                     F.col("prev_net").cast(PRICE).alias("prev_net"), "change"))
+
+
+# Reference SQL (DuckDB) for tests.
+CITY_REPORT_SQL = f"""
+SELECT region_slug, snapshot_date, snapshot_time, city,
+  row_number() OVER (PARTITION BY region_slug, snapshot_date, snapshot_time, city
+                     ORDER BY net, station, address, line_no)::INTEGER AS rank,
+  station, net, base, discount_rule, address
+FROM ({HISTORY_IMPORT_SQL})
+"""
+
+CHEAPEST_OVERALL_SQL = f"""
+SELECT region_slug, snapshot_date, snapshot_time,
+  row_number() OVER (PARTITION BY region_slug, snapshot_date, snapshot_time
+                     ORDER BY net, station, address, line_no)::INTEGER AS rank,
+  station, net, base, discount_rule, address, city
+FROM ({HISTORY_IMPORT_SQL})
+"""
+
+LOYALTY_VALUE_SQL = f"""
+WITH g AS (
+  SELECT region_slug, snapshot_date, snapshot_time, city,
+    min(net) FILTER (WHERE net < base) AS best_discounted,
+    min(net) FILTER (WHERE NOT (net < base)) AS best_plain,
+    min(base) FILTER (WHERE net < base) AS best_discounted_base
+  FROM ({HISTORY_IMPORT_SQL}) GROUP BY ALL)
+SELECT region_slug, snapshot_date, snapshot_time, city, best_discounted, best_plain,
+  CAST(best_plain - best_discounted AS DECIMAL(7,2)) AS saving,
+  (best_plain - best_discounted) > 0 AS wins,
+  ((best_plain - best_discounted) > 0) AND best_discounted_base >= best_plain AS decisive
+FROM g
+"""
+
+LOYALTY_WIN_RATE_SQL = f"""
+SELECT region_slug, city, count(*)::BIGINT AS snapshots, count(saving)::BIGINT AS comparable,
+  count(*) FILTER (WHERE wins)::BIGINT AS wins, count(*) FILTER (WHERE decisive)::BIGINT AS decisive,
+  avg(saving::DOUBLE) FILTER (WHERE wins) AS avg_saving
+FROM ({LOYALTY_VALUE_SQL}) GROUP BY ALL
+"""
+
+DAILY_CITY_MIN_PRICE_SQL = f"""
+SELECT region_slug, snapshot_date, city, count(*)::BIGINT AS stations, min(base) AS min_base,
+  min(net) AS min_net, arg_min(station, (net, station, address)) AS cheapest_station
+FROM ({HISTORY_COMPACTION_SQL}) GROUP BY ALL
+"""
+
+BRAND_PRICE_INDEX_SQL = f"""
+SELECT snapshot_date, discount_rule, count(*)::BIGINT AS rows, avg(base::DOUBLE) AS avg_base,
+  avg(net::DOUBLE) AS avg_net, avg(base::DOUBLE) - avg(net::DOUBLE) AS avg_discount
+FROM ({HISTORY_COMPACTION_SQL}) GROUP BY ALL
+"""
+
+PRICE_SPREAD_BY_CITY_SQL = f"""
+SELECT region_slug, snapshot_date, snapshot_time, city, count(*)::BIGINT AS stations,
+  min(net) AS min_net, max(net) AS max_net, CAST(max(net) - min(net) AS DECIMAL(7,2)) AS spread
+FROM ({HISTORY_IMPORT_SQL}) GROUP BY ALL
+"""
+
+STATION_PRICE_CHANGES_SQL = f"""
+WITH s AS (SELECT region_slug, station, address, snapshot_date, snapshot_time, min(net) AS net
+           FROM ({HISTORY_COMPACTION_SQL}) GROUP BY ALL),
+l AS (SELECT *, lag(snapshot_date) OVER w AS prev_date, lag(net) OVER w AS prev_net FROM s
+      WINDOW w AS (PARTITION BY region_slug, station, address ORDER BY snapshot_date, snapshot_time))
+SELECT region_slug, station, address, snapshot_date, snapshot_time, net, prev_date, prev_net,
+  CAST(net - prev_net AS DECIMAL(7,2)) AS change
+FROM l WHERE prev_date IS NOT NULL
+"""

@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fuelspark.functions.naming import SNAPSHOT_NAME_PATTERN as SNAPSHOT_NAME_REGEX
 from fuelspark.functions.naming import parse_snapshot_name
+from fuelspark.operators.history import HISTORY_IMPORT_SQL
 
 DAY = ["region_slug", "snapshot_date"]
 SNAPSHOT = ["region_slug", "snapshot_date", "snapshot_time"]
@@ -88,3 +90,65 @@ def retention_loss(rows: DataFrame) -> DataFrame:
     return (per_station.where(F.col("_in_kept") == 0)
             .select(*DAY, "station", "address", F.col("_last.t").alias("last_time"),
                     (-F.col("_last.neg_net")).cast("decimal(6,2)").alias("net")))
+
+
+# Reference SQL (DuckDB) for tests.
+
+SNAPSHOT_CATALOG_SQL = f"""
+SELECT file_name,
+  CASE WHEN regexp_matches(file_name, '{SNAPSHOT_NAME_REGEX}')
+       THEN regexp_extract(file_name, '{SNAPSHOT_NAME_REGEX}', 1) END AS region_slug,
+  CASE WHEN regexp_matches(file_name, '{SNAPSHOT_NAME_REGEX}')
+       THEN regexp_extract(file_name, '{SNAPSHOT_NAME_REGEX}', 2) END AS snapshot_date,
+  CASE WHEN regexp_matches(file_name, '{SNAPSHOT_NAME_REGEX}')
+       THEN regexp_extract(file_name, '{SNAPSHOT_NAME_REGEX}', 3) END AS snapshot_time,
+  size_bytes
+FROM history_files WHERE suffix(file_name, '.csv')
+"""
+
+HISTORY_RETENTION_SQL = f"""
+WITH c AS ({SNAPSHOT_CATALOG_SQL}),
+k AS (SELECT region_slug, snapshot_date, max(snapshot_time) AS kept
+      FROM c WHERE region_slug IS NOT NULL GROUP BY ALL)
+SELECT c.file_name, c.region_slug, c.snapshot_date, c.snapshot_time,
+  CASE WHEN c.region_slug IS NULL THEN 'unparsed'
+       WHEN c.snapshot_time = k.kept THEN 'keep' ELSE 'remove' END AS action
+FROM c LEFT JOIN k USING (region_slug, snapshot_date)
+"""
+
+RETENTION_SUMMARY_SQL = f"""
+WITH r AS ({HISTORY_RETENTION_SQL})
+SELECT region_slug, snapshot_date, count(*)::BIGINT AS found,
+       max(snapshot_time) FILTER (WHERE action = 'keep') AS kept_time,
+       count(*) FILTER (WHERE action = 'remove')::BIGINT AS removed
+FROM r WHERE region_slug IS NOT NULL GROUP BY ALL
+UNION ALL
+SELECT NULL, NULL, count(*)::BIGINT, NULL, count(*) FILTER (WHERE action = 'remove')::BIGINT FROM r
+"""
+
+DAILY_LATEST_SQL = f"""
+WITH s AS (SELECT region_slug, snapshot_date, snapshot_time, count(*)::BIGINT AS rows
+           FROM ({HISTORY_IMPORT_SQL}) GROUP BY ALL)
+SELECT region_slug, snapshot_date, snapshot_time,
+  snapshot_time = max(snapshot_time) OVER (PARTITION BY region_slug, snapshot_date) AS kept, rows
+FROM s
+"""
+
+HISTORY_COMPACTION_SQL = f"""
+WITH h AS ({HISTORY_IMPORT_SQL})
+SELECT * FROM h
+WHERE snapshot_time = (SELECT max(k.snapshot_time) FROM h k
+                       WHERE k.region_slug = h.region_slug AND k.snapshot_date = h.snapshot_date)
+"""
+
+RETENTION_LOSS_SQL = f"""
+WITH h AS ({HISTORY_IMPORT_SQL}),
+m AS (SELECT *, snapshot_time = max(snapshot_time) OVER (PARTITION BY region_slug, snapshot_date) AS kept FROM h),
+lost AS (SELECT region_slug, snapshot_date, station, address FROM m GROUP BY ALL HAVING NOT bool_or(kept)),
+last AS (SELECT m.region_slug, m.snapshot_date, m.station, m.address, max(m.snapshot_time) AS last_time
+         FROM m JOIN lost USING (region_slug, snapshot_date, station, address) GROUP BY ALL)
+SELECT l.region_slug, l.snapshot_date, l.station, l.address, l.last_time, min(m.net) AS net
+FROM last l JOIN m ON m.region_slug = l.region_slug AND m.snapshot_date = l.snapshot_date
+  AND m.station = l.station AND m.address = l.address AND m.snapshot_time = l.last_time
+GROUP BY ALL
+"""

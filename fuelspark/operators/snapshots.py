@@ -60,3 +60,36 @@ def snapshot_row_counts(pages: DataFrame, scanned: DataFrame, quarantined: DataF
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
           for c in ("pages", "quarantined", "observations")],
         (F.coalesce("observations", F.lit(0)) == 0).alias("empty"))
+
+
+# Reference SQL (DuckDB) for tests.
+_SLUG = "regexp_replace(translate(region_name, '/ ', '__'), '[^\\p{L}\\p{Nd}_\\-]', '', 'g')"
+_LOCAL = "strftime(timezone('America/New_York', snapshot_ts), '%Y-%m-%d_%H-%M')"
+
+REGION_SLUG_SQL = f"""
+SELECT DISTINCT region_name, {_SLUG} AS region_slug FROM region_zips
+"""
+
+SNAPSHOT_NAME_SQL = f"""
+SELECT region_name, snapshot_ts,
+  'gas_' || {_SLUG} || '_' || {_LOCAL} || '.csv' AS file_name,
+  'latest_' || {_SLUG} || '.csv' AS latest_name
+FROM (SELECT DISTINCT region_name, snapshot_ts FROM capture_manifests)
+"""
+
+CAPTURE_COMPLETENESS_SQL = """
+WITH m AS (SELECT region_name, snapshot_ts, count(*) AS manifests, max(page_count) AS page_count,
+                  min(completed_ts) AS done FROM capture_manifests GROUP BY ALL),
+p AS (SELECT region_name, snapshot_ts, count(DISTINCT zip_pos) AS pages FROM capture_pages GROUP BY ALL)
+SELECT region_name, snapshot_ts, coalesce(m.manifests, 0)::BIGINT AS manifests,
+  m.page_count::INTEGER AS page_count, coalesce(p.pages, 0)::BIGINT AS pages,
+  coalesce(m.manifests, 0) > 0 AND coalesce(p.pages, 0) = m.page_count AS complete,
+  floor((epoch_us(m.done) - epoch_us(snapshot_ts)) / 60000000)::BIGINT AS lag_minutes
+FROM m FULL OUTER JOIN p USING (region_name, snapshot_ts)
+"""
+
+STATE_HINT_SQL = """
+SELECT zip, CASE left(zip, 2) WHEN '20' THEN 'Maryland' WHEN '21' THEN 'Maryland'
+  WHEN '11' THEN 'New York' WHEN '01' THEN 'Massachusetts' END AS state_hint
+FROM zip_directory
+"""

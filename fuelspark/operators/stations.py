@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fuelspark.functions.text import norm_name
+from fuelspark.operators.audits import _NORM
+from fuelspark.operators.history import HISTORY_IMPORT_SQL
 from fuelspark.session import checkpoint
 
 STATION = ["region_slug", "station", "address"]
@@ -96,3 +98,22 @@ def approx_price_quantiles(kept_rows: DataFrame, accuracy: int = 10000) -> DataF
             .agg(F.count(F.lit(1)).cast("bigint").alias("n"), q.alias("_q"))
             .select("region_slug", "snapshot_date", "n", F.col("_q")[0].alias("p10"),
                     F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p90")))
+
+
+# Reference SQL (DuckDB) for tests.
+STATION_PRESENCE_SQL = f"""
+SELECT region_slug, station, address,
+  min(snapshot_date || '_' || snapshot_time) AS first_seen,
+  max(snapshot_date || '_' || snapshot_time) AS last_seen,
+  count(DISTINCT (snapshot_date, snapshot_time))::BIGINT AS snapshots,
+  min(net) AS min_net, max(net) AS max_net, count(DISTINCT zip)::BIGINT AS zips
+FROM ({HISTORY_IMPORT_SQL}) GROUP BY ALL
+"""
+
+NAME_SPELLING_VARIANTS_SQL = f"""
+WITH s AS (SELECT station, count(*)::BIGINT AS rows, {_NORM.format("station")} AS norm_name
+           FROM ({HISTORY_IMPORT_SQL}) GROUP BY station)
+SELECT norm_name, station, rows, count(*) OVER (PARTITION BY norm_name)::BIGINT AS variants
+FROM s WHERE norm_name <> ''
+QUALIFY count(*) OVER (PARTITION BY norm_name) >= 2
+"""

@@ -7,6 +7,8 @@ computed once. Library functions underneath take paths and DataFrames as argumen
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -481,8 +483,9 @@ def _stream_root(spark: SparkSession, tables_dir: str, job: str) -> tuple[str, d
     root = run_dir(spark, job)
     paths = {name: sinks.subpath(root, name) for name in (
         "history", "written", "ingest_ckpt", "consumer_ckpt", "out")}
-    streams.stream_ingest(spark, table_path(tables_dir, "capture_manifests"), tables_dir,
-                          paths["history"], paths["written"], paths["ingest_ckpt"])
+    streams.stream_ingest(spark, tables_dir, tables_dir, paths["history"], paths["written"],
+                          paths["ingest_ckpt"],
+                          file_glob=os.path.basename(table_path(tables_dir, "capture_manifests")))
     return root, paths
 
 

@@ -56,8 +56,12 @@ def _run(query, timeout_s: float | None) -> None:
 
 
 def manifest_stream(spark: SparkSession, manifests_path: str,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None,
+                    file_glob: str | None = None) -> DataFrame:
+    """Manifest files landing in a folder; ``file_glob`` limits which file names count."""
     reader = spark.readStream.schema(TABLES["capture_manifests"])
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(manifests_path)
@@ -84,7 +88,7 @@ def capture_batch(tables: Tables, manifests: DataFrame) -> DataFrame:
 def stream_ingest(spark: SparkSession, manifests_path: str, tables_dir: str,
                   history_path: str, written_path: str, checkpoint_path: str, *,
                   max_files_per_trigger: int | None = None, available_now: bool = True,
-                  timeout_s: float | None = None):
+                  timeout_s: float | None = None, file_glob: str | None = None):
     """Process each newly completed capture and add its snapshot to history.
 
     Repeated manifests count once. After writing, one row per written (non-empty)
@@ -102,7 +106,7 @@ def stream_ingest(spark: SparkSession, manifests_path: str, tables_dir: str,
         written.select(*[f.name for f in WRITTEN_SNAPSHOTS.fields]) \
             .write.mode("append").parquet(written_path)
 
-    return _start(manifest_stream(spark, manifests_path, max_files_per_trigger), process,
+    return _start(manifest_stream(spark, manifests_path, max_files_per_trigger, file_glob), process,
                   checkpoint_path, available_now, timeout_s)
 
 

@@ -266,9 +266,12 @@ def card_extract(pages: DataFrame) -> DataFrame:
     text, one stripped piece per line), has_card and is_trend. Pages are parsed in
     parallel per partition; only page_id and html cross into Python.
     """
-    raw = (pages.select("page_id", "html")
-           .where(F.col("html").isNotNull())
-           .mapInPandas(_extract_partition, CARD_SCHEMA))
+    work = pages.select("page_id", "html").where(F.col("html").isNotNull())
+    slots = pages.sparkSession.sparkContext.defaultParallelism
+    if work.rdd.getNumPartitions() < slots:
+        # Few large input splits would leave the parse to a few tasks: spread the pages.
+        work = work.repartition(slots * 2)
+    raw = work.mapInPandas(_extract_partition, CARD_SCHEMA)
     return raw.select(
         "page_id", "node_pos", "price_text",
         F.col("price_digits").cast(PRICE).alias("price"),

@@ -10,8 +10,6 @@ keyed by its first (up to) three characters and every text emits all of its 1- t
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,10 +18,6 @@ INLINE_LIMIT = 2000
 GRAM = 3
 
 
-def _any(conds: list[Column]) -> Column:
-    return reduce(lambda a, b: a | b, conds)
-
-
 def _literal(value, data_type) -> Column:
     return F.lit(value).cast(data_type)
 
@@ -56,23 +50,30 @@ def _carry_type(prepared, carry):
 
 
 def _inline(df, lowered, prepared, carry, order, out, first_only):
+    """Match against literal arrays of needles and payloads, in rank order.
+
+    The texts form the array argument of the outer higher-order function, so each text
+    expression (which may itself be costly, such as a parsed street) is evaluated once
+    per row however many patterns there are.
+    """
     types = {f.name: f.dataType for f in prepared.schema.fields}
     carry_type = _carry_type(prepared, carry)
     rows = sorted(prepared.collect(), key=lambda r: tuple(r[c] for c in order))
-    if first_only:
-        result = F.lit(None).cast(carry_type)
-        for row in reversed(rows):
-            hit = _any([t.contains(F.lit(row["needle"])) for t in lowered])
-            value = F.struct(*[_literal(row[c], types[c]).alias(c) for c in carry])
-            result = F.when(hit, value).otherwise(result)
-        return df.withColumn(out, result)
     if not rows:
-        return df.withColumn(out, F.array().cast(T.ArrayType(carry_type)))
-    items = [F.struct(F.lit(row["needle"]).alias("needle"),
-                      *[_literal(row[c], types[c]).alias(c) for c in carry]) for row in rows]
-    matched = F.filter(F.array(*items),
-                       lambda p: _any([t.contains(p["needle"]) for t in lowered]))
-    return df.withColumn(out, F.transform(matched, lambda p: F.struct(*[p[c].alias(c) for c in carry])))
+        empty = F.lit(None).cast(carry_type) if first_only else F.array().cast(T.ArrayType(carry_type))
+        return df.withColumn(out, empty)
+    needles = F.array(*[F.struct(F.lit(r["needle"]).alias("needle"), F.lit(i).alias("idx"))
+                        for i, r in enumerate(rows)])
+    payloads = F.array(*[F.struct(*[_literal(r[c], types[c]).alias(c) for c in carry])
+                         for r in rows])
+    hits = F.flatten(F.transform(
+        F.array(*lowered),
+        lambda t: F.transform(F.filter(needles, lambda n: t.contains(n["needle"])),
+                              lambda n: n["idx"])))
+    if first_only:
+        return df.withColumn(out, F.get(payloads, F.array_min(hits)))
+    ranks = F.array_sort(F.array_distinct(hits))
+    return df.withColumn(out, F.transform(ranks, lambda i: F.get(payloads, i)))
 
 
 def _grams(text: Column) -> Column:

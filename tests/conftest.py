@@ -17,9 +17,7 @@ from fuelspark.session import build_session
 def spark():
     session = build_session("fuelspark-tests", master="local[*]", shuffle_partitions=8)
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="fuelspark-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fuelspark-tests-"))
     yield session
     session.stop()
 

@@ -25,7 +25,7 @@ def _literal(value, data_type) -> Column:
 def match_patterns(df: DataFrame, texts: list[Column], patterns: DataFrame, needle: Column,
                    carry: list[str], order: list[str], out: str, *, first_only: bool = True,
                    key_cols: list[str] | None = None,
-                   inline_limit: int = INLINE_LIMIT) -> DataFrame:
+                   inline_limit: int | None = None) -> DataFrame:
     """Add column ``out`` with the patterns whose needle occurs in one of ``texts``.
 
     ``needle`` is an expression over ``patterns`` that is compared against the lowercased
@@ -38,7 +38,8 @@ def match_patterns(df: DataFrame, texts: list[Column], patterns: DataFrame, need
     prepared = patterns.select(needle.alias("needle"), *order,
                                *[c for c in carry if c not in order])
     lowered = [F.lower(t) for t in texts]
-    if prepared.count() <= inline_limit:
+    limit = INLINE_LIMIT if inline_limit is None else inline_limit
+    if prepared.count() <= limit:
         return _inline(df, lowered, prepared, carry, order, out, first_only)
     if not key_cols:
         raise ValueError("key_cols are required to match against a large pattern table")
@@ -78,12 +79,15 @@ def _inline(df, lowered, prepared, carry, order, out, first_only):
 
 def _grams(text: Column) -> Column:
     """All substrings of 1 to GRAM characters of a text, plus the empty string."""
+    def of_length(n: int):
+        return lambda i: F.substring(text, i, F.lit(n))
+
     parts = [F.array(F.lit(""))]
     for n in range(1, GRAM + 1):
         count = F.length(text) - n + 1
         parts.append(F.when(count > 0, F.transform(
-            F.sequence(F.lit(1), F.greatest(count, F.lit(1))),
-            lambda i, n=n: F.substring(text, i, n))).otherwise(F.array().cast("array<string>")))
+            F.sequence(F.lit(1), F.greatest(count, F.lit(1))), of_length(n)))
+            .otherwise(F.array().cast("array<string>")))
     return F.array_distinct(F.flatten(F.array(*parts)))
 
 

@@ -511,8 +511,7 @@ def stream_city_daily_min(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, paths = _stream_root(spark, tables_dir, "stream_city_min")
     streams.stream_city_daily_min(spark, paths["written"], paths["history"], paths["out"],
                                   paths["consumer_ckpt"])
-    return spark.read.parquet(paths["out"]).select(
-        "region_slug", "snapshot_date", "city", "min_net", "snapshots")
+    return streams.read_city_daily_min(spark, paths["out"])
 
 
 def stream_daily_retention(spark: SparkSession, tables_dir: str) -> DataFrame:

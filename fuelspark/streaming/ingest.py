@@ -35,6 +35,14 @@ WRITTEN_SNAPSHOTS = T.StructType([
     T.StructField("batch_id", T.LongType()),
 ])
 
+CITY_DAILY_MIN = T.StructType([
+    T.StructField("region_slug", T.StringType()),
+    T.StructField("snapshot_date", T.StringType()),
+    T.StructField("city", T.StringType()),
+    T.StructField("min_net", T.DecimalType(6, 2)),
+    T.StructField("snapshots", T.LongType()),
+])
+
 DAY = ["region_slug", "snapshot_date"]
 
 
@@ -178,6 +186,12 @@ def stream_daily_retention(spark: SparkSession, written_path: str, history_path:
                   checkpoint_path, available_now, timeout_s)
 
 
+def read_city_daily_min(spark: SparkSession, path: str) -> DataFrame:
+    """The daily cheapest-per-city table, with partition values read as declared strings."""
+    return read_table_or_empty(spark, path, CITY_DAILY_MIN).select(
+        *[f.name for f in CITY_DAILY_MIN.fields])
+
+
 def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     if not table_exists(spark, path):
         return spark.createDataFrame([], schema)
@@ -185,7 +199,8 @@ def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) ->
 
 
 __all__ = [
-    "WRITTEN_SNAPSHOTS", "capture_batch", "city_daily_min", "read_table_or_empty",
+    "CITY_DAILY_MIN", "WRITTEN_SNAPSHOTS", "capture_batch", "city_daily_min",
+    "read_city_daily_min", "read_table_or_empty",
     "stream_city_daily_min", "stream_daily_retention", "stream_ingest", "stream_latest",
     "write_table",
 ]

@@ -16,11 +16,13 @@ looks at up to 8 ancestors, nearest first:
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 from decimal import Decimal
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,6 +46,10 @@ NON_TEXT_CONTAINERS = frozenset({"script", "style", "template", "rt", "rp"})
 
 TEXT, HIDDEN, COMMENT = 0, 1, 2
 
+# The parser is shipped with each task by value, so executors need no installed copy of
+# this package (the same effect as passing it with --py-files).
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CARD_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()),
     T.StructField("node_pos", T.IntegerType()),

@@ -68,10 +68,15 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def checkpoint(df):
-    """Materialize a DataFrame in the shared checkpoint folder and cut its lineage.
+    """Materialize a DataFrame as a Parquet table in the shared work folder and read it back.
 
-    Used where one result feeds several branches (so a Python stage runs once) and
-    before overwriting a table the plan also reads.
+    Used where one result feeds several branches (so a Python stage runs once) and before
+    overwriting a table the plan also reads. Unlike an RDD checkpoint, which computes its
+    input a second time to save it unless it is cached, the write computes the plan once;
+    the read-back keeps column pruning and filter pushdown for the branches that follow.
+    Executors lost after the write cost nothing: the stage files are in the shared folder.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(work_dir(spark), "stages", uuid.uuid4().hex)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

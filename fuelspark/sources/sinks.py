@@ -37,6 +37,20 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(HISTORY_STORED).parquet(path).select(*columns)
 
 
+def value_range(keys: DataFrame, column: str = "snapshot_date"):
+    """A predicate selecting the range of ``column`` values present in ``keys``.
+
+    Added ahead of a semi join to those keys, it reaches the scan: with the history
+    partitioned by snapshot_date only the day folders in range are listed and read, and
+    on an unpartitioned table Parquet row groups outside the range are skipped. Only the
+    two bounds come back to the driver.
+    """
+    low, high = keys.agg(F.min(column), F.max(column)).first()
+    if low is None:
+        return F.lit(False)
+    return F.col(column).between(F.lit(low), F.lit(high))
+
+
 def as_stored(rows: DataFrame) -> DataFrame:
     """Fill the stored history columns a source lacks with nulls."""
     present = set(rows.columns)
@@ -69,8 +83,9 @@ def write_snapshots(spark: SparkSession, rows: DataFrame, path: str,
                     daily_last: bool = False) -> None:
     """Add snapshots to the history table at ``path`` (see the module docstring)."""
     new = as_stored(rows)
-    days = new.select(*DAY).distinct()
-    existing = read_history(spark, path).join(days, DAY, "left_semi")
+    days = checkpoint(new.select(*DAY).distinct())
+    existing = (read_history(spark, path).where(value_range(days))
+                .join(days, DAY, "left_semi"))
     merged = merge_snapshots(existing, new, daily_last)
     # Cut the lineage to the folders about to be overwritten.
     merged = checkpoint(merged.repartition(*PARTITIONS))
@@ -102,7 +117,8 @@ def write_latest(spark: SparkSession, history_path: str, latest_path: str,
                   .where(F.col("_c").isNull() | (F.col("_n") > F.col("_c"))).drop("_c"))
     chosen = newest.select("region_slug", F.col("_n.snapshot_date").alias("snapshot_date"),
                            F.col("_n.snapshot_time").alias("snapshot_time"))
-    rows = history.join(chosen, SNAPSHOT_KEY, "left_semi")
+    chosen = checkpoint(chosen)
+    rows = history.where(value_range(chosen)).join(chosen, SNAPSHOT_KEY, "left_semi")
     rows = checkpoint(rows.repartition("region_slug"))
     (rows.sortWithinPartitions("region_slug", "zip_pos", "node_pos", "line_no")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -22,7 +22,7 @@ from fuelspark.plans.capture import CapturePlan
 from fuelspark.schemas import SNAPSHOT_KEY, TABLES
 from fuelspark.session import checkpoint, prepare
 from fuelspark.sources.sinks import (
-    read_history, table_exists, write_latest, write_snapshots, write_table,
+    read_history, table_exists, value_range, write_latest, write_snapshots, write_table,
 )
 from fuelspark.sources.tables import Tables
 
@@ -86,8 +86,9 @@ def written_stream(spark: SparkSession, written_path: str,
 
 def capture_batch(tables: Tables, manifests: DataFrame) -> DataFrame:
     """Observations (stored columns) of the captures named by a batch of manifests."""
-    snapshots = manifests.select("region_name", "snapshot_ts").distinct()
-    pages = tables.capture_pages.join(snapshots, ["region_name", "snapshot_ts"], "left_semi")
+    snapshots = checkpoint(manifests.select("region_name", "snapshot_ts").distinct())
+    pages = (tables.capture_pages.where(value_range(snapshots, "snapshot_ts"))
+             .join(snapshots, ["region_name", "snapshot_ts"], "left_semi"))
     plan = CapturePlan(pages, tables.region_zips, tables.blocked_terms, tables.discount_rules,
                        tables.geo_cache, tables.geo_structured, tables.geo_freeform)
     return plan.observations_full
@@ -159,8 +160,9 @@ def stream_city_daily_min(spark: SparkSession, written_path: str, history_path:
     prepare(spark)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        days = batch.select(*DAY).distinct()
-        rows = read_history(spark, history_path).join(days, DAY, "left_semi")
+        days = checkpoint(batch.select(*DAY).distinct())
+        rows = (read_history(spark, history_path).where(value_range(days))
+                .join(days, DAY, "left_semi"))
         daily = checkpoint(city_daily_min(rows).repartition("snapshot_date", "region_slug"))
         (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("snapshot_date", "region_slug").parquet(out_path))
@@ -178,8 +180,9 @@ def stream_daily_retention(spark: SparkSession, written_path: str, history_path:
     prepare(spark)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        written = batch.select(*SNAPSHOT_KEY).distinct()
-        rows = checkpoint(read_history(spark, history_path).join(written, SNAPSHOT_KEY, "left_semi"))
+        written = checkpoint(batch.select(*SNAPSHOT_KEY).distinct())
+        rows = checkpoint(read_history(spark, history_path).where(value_range(written))
+                          .join(written, SNAPSHOT_KEY, "left_semi"))
         write_snapshots(spark, rows, retained_path, daily_last=True)
 
     return _start(written_stream(spark, written_path, max_files_per_trigger), process,

@@ -111,6 +111,49 @@ def station_price_changes(kept_rows: DataFrame) -> DataFrame:
                     F.col("prev_net").cast(PRICE).alias("prev_net"), "change"))
 
 
+def loyalty_savings_by_brand(kept_rows: DataFrame) -> DataFrame:
+    """Per loyalty label and month, over retained snapshots: how often the label's
+    discount makes a station its city's cheapest, and what that saves a driver.
+
+    In each snapshot and city the cheapest row is the least (net, station, address,
+    line_no) and the runner-up price is the least net of the other rows. The label is
+    credited (``cheapest``) when that cheapest row carries it and is discounted (net <
+    base). The discount *decided* it when the posted price alone would have lost, that
+    is base > runner-up net; the saving is then runner-up net - net. ``groups`` counts the
+    snapshot-city groups in which the label occurs at all, ``decided_share`` is decided /
+    groups and ``avg_saving`` the mean saving over decided groups (null if none).
+    Both windows share one partitioning by snapshot and city, the size of one city's
+    stations in one published file.
+    """
+    group = [*SNAPSHOT, "city"]
+    order = Window.partitionBy(*group).orderBy(
+        "net", "station", "address", F.col("line_no").asc_nulls_last())
+    ranked = (kept_rows.select(*group, "line_no", "station", "address", "base", "net",
+                               "discount_rule")
+              .withColumn("_rank", F.row_number().over(order))
+              .withColumn("_runner_up", F.min(F.when(F.col("_rank") > 1, F.col("net")))
+                          .over(Window.partitionBy(*group))))
+    month = F.substring("snapshot_date", 1, 7).alias("month")
+    labelled = ranked.where(F.col("discount_rule") != "-")
+    presence = (labelled.select(F.col("discount_rule").alias("brand"), month, *group).distinct()
+                .groupBy("brand", "month").agg(F.count(F.lit(1)).alias("groups")))
+    decided = (F.col("base") > F.col("_runner_up")).alias("_decided")
+    saving = (F.col("_runner_up") - F.col("net")).cast("double").alias("_saving")
+    wins = (labelled.where((F.col("_rank") == 1) & (F.col("net") < F.col("base")))
+            .select(F.col("discount_rule").alias("brand"), month, decided, saving)
+            .groupBy("brand", "month").agg(
+                F.count(F.lit(1)).alias("cheapest"),
+                F.count(F.when(F.col("_decided"), 1)).alias("decided"),
+                F.avg(F.when(F.col("_decided"), F.col("_saving"))).alias("avg_saving")))
+    return (presence.join(wins, ["brand", "month"], "left")
+            .select("brand", "month", F.col("groups").cast("bigint"),
+                    F.coalesce("cheapest", F.lit(0)).cast("bigint").alias("cheapest"),
+                    F.coalesce("decided", F.lit(0)).cast("bigint").alias("decided"),
+                    (F.coalesce("decided", F.lit(0)) / F.col("groups")).cast("double")
+                    .alias("decided_share"),
+                    F.col("avg_saving").cast("double")))
+
+
 # Reference SQL (DuckDB) for tests.
 CITY_REPORT_SQL = f"""
 SELECT region_slug, snapshot_date, snapshot_time, city,
@@ -176,3 +219,28 @@ SELECT region_slug, station, address, snapshot_date, snapshot_time, net, prev_da
   CAST(net - prev_net AS DECIMAL(7,2)) AS change
 FROM l WHERE prev_date IS NOT NULL
 """
+
+LOYALTY_SAVINGS_BY_BRAND_SQL = f"""
+WITH r AS (
+  SELECT *, substr(snapshot_date, 1, 7) AS month,
+    row_number() OVER (PARTITION BY region_slug, snapshot_date, snapshot_time, city
+                       ORDER BY net, station, address, line_no) AS rk
+  FROM ({HISTORY_COMPACTION_SQL})),
+u AS (
+  SELECT *, min(CASE WHEN rk > 1 THEN net END)
+              OVER (PARTITION BY region_slug, snapshot_date, snapshot_time, city) AS runner_up
+  FROM r),
+p AS (
+  SELECT discount_rule AS brand, month,
+    count(DISTINCT (region_slug, snapshot_date, snapshot_time, city)) AS groups
+  FROM u WHERE discount_rule <> '-' GROUP BY ALL),
+w AS (
+  SELECT discount_rule AS brand, month, count(*) AS cheapest,
+    count(*) FILTER (WHERE base > runner_up) AS decided,
+    avg((runner_up - net)::DOUBLE) FILTER (WHERE base > runner_up) AS avg_saving
+  FROM u WHERE rk = 1 AND discount_rule <> '-' AND net < base GROUP BY ALL)
+SELECT p.brand, p.month, p.groups::BIGINT AS groups, coalesce(w.cheapest, 0)::BIGINT AS cheapest,
+  coalesce(w.decided, 0)::BIGINT AS decided,
+  (coalesce(w.decided, 0) / p.groups)::DOUBLE AS decided_share, w.avg_saving::DOUBLE AS avg_saving
+FROM p LEFT JOIN w USING (brand, month)
+"""

@@ -62,6 +62,29 @@ def snapshot_row_counts(pages: DataFrame, scanned: DataFrame, quarantined: DataF
         (F.coalesce("observations", F.lit(0)) == 0).alias("empty"))
 
 
+def capture_rejects(scanned: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Per region, New York capture day and rejection reason: how many of the day's kept
+    pages were set aside, their share, and how many runs were hit.
+
+    ``runs`` counts the day's snapshots with at least one page rejected for the reason and
+    ``whole_runs`` those in which every page was rejected for it, the sign of a blocked
+    or broken capture. Reasons that do not occur give no row.
+    """
+    day = snapshot_date(F.col("snapshot_ts")).alias("snapshot_date")
+    per_run = scanned.groupBy(*CAPTURE).agg(F.count(F.lit(1)).alias("_run_pages"))
+    rejected = (quarantined.groupBy(*CAPTURE, "reason").agg(F.count(F.lit(1)).alias("_n"))
+                .join(per_run, CAPTURE))
+    by_reason = rejected.groupBy("region_name", day, "reason").agg(
+        F.sum("_n").alias("rejected"), F.count(F.lit(1)).alias("runs"),
+        F.count(F.when(F.col("_n") == F.col("_run_pages"), 1)).alias("whole_runs"))
+    pages = per_run.groupBy("region_name", day).agg(F.sum("_run_pages").alias("pages"))
+    return (by_reason.join(pages, ["region_name", "snapshot_date"])
+            .select("region_name", "snapshot_date", "reason",
+                    F.col("pages").cast("bigint"), F.col("rejected").cast("bigint"),
+                    (F.col("rejected") / F.col("pages")).cast("double").alias("share"),
+                    F.col("runs").cast("bigint"), F.col("whole_runs").cast("bigint")))
+
+
 # Reference SQL (DuckDB) for tests.
 _SLUG = "regexp_replace(translate(region_name, '/ ', '__'), '[^\\p{L}\\p{Nd}_\\-]', '', 'g')"
 _LOCAL = "strftime(timezone('America/New_York', snapshot_ts), '%Y-%m-%d_%H-%M')"

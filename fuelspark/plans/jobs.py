@@ -18,7 +18,8 @@ from fuelspark.operators import audits, csv_export, history, regions, reports, r
 from fuelspark.operators.geocode import refreshed_cache
 from fuelspark.operators.pages import page_scan as page_scan_op
 from fuelspark.operators.snapshots import (
-    capture_completeness as capture_completeness_op, snapshot_names, snapshot_row_counts as row_counts_op,
+    capture_completeness as capture_completeness_op, capture_rejects, snapshot_names,
+    snapshot_row_counts as row_counts_op,
 )
 from fuelspark.plans.capture import CapturePlan, capture_plan_from
 from fuelspark.schemas import HISTORY_COLUMNS, OBSERVATION_COLUMNS
@@ -142,6 +143,13 @@ def snapshot_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return row_counts_op(t.capture_pages, plan.scanned, plan.quarantine, plan.deduped)
 
 
+def capture_rejects_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of kept pages set aside per region, capture day and reason, with the runs hit
+    and the runs rejected whole, to spot blocked or broken captures."""
+    plan = _plan(_tables(spark, tables_dir), materialize=True)
+    return capture_rejects(plan.scanned, plan.quarantine)
+
+
 def capture_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Capture manifests against the pages actually stored."""
     t = _tables(spark, tables_dir)
@@ -317,6 +325,12 @@ def brand_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.brand_price_index(_kept_rows(_tables(spark, tables_dir)))
 
 
+def loyalty_savings_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per loyalty label and month: how often its discount makes a station the city's
+    cheapest in a retained snapshot, how often the discount decided it, and the saving."""
+    return reports.loyalty_savings_by_brand(_kept_rows(_tables(spark, tables_dir)))
+
+
 def price_spread_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spread between cheapest and dearest net price per snapshot and city."""
     return reports.price_spread_by_city(_history_rows(_tables(spark, tables_dir)))

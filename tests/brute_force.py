@@ -153,3 +153,36 @@ def capture_observations(tables_dir: str) -> list[tuple]:
             out.append((slug, date, time, city, row["zip"], station, address, row["base"],
                         row["net"], row["rule"], lat, lon))
     return out
+
+
+def capture_rejects(tables_dir: str) -> list[tuple]:
+    """Per region, New York day and reason: pages, rejected, share, runs, whole_runs."""
+    per_run = defaultdict(lambda: defaultdict(int))
+    for page in kept_pages(rows(tables_dir, "capture_pages")):
+        run = (page["region_name"], page["snapshot_ts"])
+        per_run[run][None] += 1
+        html = page["html"]
+        if html is None:
+            reason = "null_html"
+        elif html.strip() == "":
+            reason = "empty_html"
+        else:
+            cards = extract_cards(html)
+            if any(has_card and not is_trend for *_, has_card, is_trend in cards):
+                continue
+            reason = "no_card" if cards else "no_price"
+        per_run[run][reason] += 1
+    pages = defaultdict(int)
+    out = defaultdict(lambda: [0, 0, 0])
+    for (region, ts), counts in per_run.items():
+        day = ts.astimezone(timezone.utc).astimezone(NEW_YORK).strftime("%Y-%m-%d")
+        pages[(region, day)] += counts[None]
+        for reason, n in counts.items():
+            if reason is None:
+                continue
+            entry = out[(region, day, reason)]
+            entry[0] += n
+            entry[1] += 1
+            entry[2] += int(n == counts[None])
+    return [(region, day, reason, pages[(region, day)], n, n / pages[(region, day)], runs, whole)
+            for (region, day, reason), (n, runs, whole) in out.items()]

@@ -27,3 +27,14 @@ def test_observation_key_is_unique(spark, data_dir):
     result = jobs.capture_observations(spark, os.path.join(data_dir, "odd"))
     key = ["region_slug", "snapshot_date", "snapshot_time", "station", "address"]
     assert result.count() == result.select(*key).distinct().count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_capture_rejects_match_brute_force(spark, data_dir, folder):
+    tables = os.path.join(data_dir, folder)
+    result = jobs.capture_rejects_by_region(spark, tables)
+    assert result.columns == ["region_name", "snapshot_date", "reason", "pages", "rejected",
+                              "share", "runs", "whole_runs"]
+    actual = normalize(result.collect())
+    expected = normalize(brute_force.capture_rejects(tables))
+    assert actual == expected

@@ -26,6 +26,8 @@ CASES = {
     "loyalty_win_rate": (jobs.loyalty_win_rate, reports.LOYALTY_WIN_RATE_SQL),
     "daily_city_min_price": (jobs.daily_city_min_price, reports.DAILY_CITY_MIN_PRICE_SQL),
     "brand_price_index": (jobs.brand_price_index, reports.BRAND_PRICE_INDEX_SQL),
+    "loyalty_savings_by_brand": (jobs.loyalty_savings_by_brand,
+                                 reports.LOYALTY_SAVINGS_BY_BRAND_SQL),
     "price_spread_by_city": (jobs.price_spread_by_city, reports.PRICE_SPREAD_BY_CITY_SQL),
     "station_price_changes": (jobs.station_price_changes, reports.STATION_PRICE_CHANGES_SQL),
     "discount_audit": (jobs.discount_audit, audits.DISCOUNT_AUDIT_SQL),

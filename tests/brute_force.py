@@ -94,7 +94,8 @@ def geocode(requests, cache, structured, freeform):
     return out
 
 
-def capture_observations(tables_dir: str) -> list[tuple]:
+def capture_observations(tables_dir: str, with_order: bool = False) -> list[tuple]:
+    """Observation rows; ``with_order`` appends (zip_pos, node_pos)."""
     terms = [t["term"].lower() for t in rows(tables_dir, "blocked_terms")]
     rules = rows(tables_dir, "discount_rules")
     labels = {}
@@ -121,7 +122,7 @@ def capture_observations(tables_dir: str) -> list[tuple]:
             if key not in first_seen or order < first_seen[key][0]:
                 first_seen[key] = (order, dict(
                     zip=page["zip"], street=street, base=Decimal(price),
-                    net=Decimal(price) - amount, rule=brand))
+                    net=Decimal(price) - amount, rule=brand, order=order))
 
     requests = {}
     for (region, ts, station, address), (_, row) in first_seen.items():
@@ -151,7 +152,7 @@ def capture_observations(tables_dir: str) -> list[tuple]:
             lat, lon = coords[f"{row['street'] if known else station}, {row['zip']}"]
             city = labels[row["zip"]][1] if row["zip"] in labels else row["zip"]
             out.append((slug, date, time, city, row["zip"], station, address, row["base"],
-                        row["net"], row["rule"], lat, lon))
+                        row["net"], row["rule"], lat, lon) + (row["order"] if with_order else ()))
     return out
 
 
@@ -186,3 +187,132 @@ def capture_rejects(tables_dir: str) -> list[tuple]:
             entry[2] += int(n == counts[None])
     return [(region, day, reason, pages[(region, day)], n, n / pages[(region, day)], runs, whole)
             for (region, day, reason), (n, runs, whole) in out.items()]
+
+
+def geocode_tiers(requests, cache, structured, freeform):
+    """(lat, lon, tier) per request key, with the tie rules of the geocode step."""
+    current = {}
+    for c in cache:
+        rank = (-c["cached_ts"].timestamp(), c["lat"] is None, c["lat"] or 0.0,
+                c["lon"] is None, c["lon"] or 0.0)
+        if c["geo_key"] not in current or rank < current[c["geo_key"]][0]:
+            current[c["geo_key"]] = (rank, c)
+    out = {}
+    for key, req in requests.items():
+        if key in current:
+            c = current[key][1]
+            out[key] = (c["lat"], c["lon"], "cache") if c["status"] == "hit" else (None, None, "cache_miss")
+            continue
+        found = sorted((g["lat"], g["lon"]) for g in structured
+                       if req["s_street"] is not None and g["street"] == req["s_street"]
+                       and g["zip"] == req["zip"] and g["state"] == req["state"])
+        if found:
+            out[key] = (*found[0], "structured")
+            continue
+        found = sorted((g["lat"], g["lon"]) for g in freeform if g["query"] == req["query"])
+        out[key] = (*found[0], "freeform") if found else (None, None, "none")
+    return out, {k: v[1] for k, v in current.items()}
+
+
+def capture_stages(tables_dir: str) -> dict[str, list[tuple]]:
+    """Every intermediate step of the capture pipeline, row by row."""
+    terms = [t["term"].lower() for t in rows(tables_dir, "blocked_terms")]
+    rules = rows(tables_dir, "discount_rules")
+    out = defaultdict(list)
+    first_seen = {}
+    for page in kept_pages(rows(tables_dir, "capture_pages")):
+        attrs = (page["page_id"], page["region_name"], page["snapshot_ts"], page["zip_pos"],
+                 page["zip"])
+        out["page_scan"].append(attrs[:5] + (page["url"], page["html"], page["fetched_ts"]))
+        html = page["html"]
+        cards = extract_cards(html) if html is not None else []
+        kept = [c for c in cards if c[5] and not c[6]]
+        out["page_price_counts"].append(attrs + (len(cards), len(kept)))
+        if not kept:
+            reason = ("null_html" if html is None else "empty_html" if html.strip() == ""
+                      else "no_price" if not cards else "no_card")
+            out["page_quarantine"].append(attrs + (reason,))
+        for node_pos, _, price, heading, card_text, _, _ in kept:
+            station = station_name(heading)
+            street = street_address(card_text)
+            address = f"{street}, {page['zip']}"
+            price = Decimal(price)
+            fields = (page["page_id"], node_pos, page["zip"], station, street, address, price)
+            out["card_fields"].append(fields)
+            if any(t in station.lower() or t in address.lower() for t in terms):
+                continue
+            out["blocklist_filter"].append(fields)
+            brand, amount = first_rule(station, rules)
+            out["loyalty_match"].append((page["page_id"], node_pos, station, address, price,
+                                         brand, amount, price - amount))
+            key = (page["region_name"], page["snapshot_ts"], station, address)
+            order = (page["zip_pos"], node_pos)
+            if key not in first_seen or order < first_seen[key][0]:
+                first_seen[key] = (order, (street, page["zip"], price, brand, price - amount))
+    requests = {}
+    for (region, ts, station, address), ((zip_pos, node_pos), row) in first_seen.items():
+        street, zip_code, price, brand, net = row
+        out["dedup_first"].append((region, ts, zip_pos, node_pos, station, address, price,
+                                   brand, net))
+        known = street != "Unknown Address"
+        place = street if known else station
+        state = state_hint(zip_code)
+        query = ", ".join([place, zip_code] + ([state] if state else []) + ["USA"])
+        key = f"{place}, {zip_code}"
+        if key not in requests or known:
+            requests[key] = dict(s_street=street if known else None, zip=zip_code, state=state,
+                                 query=query)
+    out["geocode_request"] = [(k, r["s_street"], r["zip"], r["state"], r["query"])
+                              for k, r in requests.items()]
+    resolved, current = geocode_tiers(requests, rows(tables_dir, "geo_cache"),
+                                      rows(tables_dir, "geo_structured"),
+                                      rows(tables_dir, "geo_freeform"))
+    out["geocode"] = [(k, *v) for k, v in resolved.items()]
+    refreshed = {k: (c["lat"], c["lon"], c["status"]) for k, c in current.items()}
+    for k, (lat, lon, tier) in resolved.items():
+        if k not in refreshed:
+            refreshed[k] = (lat, lon, "miss" if tier == "none" else "hit")
+    out["geocode_cache_refresh"] = [(k, *v) for k, v in refreshed.items()]
+    per_snapshot = defaultdict(int)
+    for region, ts, *_ in first_seen:
+        per_snapshot[(region, ts)] += 1
+    quarantined = defaultdict(int)
+    for _, region, ts, *_ in out["page_quarantine"]:
+        quarantined[(region, ts)] += 1
+    pages = defaultdict(int)
+    for _, region, ts, *_ in out["page_scan"]:
+        pages[(region, ts)] += 1
+    out["snapshot_row_counts"] = [
+        (region, ts, pages[(region, ts)], quarantined[(region, ts)], per_snapshot[(region, ts)],
+         per_snapshot[(region, ts)] == 0)
+        for region, ts in {(p["region_name"], p["snapshot_ts"])
+                           for p in rows(tables_dir, "capture_pages")}]
+    return out
+
+
+def _number(value):
+    return "" if value is None else repr(float(value))
+
+
+def snapshot_files(tables_dir: str) -> dict[str, list[str]]:
+    """The published CSV lines of every captured snapshot, keyed by file name."""
+    import csv
+    import io
+
+    ordered = capture_observations(tables_dir, with_order=True)
+    files = defaultdict(list)
+    for row in sorted(ordered, key=lambda r: r[-2:]):
+        slug, date, time = row[:3]
+        files[f"gas_{slug}_{date}_{time}.csv"].append(row)
+    out = {}
+    for name, items in files.items():
+        buffer = io.StringIO()
+        writer = csv.writer(buffer, lineterminator="\n")
+        writer.writerow(["City", "Zip", "Station", "Address", "Base", "Net", "Discount", "Lat",
+                         "Long"])
+        for r in items:
+            city, zip_code, station, address, base, net, rule, lat, lon = r[3:12]
+            writer.writerow([city, zip_code, station, address, _number(base), _number(net), rule,
+                             _number(lat), _number(lon)])
+        out[name] = buffer.getvalue().split("\n")[:-1]
+    return out

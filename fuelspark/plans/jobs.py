@@ -475,12 +475,14 @@ def request_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     zips = regions.request_region_zips(t.search_requests, t.region_zips, t.zip_directory)
     _, observations = _observations(spark, t)
+    # The newest snapshot per ZIP is an aggregate (combined before the shuffle); the rows
+    # are then matched on ZIP and snapshot together, so a ZIP searched by every region is
+    # spread over its snapshots instead of landing in one task.
     newest = observations.groupBy("zip").agg(F.max(F.struct(
-        "snapshot_date", "snapshot_time", "region_slug")).alias("_n"))
-    per_zip = observations.join(newest, "zip").where(
-        (F.col("snapshot_date") == F.col("_n.snapshot_date"))
-        & (F.col("snapshot_time") == F.col("_n.snapshot_time"))
-        & (F.col("region_slug") == F.col("_n.region_slug"))).drop("_n")
+        "snapshot_date", "snapshot_time", "region_slug")).alias("_n")).select(
+        "zip", "_n.snapshot_date", "_n.snapshot_time", "_n.region_slug")
+    per_zip = observations.join(
+        newest, ["zip", "snapshot_date", "snapshot_time", "region_slug"], "left_semi")
     answered = zips.select("request_id", F.col("region_name").alias("request_region"), "zip") \
         .distinct().join(per_zip, "zip")
     overall = Window.partitionBy("request_id").orderBy("net", "station", "address", "zip")

@@ -83,12 +83,15 @@ def write_snapshots(spark: SparkSession, rows: DataFrame, path: str,
                     daily_last: bool = False) -> None:
     """Add snapshots to the history table at ``path`` (see the module docstring)."""
     new = as_stored(rows)
-    days = checkpoint(new.select(*DAY).distinct())
-    existing = (read_history(spark, path).where(value_range(days))
-                .join(days, DAY, "left_semi"))
-    merged = merge_snapshots(existing, new, daily_last)
-    # Cut the lineage to the folders about to be overwritten.
-    merged = checkpoint(merged.repartition(*PARTITIONS))
+    exists = table_exists(spark, path)
+    existing = read_history(spark, path)
+    if exists:
+        days = new.select(*DAY).distinct()
+        existing = existing.where(value_range(days)).join(days, DAY, "left_semi")
+    merged = merge_snapshots(existing, new, daily_last).repartition(*PARTITIONS)
+    if exists:
+        # The plan reads folders it is about to overwrite: cut the lineage first.
+        merged = checkpoint(merged)
     (merged.sortWithinPartitions(*PARTITIONS, "snapshot_time", "zip_pos", "node_pos", "line_no")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS).parquet(path))
@@ -117,9 +120,11 @@ def write_latest(spark: SparkSession, history_path: str, latest_path: str,
                   .where(F.col("_c").isNull() | (F.col("_n") > F.col("_c"))).drop("_c"))
     chosen = newest.select("region_slug", F.col("_n.snapshot_date").alias("snapshot_date"),
                            F.col("_n.snapshot_time").alias("snapshot_time"))
+    # The choice reads the latest table that is about to be overwritten: materializing it
+    # cuts that lineage, and the rows then come from history alone.
     chosen = checkpoint(chosen)
-    rows = history.where(value_range(chosen)).join(chosen, SNAPSHOT_KEY, "left_semi")
-    rows = checkpoint(rows.repartition("region_slug"))
+    rows = (history.where(value_range(chosen)).join(chosen, SNAPSHOT_KEY, "left_semi")
+            .repartition("region_slug"))
     (rows.sortWithinPartitions("region_slug", "zip_pos", "node_pos", "line_no")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("region_slug").parquet(latest_path))

@@ -88,11 +88,11 @@ def write_snapshots(spark: SparkSession, rows: DataFrame, path: str,
     if exists:
         days = new.select(*DAY).distinct()
         existing = existing.where(value_range(days)).join(days, DAY, "left_semi")
-    merged = merge_snapshots(existing, new, daily_last).repartition(*PARTITIONS)
+    merged = merge_snapshots(existing, new, daily_last)
     if exists:
         # The plan reads folders it is about to overwrite: cut the lineage first.
         merged = checkpoint(merged)
-    (merged.sortWithinPartitions(*PARTITIONS, "snapshot_time", "zip_pos", "node_pos", "line_no")
+    (merged.repartition(*PARTITIONS).sortWithinPartitions(*PARTITIONS, "snapshot_time", "zip_pos", "node_pos", "line_no")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS).parquet(path))
 

@@ -41,14 +41,16 @@ def _star_edges(nodes: DataFrame, group: list[str]) -> DataFrame:
         F.col("node").alias("a"), F.col("hub").alias("b"))
 
 
-def station_clusters(rows: DataFrame, max_rounds: int = 100) -> DataFrame:
+def station_clusters(rows: DataFrame) -> DataFrame:
     """Connected components of (station, address) pairs linked by a shared exact
     (lat, lon) or by an equal address with an equal non-empty spelling-insensitive name.
 
-    Components come from min-label propagation over star-shaped edges: each round every
-    node takes the least label among itself and its neighbors, until nothing changes.
-    The label is the least (address, station) of the component. Each round is
-    checkpointed so the lineage stays one round long.
+    Components come from min-label propagation over star-shaped edges with pointer
+    jumping: each round every node takes the least label among itself and its neighbors,
+    and then the label its new label took, which shortens label chains geometrically.
+    Rounds repeat until nothing changes; labels only ever move to smaller nodes of the
+    same component, so the fixpoint labels each component with its least (address,
+    station). Each round is written as a stage table so the lineage stays one round long.
     """
     node = F.struct("address", "station")
     pairs = rows.select(node.alias("node"), "lat", "lon", "address", "station")
@@ -62,13 +64,19 @@ def station_clusters(rows: DataFrame, max_rounds: int = 100) -> DataFrame:
     edges = checkpoint(edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
                        .distinct())
     labels = checkpoint(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         offered = (edges.join(labels.withColumnRenamed("node", "b"), "b")
                    .groupBy("a").agg(F.min("label").alias("offer")))
-        updated = (labels.join(offered.withColumnRenamed("a", "node"), "node", "left")
-                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("_changed")))
-        updated = checkpoint(updated)
+        hooked = checkpoint(
+            labels.join(offered.withColumnRenamed("a", "node"), "node", "left")
+            .select("node", "label", F.least("label", F.coalesce("offer", "label")).alias("_hook")))
+        jumps = hooked.select(F.col("node").alias("_hook"), F.col("_hook").alias("_jump"))
+        updated = checkpoint(
+            hooked.join(jumps, "_hook", "left")
+            .select("node", F.least("_hook", F.coalesce("_jump", "_hook")).alias("_next"),
+                    "label")
+            .select("node", F.col("_next").alias("label"),
+                    (F.col("_next") < F.col("label")).alias("_changed")))
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

@@ -235,3 +235,18 @@ def test_station_clusters_equal_union_find(spark, data_dir):
         sizes[find(node)] += 1
     want = {(s, a): (find((a, s))[1], find((a, s))[0], sizes[find((a, s))]) for (a, s) in parent}
     assert got == want
+
+
+def test_station_clusters_follow_a_long_chain(spark):
+    # Made-up stations: neighbors in the list share one coordinate, so the only cluster is
+    # a chain as long as the list.
+    n = 300
+    data = []
+    for i in range(n):
+        for lat in (float(i), float(i + 1)):
+            data.append((f"Station {i:03d}", f"{i:03d} Main St, 20794", lat, 0.0))
+    rows = spark.createDataFrame(data, "station string, address string, lat double, lon double")
+    got = stations.station_clusters(rows).collect()
+    assert len(got) == n
+    assert {(r.cluster_station, r.cluster_address, r.size) for r in got} == {
+        ("Station 000", "000 Main St, 20794", n)}

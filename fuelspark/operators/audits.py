@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fuelspark.functions.cleaning import UNKNOWN_STREET
 from fuelspark.operators.history import HISTORY_IMPORT_SQL
 from fuelspark.operators.matching import INLINE_LIMIT
 from fuelspark.operators.pricing import NO_RULE, blocked_term, loyalty_match, near_miss_rules
+from fuelspark.schemas import PRICE
 
 HISTORY_KEY = ["region_slug", "snapshot_date", "snapshot_time", "line_no"]
 
@@ -109,6 +110,30 @@ def coordinate_collisions(rows: DataFrame) -> DataFrame:
         .where(F.col("addresses") >= 2))
 
 
+def discount_amount_history(rows: DataFrame) -> DataFrame:
+    """Per loyalty label and day: the discounts (base - net) that archived rows carrying
+    the label show, and whether they differ from the label's previous day with rows.
+
+    ``changed`` is null on a label's first day. The window runs over one row per label
+    and day, so its partitions grow with the number of days, not of rows.
+    """
+    amount = (F.col("base") - F.col("net")).cast(PRICE)
+    daily = (rows.where(F.col("discount_rule") != NO_RULE)
+             .groupBy("discount_rule", "snapshot_date").agg(
+                 F.count(F.lit(1)).cast("bigint").alias("rows"),
+                 F.min(amount).alias("min_amount"), F.max(amount).alias("max_amount"),
+                 F.countDistinct(amount).cast("bigint").alias("amounts")))
+    order = Window.partitionBy("discount_rule").orderBy("snapshot_date")
+    previous = F.lag(F.struct("snapshot_date", "min_amount", "max_amount")).over(order)
+    return (daily.withColumn("_prev", previous)
+            .select("discount_rule", "snapshot_date", "rows", "min_amount", "max_amount",
+                    "amounts", F.col("_prev.snapshot_date").alias("prev_date"),
+                    F.when(F.col("_prev").isNotNull(),
+                           (F.col("min_amount") != F.col("_prev.min_amount"))
+                           | (F.col("max_amount") != F.col("_prev.max_amount")))
+                    .alias("changed")))
+
+
 # Reference SQL (DuckDB) for tests. The rule of a station: the lowest priority whose brand,
 # lowercased, occurs in the lowercased station.
 _RULED_SQL = f"""
@@ -178,3 +203,18 @@ SELECT lat, lon, count(DISTINCT address)::BIGINT AS addresses,
 FROM ({HISTORY_IMPORT_SQL}) WHERE lat IS NOT NULL AND lon IS NOT NULL
 GROUP BY ALL HAVING count(DISTINCT address) >= 2
 """
+
+DISCOUNT_AMOUNT_HISTORY_SQL = f"""
+WITH d AS (
+  SELECT discount_rule, snapshot_date, count(*)::BIGINT AS rows,
+    min(CAST(base - net AS DECIMAL(6,2))) AS min_amount,
+    max(CAST(base - net AS DECIMAL(6,2))) AS max_amount,
+    count(DISTINCT CAST(base - net AS DECIMAL(6,2)))::BIGINT AS amounts
+  FROM ({HISTORY_IMPORT_SQL}) WHERE discount_rule <> '-' GROUP BY ALL)
+SELECT discount_rule, snapshot_date, rows, min_amount, max_amount, amounts,
+  lag(snapshot_date) OVER w AS prev_date,
+  CASE WHEN lag(snapshot_date) OVER w IS NULL THEN NULL
+       ELSE min_amount <> lag(min_amount) OVER w OR max_amount <> lag(max_amount) OVER w END
+    AS changed
+FROM d WINDOW w AS (PARTITION BY discount_rule ORDER BY snapshot_date)
+"""

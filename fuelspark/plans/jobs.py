@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fuelspark.functions.geo import state_hint as state_hint_expr
 from fuelspark.functions.naming import region_slug as region_slug_expr
 from fuelspark.operators import audits, csv_export, history, regions, reports, retention, stations
+from fuelspark.operators.geocode import geocode_drift as geocode_drift_op
 from fuelspark.operators.geocode import refreshed_cache
 from fuelspark.operators.pages import page_scan as page_scan_op
 from fuelspark.operators.snapshots import (
@@ -107,6 +108,12 @@ def geocode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _plan(_tables(spark, tables_dir)).resolved
 
 
+def geocode_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Miles between each cached hit and today's gazetteer answers for its key."""
+    t = _tables(spark, tables_dir)
+    return geocode_drift_op(t.geo_cache, t.geo_structured, t.geo_freeform)
+
+
 def geocode_cache_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The geocode cache after a run, written as a new cache table."""
     t = _tables(spark, tables_dir)
@@ -349,6 +356,11 @@ def discount_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.discount_audit(_history_rows(t), t.discount_rules)
 
 
+def discount_amount_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Discount amounts archived rows show per loyalty label and day, with changes."""
+    return audits.discount_amount_history(_history_rows(_tables(spark, tables_dir)))
+
+
 def blocklist_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archived rows today's blocklist would drop, with the first matching term."""
     t = _tables(spark, tables_dir)

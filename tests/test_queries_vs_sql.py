@@ -6,7 +6,9 @@ import os
 
 import pytest
 
-from fuelspark.operators import audits, history, regions, reports, retention, snapshots, stations
+from fuelspark.operators import (
+    audits, geocode, history, regions, reports, retention, snapshots, stations,
+)
 from fuelspark.plans import jobs
 from tests.compare import assert_same, duck
 
@@ -31,6 +33,9 @@ CASES = {
     "price_spread_by_city": (jobs.price_spread_by_city, reports.PRICE_SPREAD_BY_CITY_SQL),
     "station_price_changes": (jobs.station_price_changes, reports.STATION_PRICE_CHANGES_SQL),
     "discount_audit": (jobs.discount_audit, audits.DISCOUNT_AUDIT_SQL),
+    "discount_amount_history": (jobs.discount_amount_history,
+                                audits.DISCOUNT_AMOUNT_HISTORY_SQL),
+    "geocode_drift": (jobs.geocode_drift, geocode.GEOCODE_DRIFT_SQL),
     "blocklist_audit": (jobs.blocklist_audit, audits.BLOCKLIST_AUDIT_SQL),
     "near_miss_brands": (jobs.near_miss_brands, audits.NEAR_MISS_BRANDS_SQL),
     "discount_rule_usage": (jobs.discount_rule_usage, audits.DISCOUNT_RULE_USAGE_SQL),

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fuelspark.functions.cleaning import full_address, station_name, street_address
-from fuelspark.functions.text import strip_ws
 from fuelspark.operators.dedup import pick_min
 from fuelspark.operators.extract import card_extract
 
@@ -23,10 +22,16 @@ def page_scan(pages: DataFrame) -> DataFrame:
 
 
 def page_winners(pages: DataFrame) -> DataFrame:
-    """The page_scan choice on narrow columns only: the page attributes of each kept fetch,
-    without moving html through the shuffle."""
-    narrow = pages.select("page_id", "region_name", "snapshot_ts", "zip_pos", "zip", "fetched_ts")
-    return pick_min(narrow, PAGE_SLOT, [F.col("fetched_ts"), F.col("page_id")]).select(*PAGE_ATTRS)
+    """The page_scan choice on narrow columns only: the page attributes of each kept fetch
+    and the state of its html ('null_html', 'empty_html' when empty or only white space,
+    else null), worked out before the shuffle so html never moves through it."""
+    html = F.col("html")
+    state = (F.when(html.isNull(), "null_html")
+             .when(html.rlike(r"(?U)^\s*\z"), "empty_html"))
+    narrow = pages.select("page_id", "region_name", "snapshot_ts", "zip_pos", "zip", "fetched_ts",
+                          state.alias("html_state"))
+    return pick_min(narrow, PAGE_SLOT, [F.col("fetched_ts"), F.col("page_id")]).select(
+        *PAGE_ATTRS, "html_state")
 
 
 def scanned_cards(pages: DataFrame) -> DataFrame:
@@ -35,7 +40,7 @@ def scanned_cards(pages: DataFrame) -> DataFrame:
     Every page is parsed where it lies; joining the (much smaller) card rows to the kept
     fetches both drops repeated fetches and attaches region, snapshot and ZIP.
     """
-    return card_extract(pages).join(page_winners(pages), "page_id")
+    return card_extract(pages).join(page_winners(pages).select(*PAGE_ATTRS), "page_id")
 
 
 def kept_cards(cards: DataFrame) -> DataFrame:
@@ -61,13 +66,12 @@ def page_card_counts(winners: DataFrame, cards: DataFrame) -> DataFrame:
             .withColumn("kept_cards", F.coalesce("kept_cards", F.lit(0)).cast("bigint")))
 
 
-def page_quarantine(scanned: DataFrame, cards: DataFrame) -> DataFrame:
-    """Pages that give no usable card, with the first reason that applies: null_html,
-    empty_html (empty or only white space), no_price or no_card."""
-    counts = page_card_counts(scanned.select(*PAGE_ATTRS, "html"), cards)
-    reason = (F.when(F.col("html").isNull(), "null_html")
-              .when(strip_ws(F.col("html")) == "", "empty_html")
-              .when(F.col("price_nodes") == 0, "no_price")
-              .otherwise("no_card"))
+def page_quarantine(winners: DataFrame, cards: DataFrame) -> DataFrame:
+    """Kept pages (from :func:`page_winners`) that give no usable card, with the first
+    reason that applies: null_html, empty_html (empty or only white space), no_price or
+    no_card."""
+    counts = page_card_counts(winners, cards)
+    reason = F.coalesce(F.col("html_state"),
+                        F.when(F.col("price_nodes") == 0, "no_price").otherwise("no_card"))
     return (counts.where(F.col("kept_cards") == 0)
             .select(*PAGE_ATTRS, reason.alias("reason")))

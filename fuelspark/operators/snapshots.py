@@ -42,13 +42,13 @@ def capture_completeness(manifests: DataFrame, pages: DataFrame) -> DataFrame:
         lag.cast("bigint").alias("lag_minutes"))
 
 
-def snapshot_row_counts(pages: DataFrame, scanned: DataFrame, quarantined: DataFrame,
+def snapshot_row_counts(pages: DataFrame, kept: DataFrame, quarantined: DataFrame,
                         deduped: DataFrame) -> DataFrame:
     """Per captured snapshot: kept pages, quarantined pages and observations (before any
     same-name replacement); empty marks runs that write nothing."""
     base = pages.select(*CAPTURE).distinct()
     counts = [
-        scanned.groupBy(*CAPTURE).agg(F.count(F.lit(1)).alias("pages")),
+        kept.groupBy(*CAPTURE).agg(F.count(F.lit(1)).alias("pages")),
         quarantined.groupBy(*CAPTURE).agg(F.count(F.lit(1)).alias("quarantined")),
         deduped.groupBy(*CAPTURE).agg(F.count(F.lit(1)).alias("observations")),
     ]
@@ -62,7 +62,7 @@ def snapshot_row_counts(pages: DataFrame, scanned: DataFrame, quarantined: DataF
         (F.coalesce("observations", F.lit(0)) == 0).alias("empty"))
 
 
-def capture_rejects(scanned: DataFrame, quarantined: DataFrame) -> DataFrame:
+def capture_rejects(kept: DataFrame, quarantined: DataFrame) -> DataFrame:
     """Per region, New York capture day and rejection reason: how many of the day's kept
     pages were set aside, their share, and how many runs were hit.
 
@@ -71,7 +71,7 @@ def capture_rejects(scanned: DataFrame, quarantined: DataFrame) -> DataFrame:
     or broken capture. Reasons that do not occur give no row.
     """
     day = snapshot_date(F.col("snapshot_ts")).alias("snapshot_date")
-    per_run = scanned.groupBy(*CAPTURE).agg(F.count(F.lit(1)).alias("_run_pages"))
+    per_run = kept.groupBy(*CAPTURE).agg(F.count(F.lit(1)).alias("_run_pages"))
     rejected = (quarantined.groupBy(*CAPTURE, "reason").agg(F.count(F.lit(1)).alias("_n"))
                 .join(per_run, CAPTURE))
     by_reason = rejected.groupBy("region_name", day, "reason").agg(

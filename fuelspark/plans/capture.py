@@ -96,7 +96,7 @@ class CapturePlan:
 
     @cached_property
     def quarantine(self) -> DataFrame:
-        return page_quarantine(self.scanned, self.cards)
+        return page_quarantine(self.winners, self.cards)
 
     @cached_property
     def price_counts(self) -> DataFrame:

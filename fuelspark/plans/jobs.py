@@ -147,14 +147,14 @@ def snapshot_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages, quarantined pages and observations per captured snapshot."""
     t = _tables(spark, tables_dir)
     plan = _plan(t, materialize=True)
-    return row_counts_op(t.capture_pages, plan.scanned, plan.quarantine, plan.deduped)
+    return row_counts_op(t.capture_pages, plan.winners, plan.quarantine, plan.deduped)
 
 
 def capture_rejects_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of kept pages set aside per region, capture day and reason, with the runs hit
     and the runs rejected whole, to spot blocked or broken captures."""
     plan = _plan(_tables(spark, tables_dir), materialize=True)
-    return capture_rejects(plan.scanned, plan.quarantine)
+    return capture_rejects(plan.winners, plan.quarantine)
 
 
 def capture_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:

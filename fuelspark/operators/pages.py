@@ -15,10 +15,21 @@ PAGE_ATTRS = ["page_id", "region_name", "snapshot_ts", "zip_pos", "zip"]
 
 def page_scan(pages: DataFrame) -> DataFrame:
     """One page per (region_name, snapshot_ts, zip_pos): of repeated fetches, the earliest
-    fetched_ts wins, ties by lower page_id. html is kept byte for byte, null included."""
-    return pick_min(pages, PAGE_SLOT, [F.col("fetched_ts"), F.col("page_id")]) \
-        .select("page_id", "region_name", "snapshot_ts", "zip_pos", "zip", "url", "html",
-                "fetched_ts")
+    fetched_ts wins, ties by lower page_id. html is kept byte for byte, null included.
+
+    The choice is made on narrow columns; the pages table is then anti-joined with the
+    losing fetches only. Repeats are rare, so adaptive execution can broadcast that small
+    side after measuring it and the pages, html included, stay where they are.
+    """
+    narrow = pages.select("page_id", *PAGE_SLOT, "fetched_ts")
+    repeated = (narrow.groupBy(*PAGE_SLOT)
+                .agg(F.count(F.lit(1)).alias("_fetches"),
+                     F.min(F.struct("fetched_ts", "page_id")).alias("_keep"))
+                .where(F.col("_fetches") > 1))
+    losers = (narrow.join(repeated, PAGE_SLOT)
+              .where(F.col("page_id") != F.col("_keep.page_id")).select("page_id"))
+    return pages.join(losers, "page_id", "left_anti").select(
+        "page_id", "region_name", "snapshot_ts", "zip_pos", "zip", "url", "html", "fetched_ts")
 
 
 def page_winners(pages: DataFrame) -> DataFrame:

@@ -249,37 +249,56 @@ def extract_cards(html: str) -> list[tuple]:
     return rows
 
 
-def _extract_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    names = [f.name for f in CARD_SCHEMA.fields]
-    for batch in batches:
-        out = []
-        for page_id, html in zip(batch["page_id"].tolist(), batch["html"].tolist()):
-            if html is None:
+CARD_FIELDS = [f.name for f in CARD_SCHEMA.fields[1:]]
+
+
+def _parse_pages(carry: list[str]):
+    """A mapInPandas function: parse each page of a batch and repeat its page_id and
+    ``carry`` columns on every card row, with their dtypes unchanged."""
+    keep = ["page_id", *carry]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            source, rows = [], []
+            for i, html in enumerate(batch["html"].tolist()):
+                if html is None:
+                    continue
+                for row in extract_cards(html):
+                    source.append(i)
+                    rows.append(row)
+            if not rows:
                 continue
-            for row in extract_cards(html):
-                out.append((page_id,) + row)
-        frame = pd.DataFrame(out, columns=names)
-        frame["node_pos"] = frame["node_pos"].astype("int32")
-        frame["page_id"] = frame["page_id"].astype("int64")
-        yield frame
+            cards = pd.DataFrame(rows, columns=CARD_FIELDS)
+            cards["node_pos"] = cards["node_pos"].astype("int32")
+            pages = batch.iloc[source][keep].reset_index(drop=True)
+            yield pd.concat([pages, cards], axis=1)
 
+    return run
 
-def card_extract(pages: DataFrame) -> DataFrame:
+
+def card_extract(pages: DataFrame, carry: list[str] | None = None,
+                 spread: bool | None = None) -> DataFrame:
     """One row per price text node of each page with html.
 
-    Columns: page_id, node_pos (0-based rank among the page's price nodes), price_text
-    (the node's text), price, heading (first h3 of the card), card_text (visible card
-    text, one stripped piece per line), has_card and is_trend. Pages are parsed in
-    parallel per partition; only page_id and html cross into Python.
+    Columns: page_id, the ``carry`` columns of the page, node_pos (0-based rank among the
+    page's price nodes), price_text (the node's text), price, heading (first h3 of the
+    card), card_text (visible card text, one stripped piece per line), has_card and
+    is_trend. Pages are parsed in parallel where they lie; only page_id, html and the
+    carried columns cross into Python. ``spread`` redistributes the pages over all cores
+    first, for inputs with fewer splits than cores; by default that is checked here.
     """
-    work = pages.select("page_id", "html").where(F.col("html").isNotNull())
+    carry = list(carry or [])
+    work = pages.select("page_id", *carry, "html").where(F.col("html").isNotNull())
     slots = pages.sparkSession.sparkContext.defaultParallelism
-    if work.rdd.getNumPartitions() < slots:
-        # Few large input splits would leave the parse to a few tasks: spread the pages.
+    if spread is None:
+        spread = work.rdd.getNumPartitions() < slots
+    if spread:
         work = work.repartition(slots * 2)
-    raw = work.mapInPandas(_extract_partition, CARD_SCHEMA)
+    carried = [work.schema[c] for c in carry]
+    schema = T.StructType([CARD_SCHEMA.fields[0], *carried, *CARD_SCHEMA.fields[1:]])
+    raw = work.mapInPandas(_parse_pages(carry), schema)
     return raw.select(
-        "page_id", "node_pos", "price_text",
+        "page_id", *carry, "node_pos", "price_text",
         F.col("price_digits").cast(PRICE).alias("price"),
         "heading", "card_text", "has_card", "is_trend",
     )

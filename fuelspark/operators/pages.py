@@ -48,10 +48,13 @@ def page_winners(pages: DataFrame) -> DataFrame:
 def scanned_cards(pages: DataFrame) -> DataFrame:
     """card_extract rows of the kept fetches, with their page attributes.
 
-    Every page is parsed where it lies; joining the (much smaller) card rows to the kept
-    fetches both drops repeated fetches and attaches region, snapshot and ZIP.
+    Only the kept fetches are parsed (see :func:`page_scan`), each where it lies, and the
+    page attributes ride along through the parse, so no join is needed afterwards.
+    Whether the pages need spreading over the cores is decided on the plain table scan.
     """
-    return card_extract(pages).join(page_winners(pages).select(*PAGE_ATTRS), "page_id")
+    slots = pages.sparkSession.sparkContext.defaultParallelism
+    few_splits = pages.select("page_id").rdd.getNumPartitions() < slots
+    return card_extract(page_scan(pages), carry=PAGE_ATTRS[1:], spread=few_splits)
 
 
 def kept_cards(cards: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@
           -> first seen per snapshot, station and address -> snapshot names
           -> geocode (distinct keys; cache, structured, free-form) -> observations
 
-Any number of regions and snapshots run in one job. The card rows are checkpointed once,
-so the Python parse is not repeated by the branches that read them (observations,
-quarantine, counts).
+Any number of regions and snapshots run in one job. The card rows are written once as a
+stage table, so the Python parse is not repeated by the branches that read them
+(observations, quarantine, counts).
 """
 
 from __future__ import annotations

@@ -22,7 +22,7 @@ from fuelspark.functions.naming import region_slug, snapshot_date, snapshot_time
 from fuelspark.operators.dedup import dedup_first
 from fuelspark.operators.geocode import geocode, geocode_requests
 from fuelspark.operators.pages import (
-    card_fields, page_card_counts, page_quarantine, page_scan, page_winners, scanned_cards,
+    card_fields, page_card_counts, page_quarantine, page_winners, scanned_cards,
 )
 from fuelspark.operators.pricing import blocklist_filter, loyalty_match
 from fuelspark.operators.regions import zip_labels
@@ -63,10 +63,6 @@ class CapturePlan:
         self.freeform = freeform
         self.materialize = materialize
 
-    @cached_property
-    def scanned(self) -> DataFrame:
-        return page_scan(self.pages)
-
     @cached_property
     def winners(self) -> DataFrame:
         return page_winners(self.pages)

@@ -9,9 +9,12 @@ from datetime import date
 
 import pytest
 
+from fuelspark.operators.geocode import geocode, refreshed_cache
 from fuelspark.operators.history import HISTORY_IMPORT_SQL
 from fuelspark.operators.regions import REQUEST_REGION_ZIPS_SQL
 from fuelspark.plans import jobs
+from fuelspark.plans.capture import capture_plan_from
+from fuelspark.sources.tables import Tables
 from tests import brute_force
 from tests.compare import duck, normalize, spark_rows
 
@@ -120,3 +123,18 @@ def test_request_run_report_ranks_newest_zip_prices(spark, data_dir, name):
                              r[7], r[9], r[6], r[4], r[1], r[2]))
     result = jobs.request_run_report(spark, tables)
     assert normalize(spark_rows(result)) == normalize(expected)
+
+
+def test_refreshed_cache_resolves_nothing_anew(spark, data_dir, scratch):
+    t = Tables(spark, os.path.join(data_dir, "odd"))
+    plan = capture_plan_from(t, materialize=False)
+    first = refreshed_cache(t.geo_cache, plan.resolved)
+    path = os.path.join(scratch, "cache")
+    first.write.parquet(path)
+    cache = spark.read.parquet(path)
+    again = geocode(plan.geo_requests, cache, t.geo_structured, t.geo_freeform)
+    assert {r.tier for r in again.select("tier").distinct().collect()} <= {"cache", "cache_miss"}
+    second = refreshed_cache(cache, again)
+    cols = ["geo_key", "lat", "lon", "status"]
+    assert normalize(second.select(*cols).collect()) == normalize(cache.select(*cols).collect())
+    assert cache.count() == cache.select("geo_key").distinct().count()

@@ -154,6 +154,35 @@ def loyalty_savings_by_brand(kept_rows: DataFrame) -> DataFrame:
                     F.col("avg_saving").cast("double")))
 
 
+def station_price_alerts(kept_rows: DataFrame, threshold: float = 0.10) -> DataFrame:
+    """Retained appearances where a station's net price moved by at least ``threshold``
+    dollars since its previous appearance, with the city's cheapest net that day.
+
+    A station is (region_slug, station, address), compared exactly; per snapshot it has
+    the least net of its rows and the least city label. direction is 'up' or 'down';
+    city_min_net is the least net of the city over the day's retained rows, so an alert
+    shows whether the move left the station above the cheapest option.
+    """
+    station = ["region_slug", "station", "address"]
+    per_snapshot = kept_rows.groupBy(*station, "snapshot_date", "snapshot_time").agg(
+        F.min("net").alias("net"), F.min("city").alias("city"))
+    order = Window.partitionBy(*station).orderBy("snapshot_date", "snapshot_time")
+    previous = F.lag(F.struct("snapshot_date", "net")).over(order)
+    moves = (per_snapshot.withColumn("_prev", previous)
+             .where(F.col("_prev").isNotNull())
+             .withColumn("change", (F.col("net") - F.col("_prev.net")).cast(CHANGE))
+             .where(F.abs(F.col("change")) >= F.lit(threshold)))
+    city_min = kept_rows.groupBy("region_slug", "snapshot_date", "city").agg(
+        F.min("net").alias("city_min_net"))
+    return (moves.join(city_min, ["region_slug", "snapshot_date", "city"], "left")
+            .select(*station, "city", "snapshot_date", "snapshot_time",
+                    F.col("net").cast(PRICE).alias("net"),
+                    F.col("_prev.snapshot_date").alias("prev_date"),
+                    F.col("_prev.net").cast(PRICE).alias("prev_net"), "change",
+                    F.when(F.col("change") > 0, "up").otherwise("down").alias("direction"),
+                    F.col("city_min_net").cast(PRICE).alias("city_min_net")))
+
+
 # Reference SQL (DuckDB) for tests.
 CITY_REPORT_SQL = f"""
 SELECT region_slug, snapshot_date, snapshot_time, city,
@@ -244,3 +273,19 @@ SELECT p.brand, p.month, p.groups::BIGINT AS groups, coalesce(w.cheapest, 0)::BI
   (coalesce(w.decided, 0) / p.groups)::DOUBLE AS decided_share, w.avg_saving::DOUBLE AS avg_saving
 FROM p LEFT JOIN w USING (brand, month)
 """
+
+STATION_PRICE_ALERTS_SQL = f"""
+WITH s AS (SELECT region_slug, station, address, snapshot_date, snapshot_time, min(net) AS net,
+                  min(city) AS city
+           FROM ({HISTORY_COMPACTION_SQL}) GROUP BY ALL),
+l AS (SELECT *, lag(snapshot_date) OVER w AS prev_date, lag(net) OVER w AS prev_net,
+             row_number() OVER w AS n FROM s
+      WINDOW w AS (PARTITION BY region_slug, station, address ORDER BY snapshot_date, snapshot_time)),
+c AS (SELECT region_slug, snapshot_date, city, min(net) AS city_min_net
+      FROM ({HISTORY_COMPACTION_SQL}) GROUP BY ALL)
+SELECT l.region_slug, station, address, l.city, l.snapshot_date, snapshot_time, net, prev_date,
+  prev_net, CAST(net - prev_net AS DECIMAL(7,2)) AS change,
+  CASE WHEN net - prev_net > 0 THEN 'up' ELSE 'down' END AS direction, c.city_min_net
+FROM l LEFT JOIN c USING (region_slug, snapshot_date, city)
+WHERE n > 1 AND abs(net - prev_net) >= 0.10
+"""

@@ -338,6 +338,12 @@ def loyalty_savings_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.loyalty_savings_by_brand(_kept_rows(_tables(spark, tables_dir)))
 
 
+def station_price_alerts(spark: SparkSession, tables_dir: str, threshold: float = 0.10) -> DataFrame:
+    """Retained appearances where a station's net moved by ``threshold`` dollars or more,
+    with the city's cheapest net that day."""
+    return reports.station_price_alerts(_kept_rows(_tables(spark, tables_dir)), threshold)
+
+
 def price_spread_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spread between cheapest and dearest net price per snapshot and city."""
     return reports.price_spread_by_city(_history_rows(_tables(spark, tables_dir)))

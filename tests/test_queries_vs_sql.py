@@ -32,6 +32,7 @@ CASES = {
                                  reports.LOYALTY_SAVINGS_BY_BRAND_SQL),
     "price_spread_by_city": (jobs.price_spread_by_city, reports.PRICE_SPREAD_BY_CITY_SQL),
     "station_price_changes": (jobs.station_price_changes, reports.STATION_PRICE_CHANGES_SQL),
+    "station_price_alerts": (jobs.station_price_alerts, reports.STATION_PRICE_ALERTS_SQL),
     "discount_audit": (jobs.discount_audit, audits.DISCOUNT_AUDIT_SQL),
     "discount_amount_history": (jobs.discount_amount_history,
                                 audits.DISCOUNT_AMOUNT_HISTORY_SQL),

@@ -302,3 +302,28 @@ def card_extract(pages: DataFrame, carry: list[str] | None = None,
         F.col("price_digits").cast(PRICE).alias("price"),
         "heading", "card_text", "has_card", "is_trend",
     )
+
+
+class CardNodes:
+    """SQL table function ``card_nodes(html)``: the card_extract rows of one page.
+
+    For SQL callers, in a lateral join:
+    ``SELECT p.page_id, c.* FROM pages p, LATERAL card_nodes(p.html) c``.
+    The DataFrame function :func:`card_extract` is the faster path; this one parses a
+    page per call.
+    """
+
+    def eval(self, html: str | None):
+        if html is None:
+            return
+        for node_pos, text, digits, heading, card_text, has_card, is_trend in extract_cards(html):
+            yield node_pos, text, Decimal(digits), heading, card_text, has_card, is_trend
+
+
+CARD_NODES_TYPE = ("node_pos int, price_text string, price decimal(6,2), heading string, "
+                   "card_text string, has_card boolean, is_trend boolean")
+
+
+def register_sql_functions(spark) -> None:
+    """Register ``card_nodes`` for use in ``spark.sql``."""
+    spark.udtf.register("card_nodes", F.udtf(CardNodes, returnType=CARD_NODES_TYPE))

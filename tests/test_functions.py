@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timezone
 from decimal import Decimal
 
@@ -16,8 +17,9 @@ from fuelspark.functions.naming import (
 from fuelspark.functions.prices import price_from_text
 from fuelspark.functions.text import norm_name
 from fuelspark.operators import matching
-from fuelspark.operators.extract import card_extract, extract_cards
+from fuelspark.operators.extract import card_extract, extract_cards, register_sql_functions
 from fuelspark.operators.pricing import blocklist_filter, loyalty_match
+from fuelspark.sources.tables import read_table
 
 
 def one(spark, expr, value, dtype="string"):
@@ -176,3 +178,14 @@ def test_card_extract_on_spark(spark):
     expected = sum(len(extract_cards(v)) for v in PAGES.values())
     assert len(rows) == expected
     assert {r.price for r in rows} >= {Decimal("2.99"), Decimal("3.33")}
+
+
+def test_sql_table_function_equals_card_extract(spark, data_dir):
+    register_sql_functions(spark)
+    pages = read_table(spark, os.path.join(data_dir, "odd"), "capture_pages")
+    pages.createOrReplaceTempView("odd_pages")
+    via_sql = spark.sql(
+        "SELECT p.page_id, c.* FROM odd_pages p, LATERAL card_nodes(p.html) c").collect()
+    via_frame = card_extract(pages).collect()
+    assert sorted(map(tuple, via_sql)) == sorted(map(tuple, via_frame))
+    assert len(via_sql) > 0

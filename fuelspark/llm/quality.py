@@ -90,7 +90,7 @@ def fit_ftrl(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epoc
             z, n = pull[index], squares[index]
             w = weights(z, n)
             base = -base_pull * rate / (smooth + base_squares ** 0.5)
-            error = _logistic(w @ value + base) - label
+            error = _logistic((w * value).sum() + base) - label
             gradient = error * value
             grown = n + gradient * gradient
             pull[index] = z + gradient - (np.sqrt(grown) - np.sqrt(n)) / rate * w

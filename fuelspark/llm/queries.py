@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fuelspark.llm import quality, simhash
+from fuelspark.llm import packing, pii, quality, simhash
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -37,3 +37,33 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = simhash.near_duplicates(_table(spark, tables_dir, "documents"), words=3, max_bits=2)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"),
                         "component_id")
+
+
+def _joined(column: str) -> Column:
+    """Spans as kind:start:end, comma-joined."""
+    text = F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    return F.array_join(text, ",")
+
+
+def _count_of(column: str, kind: str) -> Column:
+    return F.size(F.filter(column, lambda s: s["kind"] == kind)).cast("long")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts per exact format, and all spans."""
+    found = pii.pii_spans(spark, _table(spark, tables_dir, "documents"), pii.fit_pii())
+    counts = [_count_of("exact", kind).alias(f"n_{kind}") for kind in pii.KINDS]
+    exact, added = _joined("exact"), _joined("added")
+    both = F.when(exact == "", added).when(added == "", exact).otherwise(F.concat_ws(",", exact, added))
+    return found.select("doc_id", *counts, F.sha2(exact, 256).alias("base_sha256"), both.alias("spans"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str,
+                     tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document packed into sequences of 1024 tokens, one row per piece.
+
+    ``tokenizer_dir`` defaults to the folder that TOKENIZER_DIR names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return packing.pack_documents(_table(spark, tables_dir, "documents"),
+                                  os.path.join(folder, "byte_bpe_50k.json"))

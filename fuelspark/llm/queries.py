@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fuelspark.llm import packing, pii, quality, simhash
+from fuelspark.llm import mixing, packing, pii, quality, sharding, simhash
+from fuelspark.session import run_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -67,3 +68,22 @@ def packed_sequences(spark: SparkSession, tables_dir: str,
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     return packing.pack_documents(_table(spark, tables_dir, "documents"),
                                   os.path.join(folder, "byte_bpe_50k.json"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words the mix takes of every document, with its source's size and target."""
+    drawn = mixing.drawn_documents(_table(spark, tables_dir, "documents"), keep=["doc_id"])
+    return drawn.select("row.doc_id", "size", "source_size", "target",
+                        (F.col("size") * F.size("shards")).alias("taken"))
+
+
+def curve_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's shard and slot, read back from 40 written shards that follow a
+    Hilbert curve over language, source and length."""
+    docs = _table(spark, tables_dir, "documents")
+    axes = [F.col("lang"), F.col("source"), F.length("text").cast("long")]
+    rows = sharding.shard_documents(docs, os.path.join(run_dir(spark, "shards"), "documents"), axes)
+    text = F.coalesce("text", F.lit(""))
+    return rows.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"),
+                       F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"),
+                       "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

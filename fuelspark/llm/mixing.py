@@ -124,7 +124,8 @@ def drawn_documents(docs: DataFrame, keep: list[str] | None = None, seed: int =
     each copy the mix takes (empty if it takes none).
 
     Of a partly drawn block the documents are taken in random order as long as they fit, and
-    then, a few times, the largest one that still fits. Null texts have size 0, null is a
+    then, a few times, the largest one that still fits, and last the one that comes closest
+    to what is missing. Null texts have size 0, null is a
     source like any other, and repeated rows are drawn each.
     """
     sources, draws = mixing_plan(docs, seed=seed, **plan)
@@ -144,10 +145,11 @@ def drawn_documents(docs: DataFrame, keep: list[str] | None = None, seed: int =
     partly = (placed.where("last_words IS NOT NULL")
               .withColumn("nth", F.row_number().over(order))
               .withColumn("taken", running <= F.col("last_words")))
-    for _ in range(FILLS):
+    for fill in range(FILLS):
         missing = F.col("last_words") - F.coalesce(
             F.sum(F.expr("CASE WHEN taken THEN size END")).over(everyone), F.lit(0))
-        fits = F.expr("CASE WHEN NOT taken AND size <= missing AND size > 0 THEN struct(size, nth) END")
+        close = "size <= missing AND size > 0" if fill < FILLS - 1 else "abs(size - missing) < missing"
+        fits = F.expr(f"CASE WHEN NOT taken AND {close} THEN struct(-abs(size - missing), nth) END")
         partly = (partly.withColumn("missing", missing).withColumn("filler", F.max(fits).over(everyone))
                   .withColumn("taken", F.expr("taken OR nth <=> filler.nth")))
     partly = partly.withColumn("shards", F.expr(

@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fuelspark.llm import mixing, packing, pii, quality, sharding, simhash
+from fuelspark.llm import (
+    language, mixing, neighbours, packing, pii, quality, rules, sharding, simhash,
+)
 from fuelspark.session import run_dir
 
 
@@ -87,3 +89,22 @@ def curve_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"),
                        F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"),
                        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document; the model never sees fold 2 of 4."""
+    docs = _table(spark, tables_dir, "documents")
+    model = language.fit_languages(docs.where(_fold(F.col("doc_id"), 4) != 2))
+    return language.languages(spark, docs, model).select(
+        "doc_id", (_fold(F.col("doc_id"), 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repetition and length counts of every document, and whether the rules keep it."""
+    return rules.judged_documents(spark, _table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every vector whose id is divisible by 100."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"), 10)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from fuelspark.functions.cleaning import UNKNOWN_STREET
 from fuelspark.operators.history import HISTORY_IMPORT_SQL
-from fuelspark.operators.matching import INLINE_LIMIT
 from fuelspark.operators.pricing import NO_RULE, blocked_term, loyalty_match, near_miss_rules
 from fuelspark.schemas import PRICE
 
+GRID_GROUPS = 16
 HISTORY_KEY = ["region_slug", "snapshot_date", "snapshot_time", "line_no"]
 
 
@@ -49,14 +49,13 @@ def near_miss_brands(rows: DataFrame, rules: DataFrame) -> DataFrame:
         .select("station", F.col("_b.brand").alias("brand"), "rows")
 
 
-def discount_rule_usage(rows: DataFrame, rules: DataFrame,
-                        inline_limit: int = INLINE_LIMIT) -> DataFrame:
+def discount_rule_usage(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Per region: how many rows each rule applies to (today's rules, by station),
     including rules that never match and '-' for rows without a rule.
 
-    The result has one row for every region and every brand, so one of the two lists is
-    spread over the other as a literal array; that list is counted first and taken only
-    when it has at most ``inline_limit`` entries (brands, else regions).
+    The result has one row for every region and every brand. Brands are dealt to a fixed
+    number of groups and every region is listed in each group, so an equi-join on the group
+    builds the grid in parallel, whatever the length of either list.
     """
     labelled = loyalty_match(rows.select(*HISTORY_KEY, "station").withColumn(
         "price", F.lit(0).cast("decimal(6,2)")), rules, key_cols=HISTORY_KEY)
@@ -65,17 +64,9 @@ def discount_rule_usage(rows: DataFrame, rules: DataFrame,
     totals = rows.groupBy("region_slug").agg(F.count(F.lit(1)).alias("_total"))
     brands = rules.select("brand").union(rules.sparkSession.range(1).select(
         F.lit(NO_RULE).alias("brand"))).distinct()
-    if brands.count() <= inline_limit:
-        names = sorted(r["brand"] for r in brands.collect())
-        grid = totals.withColumn("brand", F.explode(F.array(*[F.lit(b) for b in names])))
-    else:
-        if totals.count() > inline_limit:
-            raise ValueError("discount_rule_usage: both the brands and the regions exceed "
-                             f"{inline_limit} entries; raise inline_limit")
-        spread = [(r["region_slug"], r["_total"]) for r in totals.collect()]
-        grid = brands.withColumn("_r", F.explode(F.array(*[
-            F.struct(F.lit(slug).alias("region_slug"), F.lit(total).alias("_total"))
-            for slug, total in spread]))).select("_r.region_slug", "_r._total", "brand")
+    groups = F.pmod(F.xxhash64("brand"), F.lit(GRID_GROUPS))
+    grid = (totals.withColumn("_group", F.explode(F.expr(f"sequence(0L, {GRID_GROUPS - 1}L)")))
+            .join(brands.withColumn("_group", groups), "_group").drop("_group"))
     return (grid.join(counts, ["region_slug", "brand"], "left")
             .select("region_slug", "brand",
                     F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),

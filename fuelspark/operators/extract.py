@@ -91,7 +91,6 @@ class _PageTree(HTMLParser):
         self.stack = [self.root]
         self.texts: list[_Text] = []
         self.pending: list[str] = []
-        self.closed_voids: list[str] = []
         self.containers: list[_Element] = []
 
     def _flush(self):
@@ -103,7 +102,8 @@ class _PageTree(HTMLParser):
             parent.children.append(node)
             self.texts.append(node)
 
-    def _open(self, tag, attrs) -> _Element:
+    def _open(self, tag, attrs):
+        """Add an element; one that can have children stays open."""
         self._flush()
         cls = ""
         for name, value in attrs:
@@ -111,10 +111,10 @@ class _PageTree(HTMLParser):
                 cls = value or ""
         element = _Element(tag, cls, self.stack[-1])
         self.stack[-1].children.append(element)
-        self.stack.append(element)
+        if tag not in VOID_TAGS:
+            self.stack.append(element)
         if tag in NON_TEXT_CONTAINERS:
             self.containers.append(element)
-        return element
 
     def _close(self, tag):
         self._flush()
@@ -128,18 +128,14 @@ class _PageTree(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         self._open(tag, attrs)
-        if tag in VOID_TAGS:
-            self._close(tag)
-            self.closed_voids.append(tag)
 
     def handle_startendtag(self, tag, attrs):
         self._open(tag, attrs)
-        self.handle_endtag(tag)
+        if tag not in VOID_TAGS:
+            self._close(tag)
 
     def handle_endtag(self, tag):
-        if tag in self.closed_voids:
-            self.closed_voids.remove(tag)
-        else:
+        if tag not in VOID_TAGS:  # void elements are never open
             self._close(tag)
 
     def handle_data(self, data):

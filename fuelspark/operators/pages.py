@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fuelspark.functions.cleaning import full_address, station_name, street_address
 from fuelspark.operators.dedup import pick_min
 from fuelspark.operators.extract import card_extract
+from fuelspark.session import checkpoint
 
 PAGE_SLOT = ["region_name", "snapshot_ts", "zip_pos"]
 PAGE_ATTRS = ["page_id", "region_name", "snapshot_ts", "zip_pos", "zip"]
@@ -17,9 +18,10 @@ def page_scan(pages: DataFrame) -> DataFrame:
     """One page per (region_name, snapshot_ts, zip_pos): of repeated fetches, the earliest
     fetched_ts wins, ties by lower page_id. html is kept byte for byte, null included.
 
-    The choice is made on narrow columns; the pages table is then anti-joined with the
-    losing fetches only. Repeats are rare, so adaptive execution can broadcast that small
-    side after measuring it and the pages, html included, stay where they are.
+    The choice is made on narrow columns, and the losing fetches are written as a table of
+    ids first. Its size is therefore known when the join is planned: while that list fits
+    the broadcast threshold, as rare repeats do, the pages, html included, stay where they
+    are.
     """
     narrow = pages.select("page_id", *PAGE_SLOT, "fetched_ts")
     repeated = (narrow.groupBy(*PAGE_SLOT)
@@ -28,7 +30,7 @@ def page_scan(pages: DataFrame) -> DataFrame:
                 .where(F.col("_fetches") > 1))
     losers = (narrow.join(repeated, PAGE_SLOT)
               .where(F.col("page_id") != F.col("_keep.page_id")).select("page_id"))
-    return pages.join(losers, "page_id", "left_anti").select(
+    return pages.join(checkpoint(losers), "page_id", "left_anti").select(
         "page_id", "region_name", "snapshot_ts", "zip_pos", "zip", "url", "html", "fetched_ts")
 
 

@@ -232,12 +232,16 @@ def latest_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stale_latest(spark: SparkSession, tables_dir: str, days: int = 3) -> DataFrame:
-    """Regions whose latest snapshot is ``days`` or more behind the newest anywhere."""
+    """Regions whose latest snapshot is ``days`` or more behind the newest anywhere.
+
+    Archived file names can carry impossible dates; their age and staleness are null.
+    """
     latest = _latest(spark, _tables(spark, tables_dir))
     per_region = checkpoint(
         latest.groupBy("region_slug").agg(F.max("snapshot_date").alias("latest_date")))
-    newest = per_region.agg(F.max("latest_date")).first()[0]
-    age = F.datediff(F.to_date(F.lit(newest)), F.to_date("latest_date")).cast("int")
+    day = F.col("latest_date").try_cast("date")
+    newest = per_region.agg(F.max(day)).first()[0]
+    age = F.datediff(F.lit(newest).cast("date"), day).cast("int")
     return (per_region.select("region_slug", "latest_date", age.alias("age_days"))
             .withColumn("stale", F.col("age_days") >= days))
 

@@ -103,8 +103,9 @@ def write_latest(spark: SparkSession, history_path: str, latest_path: str,
 
     ``candidates`` (region_slug, snapshot_date, snapshot_time) limits the regions
     considered, such as those just written; by default all regions of the history. A
-    region is rewritten only when its candidate is newer than its current latest, so a
-    late snapshot never replaces a newer one and other regions stay untouched.
+    region is rewritten when its candidate is its current latest snapshot or a newer one: a
+    rerun within the same minute reaches the latest view, a late snapshot never replaces a
+    newer one, and other regions stay untouched.
     """
     history = read_history(spark, history_path)
     newest = history.groupBy("region_slug").agg(
@@ -117,7 +118,7 @@ def write_latest(spark: SparkSession, history_path: str, latest_path: str,
                    .groupBy("region_slug")
                    .agg(F.max(F.struct("snapshot_date", "snapshot_time")).alias("_c")))
         newest = (newest.join(current, "region_slug", "left")
-                  .where(F.col("_c").isNull() | (F.col("_n") > F.col("_c"))).drop("_c"))
+                  .where(F.col("_c").isNull() | (F.col("_n") >= F.col("_c"))).drop("_c"))
     chosen = newest.select("region_slug", F.col("_n.snapshot_date").alias("snapshot_date"),
                            F.col("_n.snapshot_time").alias("snapshot_time"))
     # The choice reads the latest table that is about to be overwritten: materializing it

@@ -1,4 +1,4 @@
-"""Paths taken when a configuration list is too long to spread as literals."""
+"""The region-by-brand grid of rule usage, however long either list is."""
 
 from __future__ import annotations
 
@@ -13,18 +13,18 @@ from tests.compare import assert_same, duck
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_rule_usage_spreads_regions_when_brands_are_many(spark, data_dir, folder):
+def test_rule_usage_matches_sql(spark, data_dir, folder):
     tables = os.path.join(data_dir, folder)
     t = Tables(spark, tables)
-    rows = jobs._history_rows(t)
-    regions = rows.select("region_slug").distinct().count()
-    brands = t.discount_rules.select("brand").distinct().count() + 1
-    assert brands > regions
-    result = audits.discount_rule_usage(rows, t.discount_rules, inline_limit=regions)
+    result = audits.discount_rule_usage(jobs._history_rows(t), t.discount_rules)
     assert_same(result, duck(tables), audits.DISCOUNT_RULE_USAGE_SQL)
 
 
-def test_rule_usage_refuses_two_long_lists(spark, data_dir):
+def test_rule_usage_lists_every_brand_of_a_long_list(spark, data_dir):
     t = Tables(spark, os.path.join(data_dir, "sf0.001"))
-    with pytest.raises(ValueError):
-        audits.discount_rule_usage(jobs._history_rows(t), t.discount_rules, inline_limit=0)
+    rows = jobs._history_rows(t)
+    rules = spark.range(2500).selectExpr(
+        "int(id) priority", "concat('Invented Brand ', id) brand", "cast(0.1 as decimal(6,2)) amount")
+    rows = rows.where("line_no <= 3")
+    regions = rows.select("region_slug").distinct().count()
+    assert audits.discount_rule_usage(rows, rules).count() == regions * 2501

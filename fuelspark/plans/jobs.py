@@ -490,28 +490,39 @@ def request_region_zips(spark: SparkSession, tables_dir: str) -> DataFrame:
 def request_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each search request answered end to end, as the run report prints it.
 
-    The request resolves to its region's ZIPs; for every ZIP the newest capture snapshot
-    that searched it supplies that ZIP's stations. Stations are ranked per request by net
-    price (ties: station, address), with their rank within the city as well.
+    The request resolves to its region's ZIPs. A configured region is answered from its own
+    newest non-empty snapshot; a radius region has no snapshots, so the newest capture that
+    searched a ZIP supplies that ZIP's stations. Stations are ranked by net price (ties:
+    station, address), overall and within the city, once for each region however many
+    requests ask for it.
     """
     t = _tables(spark, tables_dir)
-    zips = regions.request_region_zips(t.search_requests, t.region_zips, t.zip_directory)
+    zips = checkpoint(regions.request_region_zips(t.search_requests, t.region_zips, t.zip_directory)
+                      .select("request_id", F.col("region_name").alias("request_region"), "zip").distinct())
     _, observations = _observations(spark, t)
-    # The newest snapshot per ZIP is an aggregate (combined before the shuffle); the rows
-    # are then matched on ZIP and snapshot together, so a ZIP searched by every region is
-    # spread over its snapshots instead of landing in one task.
-    newest = observations.groupBy("zip").agg(F.max(F.struct(
-        "snapshot_date", "snapshot_time", "region_slug")).alias("_n")).select(
-        "zip", "_n.snapshot_date", "_n.snapshot_time", "_n.region_slug")
-    per_zip = observations.join(
-        newest, ["zip", "snapshot_date", "snapshot_time", "region_slug"], "left_semi")
-    answered = zips.select("request_id", F.col("region_name").alias("request_region"), "zip") \
-        .distinct().join(per_zip, "zip")
-    overall = Window.partitionBy("request_id").orderBy("net", "station", "address", "zip")
-    by_city = Window.partitionBy("request_id", "city").orderBy("net", "station", "address", "zip")
-    return answered.select(
-        "request_id", "request_region", F.row_number().over(overall).cast("int").alias("rank"),
-        F.row_number().over(by_city).cast("int").alias("city_rank"), "city", "station", "net",
+    areas = zips.select("request_region", "zip").distinct()
+    radius = F.col("request_region").startswith("Custom_Radius_")
+    run = ["region_slug", "snapshot_date", "snapshot_time"]
+
+    own_run = observations.groupBy("region_slug").agg(
+        F.max(F.struct("snapshot_date", "snapshot_time")).alias("_n")).select("region_slug", "_n.*")
+    configured = (areas.where(~radius)
+                  .withColumn("region_slug", region_slug_expr(F.col("request_region")))
+                  .join(own_run, "region_slug").join(observations, [*run, "zip"]))
+    # The newest run per ZIP is an aggregate (combined before the shuffle), and rows are then
+    # matched on ZIP and run together, so a busy ZIP is spread over its runs.
+    zip_run = observations.groupBy("zip").agg(F.max(F.struct(
+        "snapshot_date", "snapshot_time", "region_slug")).alias("_n")).select("zip", "_n.*")
+    around = areas.where(radius).join(zip_run, "zip").join(observations, [*run, "zip"])
+
+    order = ["net", "station", "address", "zip"]
+    overall = Window.partitionBy("request_region").orderBy(*order)
+    by_city = Window.partitionBy("request_region", "city").orderBy(*order)
+    ranked = (configured.unionByName(around)
+              .withColumn("rank", F.row_number().over(overall).cast("int"))
+              .withColumn("city_rank", F.row_number().over(by_city).cast("int")).drop("request_id"))
+    return zips.select("request_id", "request_region").distinct().join(ranked, "request_region").select(
+        "request_id", "request_region", "rank", "city_rank", "city", "station", "net",
         "base", "discount_rule", "address", "zip", "snapshot_date", "snapshot_time")
 
 

@@ -134,5 +134,6 @@ def read_shards(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     files = (rows.groupBy("shard", "_file").agg(F.count("*").alias("n"))
              .withColumn("number", F.regexp_extract("_file", r"part-(\d+)", 1).cast("long"))
              .select("_file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_before")))
-    return rows.join(files, "_file").select(
+    # There are about as many files as shuffle partitions, so their list is safe to broadcast.
+    return rows.join(F.broadcast(files), "_file").select(
         *[f"`{c}`" for c in schema.names], "shard", (F.col("_before") + F.col("_nth")).alias("slot"))

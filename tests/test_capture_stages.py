@@ -99,22 +99,28 @@ def test_history_ingest_latest_and_staleness(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", FOLDERS)
-def test_request_run_report_ranks_newest_zip_prices(spark, data_dir, name):
+def test_request_run_report_ranks_the_newest_run(spark, data_dir, name):
     tables = os.path.join(data_dir, name)
     observations = brute_force.capture_observations(tables)
-    newest = {}
+    newest, own = {}, {}
     for r in observations:
         newest[r[4]] = max(newest.get(r[4], ("", "", "")), (r[1], r[2], r[0]))
-    by_zip = defaultdict(list)
+        own[r[0]] = max(own.get(r[0], ("", "")), (r[1], r[2]))
+    by_zip, by_region = defaultdict(list), defaultdict(list)
     for r in observations:
         if (r[1], r[2], r[0]) == newest[r[4]]:
             by_zip[r[4]].append(r)
+        if (r[1], r[2]) == own[r[0]]:
+            by_region[r[0], r[4]].append(r)
+    slugs = dict(tuple(r) for r in jobs.region_slug(spark, tables).collect())
     requests = defaultdict(set)
     for request_id, region_name, _, zip_code in duck(tables).execute(REQUEST_REGION_ZIPS_SQL).fetchall():
         requests[(request_id, region_name)].add(zip_code)
     expected = []
     for (request_id, region_name), zips in requests.items():
-        found = sorted((r for z in zips for r in by_zip.get(z, [])),
+        radius = region_name.startswith("Custom_Radius_")
+        found = sorted((r for z in zips for r in (
+            by_zip[z] if radius else by_region[slugs[region_name], z])),
                        key=lambda r: (r[8], r[5], r[6], r[4]))
         city_rank = defaultdict(int)
         for rank, r in enumerate(found, start=1):

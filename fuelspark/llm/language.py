@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelspark.llm.text_arrays import code_points, hash_runs, mix, owners, per_worker, runs, slabs
+from fuelspark.session import checkpoint
 
 UNKNOWN = "und"
 LONGEST = 4
@@ -68,7 +69,8 @@ class Words:
 def fit_languages(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> LanguageModel:
     """Fit on rows of ``docs`` (text, lang) that have both; other columns are ignored."""
     known = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    counts = known.groupBy("lang").agg(F.count("*").alias("n"))
+    # One row a language, written first: its size is known when the join is planned, so texts stay put.
+    counts = checkpoint(known.groupBy("lang").agg(F.count("*").alias("n")))
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
     sample = known.join(counts, "lang").where(chance * F.col("n") < docs_per_language)
 

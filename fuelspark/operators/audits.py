@@ -21,7 +21,7 @@ def discount_audit(rows: DataFrame, rules: DataFrame) -> DataFrame:
         rows.select(*HISTORY_KEY, "station", "base", "net", "discount_rule")
         .withColumnRenamed("net", "recorded_net")
         .withColumnRenamed("discount_rule", "recorded_rule"),
-        rules, price="base", key_cols=HISTORY_KEY)
+        rules, price="base")
     return (expected
             .where((F.col("recorded_rule") != F.col("discount_rule"))
                    | (F.col("recorded_net") != F.col("net")))
@@ -34,7 +34,7 @@ def discount_audit(rows: DataFrame, rules: DataFrame) -> DataFrame:
 def blocklist_audit(rows: DataFrame, terms: DataFrame) -> DataFrame:
     """Rows today's blocklist would drop, with the first matching term in string order."""
     flagged = blocked_term(rows.select(*HISTORY_KEY, "station", "address"), terms,
-                           [F.col("station"), F.col("address")], "term", key_cols=HISTORY_KEY)
+                           [F.col("station"), F.col("address")], "term")
     return flagged.where(F.col("term").isNotNull())
 
 
@@ -42,9 +42,9 @@ def near_miss_brands(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Stations without a loyalty rule that would match one if '&', punctuation, spacing
     and apostrophes were ignored; rows counts the history rows of the station."""
     counts = rows.groupBy("station").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-    unmatched = loyalty_match(counts.withColumn("price", F.lit(0).cast("decimal(6,2)")), rules,
-                              key_cols=["station"]).where(F.col("discount_rule") == NO_RULE)
-    near = near_miss_rules(unmatched.select("station", "rows"), rules, key_cols=["station"])
+    unmatched = loyalty_match(counts.withColumn("price", F.lit(0).cast("decimal(6,2)")), rules).where(
+        F.col("discount_rule") == NO_RULE)
+    near = near_miss_rules(unmatched.select("station", "rows"), rules)
     return near.select("station", F.explode("near_brands").alias("_b"), "rows") \
         .select("station", F.col("_b.brand").alias("brand"), "rows")
 
@@ -58,7 +58,7 @@ def discount_rule_usage(rows: DataFrame, rules: DataFrame) -> DataFrame:
     builds the grid in parallel, whatever the length of either list.
     """
     labelled = loyalty_match(rows.select(*HISTORY_KEY, "station").withColumn(
-        "price", F.lit(0).cast("decimal(6,2)")), rules, key_cols=HISTORY_KEY)
+        "price", F.lit(0).cast("decimal(6,2)")), rules)
     counts = labelled.groupBy("region_slug", F.col("discount_rule").alias("brand")).agg(
         F.count(F.lit(1)).alias("rows"))
     totals = rows.groupBy("region_slug").agg(F.count(F.lit(1)).alias("_total"))

@@ -1,80 +1,60 @@
 """Case-insensitive substring matching of rows against a table of patterns.
 
-Blocked terms and loyalty brands are small configuration tables. When a pattern table has
-at most ``inline_limit`` rows (checked with a count), its rows become literals of the
-expression: the plan needs no join and the match runs in generated code next to the
-scan. Above the limit, an exact equi-join on short n-grams replaces it: every pattern is
-keyed by its first (up to) three characters and every text emits all of its 1- to
-3-character substrings, so only candidate pairs that share a key are compared.
+Every distinct text is matched once, by an equi-join on short n-grams: a pattern is keyed by
+its first (up to) three characters and a text emits all of its 1- to 3-character substrings,
+so only pairs that share a key are compared. The texts that match something are written as a
+stage table, whose size is then known: while they are few, the join back to the rows needs
+no shuffle. Tables of any length take the same path.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-INLINE_LIMIT = 2000
-GRAM = 3
 
+from fuelspark.session import checkpoint
 
-def _literal(value, data_type) -> Column:
-    return F.lit(value).cast(data_type)
+GRAM = 3
 
 
 def match_patterns(df: DataFrame, texts: list[Column], patterns: DataFrame, needle: Column,
-                   carry: list[str], order: list[str], out: str, *, first_only: bool = True,
-                   key_cols: list[str] | None = None,
-                   inline_limit: int | None = None) -> DataFrame:
+                   carry: list[str], order: list[str], out: str, *,
+                   first_only: bool = True) -> DataFrame:
     """Add column ``out`` with the patterns whose needle occurs in one of ``texts``.
 
     ``needle`` is an expression over ``patterns`` that is compared against the lowercased
     texts; callers lowercase or normalize it themselves. ``carry`` names the pattern columns
     to return and ``order`` the columns that rank patterns (ascending). With
     ``first_only`` the column is a struct of the first matching pattern, or null; otherwise
-    an array of all matching patterns in rank order. ``key_cols`` must identify a row of
-    ``df``; it is needed only when the pattern table is too large to inline.
+    an array of all matching patterns in rank order.
     """
-    prepared = patterns.select(needle.alias("needle"), *order,
-                               *[c for c in carry if c not in order])
-    lowered = [F.lower(t) for t in texts]
-    limit = INLINE_LIMIT if inline_limit is None else inline_limit
-    if prepared.count() <= limit:
-        return _inline(df, lowered, prepared, carry, order, out, first_only)
-    if not key_cols:
-        raise ValueError("key_cols are required to match against a large pattern table")
-    return _gram_join(df, lowered, prepared, carry, order, out, first_only, key_cols)
-
-
-def _carry_type(prepared, carry):
-    return prepared.select(F.struct(*carry)).schema[0].dataType
-
+    names = [f"_text{i}" for i in range(len(texts))]
+    rows = df.select("*", *[F.lower(text).alias(name) for name, text in zip(names, texts)])
+    distinct = rows.select(F.explode(F.array(*names)).alias("_text")).distinct()
+    hit = F.struct(*[F.col(c).alias(f"_rank{i}") for i, c in enumerate(order)], *carry)
+    keyed = (patterns.select(needle.alias("_needle"), hit.alias("_hit"))
+             .withColumn("_gram", F.substring("_needle", 1, GRAM)))
+    pairs = (distinct.withColumn("_gram", F.explode(_grams(F.col("_text")))).join(keyed, "_gram")
+             .where(F.col("_text").contains(F.col("_needle"))))
+    found = checkpoint(pairs.groupBy("_text").agg(
+        (F.min("_hit") if first_only else F.collect_list("_hit")).alias("_hit")))
+
+    hits = [f"_hit{i}" for i in range(len(texts))]
+    for name, column in zip(names, hits):
+        rows = rows.join(found.select(F.col("_text").alias(name), F.col("_hit").alias(column)),
+                         name, "left")
+
+    def carried(entry: Column) -> Column:
+        return F.struct(*[entry[c].alias(c) for c in carry])
 
-def _inline(df, lowered, prepared, carry, order, out, first_only):
-    """Match against literal arrays of needles and payloads, in rank order.
-
-    The texts form the array argument of the outer higher-order function, so each text
-    expression (which may itself be costly, such as a parsed street) is evaluated once
-    per row however many patterns there are.
-    """
-    types = {f.name: f.dataType for f in prepared.schema.fields}
-    carry_type = _carry_type(prepared, carry)
-    rows = sorted(prepared.collect(), key=lambda r: tuple(r[c] for c in order))
-    if not rows:
-        empty = F.lit(None).cast(carry_type) if first_only else F.array().cast(T.ArrayType(carry_type))
-        return df.withColumn(out, empty)
-    needles = F.array(*[F.struct(F.lit(r["needle"]).alias("needle"), F.lit(i).alias("idx"))
-                        for i, r in enumerate(rows)])
-    payloads = F.array(*[F.struct(*[_literal(r[c], types[c]).alias(c) for c in carry])
-                         for r in rows])
-    hits = F.flatten(F.transform(
-        F.array(*lowered),
-        lambda t: F.transform(F.filter(needles, lambda n: t.contains(n["needle"])),
-                              lambda n: n["idx"])))
     if first_only:
-        return df.withColumn(out, F.get(payloads, F.array_min(hits)))
-    ranks = F.array_sort(F.array_distinct(hits))
-    return df.withColumn(out, F.transform(ranks, lambda i: F.get(payloads, i)))
+        first = F.least(*hits) if len(hits) > 1 else F.col(hits[0])
+        value = F.when(first.isNotNull(), carried(first))
+    else:
+        none = F.array().cast(found.schema["_hit"].dataType)
+        every = F.array_distinct(F.concat(*[F.coalesce(h, none) for h in hits]))
+        value = F.transform(F.array_sort(every), carried)
+    return rows.select(*[F.col(f"`{c}`") for c in df.columns if c != out], value.alias(out))
 
 
 def _grams(text: Column) -> Column:
@@ -89,27 +69,3 @@ def _grams(text: Column) -> Column:
             F.sequence(F.lit(1), F.greatest(count, F.lit(1))), of_length(n)))
             .otherwise(F.array().cast("array<string>")))
     return F.array_distinct(F.flatten(F.array(*parts)))
-
-
-def _gram_join(df, lowered, prepared, carry, order, out, first_only, key_cols):
-    carry_type = _carry_type(prepared, carry)
-    extra = [c for c in carry if c not in order]
-    texts = df.select(*key_cols, F.explode(F.array(*lowered)).alias("_text"))
-    grams = texts.select(*key_cols, "_text", F.explode(_grams(F.col("_text"))).alias("_gram"))
-    keyed = prepared.withColumn(
-        "_gram", F.expr(f"substring(needle, 1, least(length(needle), {GRAM}))"))
-    candidates = (grams.join(keyed, "_gram")
-                  .where(F.expr("instr(_text, needle) > 0"))
-                  .select(*key_cols, *order, *extra)
-                  .dropDuplicates(key_cols + order + extra))
-    ranked = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-                      *[F.col(c).alias(c) for c in carry])
-    if first_only:
-        best = candidates.groupBy(*key_cols).agg(F.min(ranked).alias("_m"))
-        value = F.when(F.col("_m").isNotNull(),
-                       F.struct(*[F.col("_m")[c].alias(c) for c in carry]))
-        return df.join(best, key_cols, "left").withColumn(out, value).drop("_m")
-    every = candidates.groupBy(*key_cols).agg(F.array_sort(F.collect_list(ranked)).alias("_m"))
-    value = F.coalesce(F.transform("_m", lambda p: F.struct(*[p[c].alias(c) for c in carry])),
-                       F.array().cast(T.ArrayType(carry_type)))
-    return df.join(every, key_cols, "left").withColumn(out, value).drop("_m")

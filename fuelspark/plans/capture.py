@@ -29,8 +29,6 @@ from fuelspark.operators.regions import zip_labels
 from fuelspark.schemas import OBSERVATION_COLUMNS
 from fuelspark.session import checkpoint
 
-CARD_KEY = ["page_id", "node_pos"]
-
 
 def name_snapshots(rows: DataFrame) -> DataFrame:
     """Add region_slug, snapshot_date and snapshot_time (New York local) from region_name
@@ -78,11 +76,11 @@ class CapturePlan:
 
     @cached_property
     def unblocked(self) -> DataFrame:
-        return blocklist_filter(self.fields, self.terms, key_cols=CARD_KEY)
+        return blocklist_filter(self.fields, self.terms)
 
     @cached_property
     def priced(self) -> DataFrame:
-        return loyalty_match(self.unblocked, self.rules, key_cols=CARD_KEY)
+        return loyalty_match(self.unblocked, self.rules)
 
     @cached_property
     def deduped(self) -> DataFrame:

@@ -281,7 +281,7 @@ def history_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history without superseded snapshots, written to a new location."""
     t = _tables(spark, tables_dir)
     out = sinks.subpath(run_dir(spark, "compaction"), "history")
-    sinks.write_snapshots(spark, retention.compact(_history_rows(t)), out)
+    sinks.write_days(retention.compact(_history_rows(t)), out)
     return sinks.read_history(spark, out).select(*HISTORY_COLUMNS)
 
 

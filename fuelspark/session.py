@@ -5,11 +5,16 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 NEW_YORK = "America/New_York"
 
+_stages: ContextVar[list[str] | None] = ContextVar("stages", default=None)
+
 
 def build_session(app_name: str = "fuelspark", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
@@ -67,6 +72,24 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(work_dir(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the stage tables that ``checkpoint`` writes inside the block when it ends.
+
+    For work that writes its results elsewhere, such as a stream's batches; DataFrames that
+    read a stage must not outlive the block.
+    """
+    written: list[str] = []
+    token = _stages.set(written)
+    try:
+        yield
+    finally:
+        _stages.reset(token)
+        for stage in written:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(stage)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def checkpoint(df):
     """Materialize a DataFrame as a Parquet table in the shared work folder and read it back.
 
@@ -78,5 +101,7 @@ def checkpoint(df):
     """
     spark = df.sparkSession
     path = os.path.join(work_dir(spark), "stages", uuid.uuid4().hex)
+    if (written := _stages.get()) is not None:
+        written.append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -1,12 +1,13 @@
 """Table sinks: the snapshot history, the per-region latest view and published CSV files.
 
-History is plain Parquet partitioned by (snapshot_date, region_slug), so a region's day —
-the unit daily retention works on — is one folder. Writes use dynamic partition
-overwrite: only the folders of the written snapshots' region-days are rewritten, every
-other folder stays as it is. Within a rewritten folder, a written snapshot replaces all
-earlier rows of the same (region_slug, snapshot_date, snapshot_time); an empty snapshot
-has no rows and so replaces nothing. Writing the same input twice gives the same table.
-Plain Parquet has no transactions: one writer per table is assumed.
+History is plain Parquet with one folder per snapshot (date, region and time). Writes use
+dynamic partition overwrite, so a write touches the folders of its own snapshots and no
+others: a crash in the middle can only harm snapshots that a repeat of the write restores.
+An empty snapshot has no rows and so replaces nothing. Plain Parquet has no transactions:
+one writer per table is assumed.
+
+Retained history, with one snapshot per region and day, is written by day instead, in files
+of a useful size (``write_days``).
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from fuelspark.schemas import HISTORY_STORED, SNAPSHOT_KEY
 from fuelspark.session import checkpoint
 
-PARTITIONS = ["snapshot_date", "region_slug"]
-DAY = ["region_slug", "snapshot_date"]
+PARTITIONS = ["snapshot_date", "region_slug", "snapshot_time"]
+ROW_ORDER = ["zip_pos", "node_pos", "line_no"]
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -59,44 +60,41 @@ def as_stored(rows: DataFrame) -> DataFrame:
         for f in HISTORY_STORED.fields])
 
 
-def merge_snapshots(existing: DataFrame, new: DataFrame, daily_last: bool = False) -> DataFrame:
-    """Existing rows of the touched region-days plus new rows, whole snapshots replaced.
+def write_snapshots(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Add snapshots to the history table at ``path``, each replacing the stored one of the
+    same region, date and time.
 
-    Of two versions of one snapshot identity the one with the later snapshot_ts wins (a
-    capture over an archived file, a same-minute rerun over an earlier one); on a tie the
-    new rows win. With ``daily_last`` only the last snapshot of each region and day stays.
+    Of two versions the one with the later snapshot_ts stays, whatever the order of writing,
+    and on a tie the one written last. Archived files have no snapshot_ts, so they never
+    replace a capture.
     """
-    tagged = (existing.withColumn("_src", F.lit(0))
-              .unionByName(new.withColumn("_src", F.lit(1))))
-    version = F.struct(F.coalesce(F.unix_micros("snapshot_ts"), F.lit(-(2 ** 62))).alias("t"),
-                       F.col("_src").alias("s"))
-    winners = (tagged.select(*SNAPSHOT_KEY, version.alias("_v")).groupBy(*SNAPSHOT_KEY)
-               .agg(F.max("_v").alias("_v")))
-    if daily_last:
-        last = winners.groupBy(*DAY).agg(F.max("snapshot_time").alias("snapshot_time"))
-        winners = winners.join(last, DAY + ["snapshot_time"], "left_semi")
-    kept = tagged.withColumn("_v", version).join(winners, SNAPSHOT_KEY + ["_v"], "left_semi")
-    return kept.drop("_src", "_v")
-
-
-def write_snapshots(spark: SparkSession, rows: DataFrame, path: str,
-                    daily_last: bool = False) -> None:
-    """Add snapshots to the history table at ``path`` (see the module docstring)."""
     new = as_stored(rows)
-    exists = table_exists(spark, path)
-    existing = read_history(spark, path)
-    if exists:
-        days = new.select(*DAY).distinct()
-        existing = existing.where(value_range(days)).join(days, DAY, "left_semi")
-    merged = merge_snapshots(existing, new, daily_last)
-    if exists:
-        # The plan reads folders it is about to overwrite: cut the lineage first.
-        merged = checkpoint(merged)
-    (merged.repartition(*PARTITIONS).sortWithinPartitions(*PARTITIONS, "snapshot_time", "zip_pos", "node_pos", "line_no")
+    version = F.coalesce(F.unix_micros("snapshot_ts"), F.lit(-(2 ** 62)))
+    winners = new.groupBy(*SNAPSHOT_KEY).agg(F.max(version).alias("_v"))
+    if table_exists(spark, path):
+        winners = checkpoint(winners)
+        stored = (read_history(spark, path).where(value_range(winners))
+                  .groupBy(*SNAPSHOT_KEY).agg(F.max(version).alias("_stored")))
+        # Written first: the table that is read here is about to be overwritten.
+        winners = checkpoint(winners.join(stored, SNAPSHOT_KEY, "left")
+                             .where("_stored IS NULL OR _v >= _stored").drop("_stored"))
+    kept = new.withColumn("_v", version).join(winners, [*SNAPSHOT_KEY, "_v"], "left_semi").drop("_v")
+    (kept.repartition(*PARTITIONS).sortWithinPartitions(*PARTITIONS, *ROW_ORDER)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS).parquet(path))
 
 
+def write_days(rows: DataFrame, path: str) -> None:
+    """Replace whole days of a history table that has one folder per day.
+
+    ``rows`` holds all rows of its days. Small days share a task and large ones are split.
+    """
+    (as_stored(rows).hint("rebalance", "snapshot_date")
+     .sortWithinPartitions(*PARTITIONS, *ROW_ORDER)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("snapshot_date").parquet(path))
+
+
 def write_latest(spark: SparkSession, history_path: str, latest_path: str,
                  candidates: DataFrame | None = None) -> None:
     """Replace each region's latest view with its newest non-empty snapshot.

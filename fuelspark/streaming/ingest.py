@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fuelspark.operators.retention import compact
 from fuelspark.plans.capture import CapturePlan
 from fuelspark.schemas import SNAPSHOT_KEY, TABLES
-from fuelspark.session import checkpoint, prepare
+from fuelspark.session import checkpoint, prepare, temporary_stages
 from fuelspark.sources.sinks import (
-    read_history, table_exists, value_range, write_latest, write_snapshots, write_table,
+    read_history, table_exists, value_range, write_days, write_latest, write_snapshots,
+    write_table,
 )
 from fuelspark.sources.tables import Tables
 
@@ -121,7 +123,11 @@ def stream_ingest(spark: SparkSession, manifests_path: str, tables_dir: str,
 
 def _start(stream: DataFrame, process, checkpoint_path: str, available_now: bool,
            timeout_s: float | None):
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_path)
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with temporary_stages(batch.sparkSession):
+            process(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     query = writer.start()
     if available_now:
@@ -171,19 +177,25 @@ def stream_city_daily_min(spark: SparkSession, written_path: str, history_path:
                   checkpoint_path, available_now, timeout_s)
 
 
+def retain_days(spark: SparkSession, history_path: str, retained_path: str,
+                written: DataFrame) -> None:
+    """Restate the retained history for the days of the ``written`` snapshots."""
+    days = checkpoint(written.select("snapshot_date").distinct())
+    rows = (read_history(spark, history_path).where(value_range(days))
+            .join(days, "snapshot_date", "left_semi"))
+    write_days(compact(rows), retained_path)
+
+
 def stream_daily_retention(spark: SparkSession, written_path: str, history_path: str,
                            retained_path: str, checkpoint_path: str, *,
                            max_files_per_trigger: int | None = None,
                            available_now: bool = True, timeout_s: float | None = None):
-    """Keep only each region's last snapshot per local day: a later snapshot replaces the
-    kept one, an earlier late one is not kept."""
+    """Keep only each region's last snapshot per local day: every batch restates the days it
+    touches from history, so late snapshots and replays give the same table."""
     prepare(spark)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        written = checkpoint(batch.select(*SNAPSHOT_KEY).distinct())
-        rows = checkpoint(read_history(spark, history_path).where(value_range(written))
-                          .join(written, SNAPSHOT_KEY, "left_semi"))
-        write_snapshots(spark, rows, retained_path, daily_last=True)
+        retain_days(spark, history_path, retained_path, batch)
 
     return _start(written_stream(spark, written_path, max_files_per_trigger), process,
                   checkpoint_path, available_now, timeout_s)

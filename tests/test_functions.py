@@ -16,7 +16,6 @@ from fuelspark.functions.naming import (
 )
 from fuelspark.functions.prices import price_from_text
 from fuelspark.functions.text import norm_name
-from fuelspark.operators import matching
 from fuelspark.operators.extract import card_extract, extract_cards, register_sql_functions
 from fuelspark.operators.pricing import blocklist_filter, loyalty_match
 from fuelspark.sources.tables import read_table
@@ -109,35 +108,35 @@ def test_norm_name(spark):
 
 
 # Rule and term tables made up for the test, in the shape of the real configuration.
-RULES = [(1, "Exxon", "0.03"), (2, "Mobil", "0.03"), (3, "7-Eleven", "0.03"), (4, "Shell", "0.05"),
-         (5, "Wawa", "0.00"), (6, "Stop & Shop", "0.10")]
-TERMS = ["BJ's", "Costco", "Dallas Parkway"]
+RULES = [(1, "Arvo", "0.04"), (2, "Lumen", "0.04"), (3, "9-Till-5", "0.02"), (4, "Tern", "0.06"),
+         (5, "Quop", "0.00"), (6, "Fill & Go", "0.11")]
+TERMS = ["PJ's", "Bulkmart", "Tollgate Parkway"]
 
 
-@pytest.mark.parametrize("limit", [2000, 0])
-def test_loyalty_match(spark, limit, monkeypatch):
-    monkeypatch.setattr(matching, "INLINE_LIMIT", limit)
-    rules = spark.createDataFrame([(p, b, Decimal(a)) for p, b, a in RULES],
+@pytest.mark.parametrize("more", [0, 3000])
+def test_loyalty_match(spark, more):
+    rules = spark.createDataFrame([(p, b, Decimal(a)) for p, b, a in RULES]
+                                  + [(10 + i, f"Unseen Brand {i}", Decimal("0.50")) for i in range(more)],
                                   "priority int, brand string, amount decimal(6,2)")
     cards = spark.createDataFrame(
-        [(1, "exxonmobil"), (2, "Shell 7-Eleven"), (3, "Stop and Shop"), (4, "Wawa"), (5, None)],
+        [(1, "arvolumen"), (2, "Tern 9-Till-5"), (3, "Fill and Go"), (4, "Quop"), (5, None)],
         "id int, station string").withColumn("price", F.lit(Decimal("3.00")).cast("decimal(6,2)"))
-    got = {r.id: (r.discount_rule, r.net) for r in loyalty_match(cards, rules, key_cols=["id"]).collect()}
-    assert got == {1: ("Exxon", Decimal("2.97")), 2: ("7-Eleven", Decimal("2.97")),
-                   3: ("-", Decimal("3.00")), 4: ("Wawa", Decimal("3.00")), 5: ("-", Decimal("3.00"))}
+    got = {r.id: (r.discount_rule, r.net) for r in loyalty_match(cards, rules).collect()}
+    assert got == {1: ("Arvo", Decimal("2.96")), 2: ("9-Till-5", Decimal("2.98")),
+                   3: ("-", Decimal("3.00")), 4: ("Quop", Decimal("3.00")), 5: ("-", Decimal("3.00"))}
 
 
-@pytest.mark.parametrize("limit", [2000, 0])
-def test_blocklist_filter(spark, limit, monkeypatch):
-    monkeypatch.setattr(matching, "INLINE_LIMIT", limit)
-    terms = spark.createDataFrame([(t,) for t in TERMS], "term string")
+@pytest.mark.parametrize("more", [0, 3000])
+def test_blocklist_filter(spark, more):
+    terms = spark.createDataFrame([(t,) for t in TERMS]
+                                  + [(f"unseen term {i}",) for i in range(more)], "term string")
     cards = spark.createDataFrame([
-        (1, "COSTCO Gasoline", "1 Main St, 01103"),
-        (2, "Shell", "1 Dallas Parkway, 01103"),
-        (3, "BJ’s Wholesale Club", "2 Elm St, 01103"),
+        (1, "BULKMART Gasoline", "1 Main St, 01103"),
+        (2, "Shell", "1 Tollgate Parkway, 01103"),
+        (3, "PJ’s Wholesale Club", "2 Elm St, 01103"),
         (4, "Shell", "1 Dallas Parkway, 01103"),
     ], "id int, station string, address string")
-    kept = {r.id for r in blocklist_filter(cards, terms, key_cols=["id"]).collect()}
+    kept = {r.id for r in blocklist_filter(cards, terms).collect()}
     assert kept == {3, 4}
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fuelspark.operators import history, retention, stations
 from fuelspark.plans import jobs
 from fuelspark.schemas import OBSERVATION_COLUMNS
+from fuelspark.session import checkpoint, temporary_stages
 from fuelspark.sources import sinks
 from fuelspark.sources.tables import Tables
 from fuelspark.streaming import ingest
@@ -67,13 +68,45 @@ def test_later_capture_of_a_minute_wins_in_any_order(spark, scratch):
         assert [r[3] for r in table(spark, path)] == ["BP"]
 
 
+def test_a_repeated_write_restores_its_lost_snapshots(spark, scratch):
+    path = os.path.join(scratch, "history")
+    morning = snapshot_rows(spark, "A", "2026-01-02", "07-00", None, [("Shell", "3.00")])
+    evening = snapshot_rows(spark, "A", "2026-01-02", "19-00", None, [("BP", "2.90")])
+    for rows in (morning, evening):
+        sinks.write_snapshots(spark, rows, path)
+    before = table(spark, path)
+    # As after a crash in the middle of the second write.
+    os.rename(os.path.join(path, "snapshot_date=2026-01-02", "region_slug=A", "snapshot_time=19-00"),
+              os.path.join(scratch, "lost"))
+    assert len(table(spark, path)) == 1
+    sinks.write_snapshots(spark, evening, path)
+    assert table(spark, path) == before
+
+
+def test_an_archived_file_never_replaces_a_capture(spark, scratch):
+    path = os.path.join(scratch, "history")
+    taken = datetime(2026, 1, 2, 12, 0, 5, tzinfo=timezone.utc)
+    sinks.write_snapshots(spark, snapshot_rows(spark, "A", "2026-01-02", "07-00", taken, [("BP", "3.10")]), path)
+    sinks.write_snapshots(spark, snapshot_rows(spark, "A", "2026-01-02", "07-00", None, [("Shell", "3.00")]), path)
+    assert [r[3] for r in table(spark, path)] == ["BP"]
+
+
+def test_temporary_stages_are_removed(spark):
+    with temporary_stages(spark):
+        stage = checkpoint(spark.range(3))
+        path = stage.inputFiles()[0].removeprefix("file://")
+        assert stage.count() == 3 and os.path.exists(path)
+    assert not os.path.exists(os.path.dirname(path))
+
+
 def test_daily_last_keeps_the_last_snapshot_of_each_day(spark, scratch):
-    path = os.path.join(scratch, "retained")
+    path, full = os.path.join(scratch, "retained"), os.path.join(scratch, "history")
     evening = snapshot_rows(spark, "A", "2026-01-02", "19-00", None, [("Shell", "2.90")])
     morning = snapshot_rows(spark, "A", "2026-01-02", "07-00", None, [("BP", "3.10")])
     night = snapshot_rows(spark, "A", "2026-01-03", "00-14", None, [("Gulf", "3.00")])
     for rows in (evening, morning, night):
-        sinks.write_snapshots(spark, rows, path, daily_last=True)
+        sinks.write_snapshots(spark, rows, full)
+        ingest.retain_days(spark, full, path, rows)
     assert [(r[2], r[3]) for r in table(spark, path)] == [("19-00", "Shell"), ("00-14", "Gulf")]
 
 

@@ -1,10 +1,10 @@
 """Case-insensitive substring matching of rows against a table of patterns.
 
 Every distinct text is matched once, by an equi-join on short n-grams: a pattern is keyed by
-its first (up to) three characters and a text emits all of its 1- to 3-character substrings,
-so only pairs that share a key are compared. The texts that match something are written as a
-stage table, whose size is then known: while they are few, the join back to the rows needs
-no shuffle. Tables of any length take the same path.
+its first (up to) three characters and a text emits its substrings of such lengths, so only
+pairs that share a key are compared. The texts that match something are written as a stage
+table, whose size is then known: while they are few, the join back to the rows needs no
+shuffle. Tables of any length take the same path.
 """
 
 from __future__ import annotations
@@ -33,11 +33,11 @@ def match_patterns(df: DataFrame, texts: list[Column], patterns: DataFrame, need
     distinct = rows.select(F.explode(F.array(*names)).alias("_text")).distinct()
     hit = F.struct(*[F.col(c).alias(f"_rank{i}") for i, c in enumerate(order)], *carry)
     keyed = (patterns.select(needle.alias("_needle"), hit.alias("_hit"))
-             .withColumn("_gram", F.substring("_needle", 1, GRAM)))
-    pairs = (distinct.withColumn("_gram", F.explode(_grams(F.col("_text")))).join(keyed, "_gram")
+             .where("_needle IS NOT NULL").withColumn("_gram", F.substring("_needle", 1, GRAM)))
+    pairs = (_grams(distinct, keyed).join(keyed, "_gram")
              .where(F.col("_text").contains(F.col("_needle"))))
     found = checkpoint(pairs.groupBy("_text").agg(
-        (F.min("_hit") if first_only else F.collect_list("_hit")).alias("_hit")))
+        (F.min("_hit") if first_only else F.collect_set("_hit")).alias("_hit")))
 
     hits = [f"_hit{i}" for i in range(len(texts))]
     for name, column in zip(names, hits):
@@ -57,15 +57,11 @@ def match_patterns(df: DataFrame, texts: list[Column], patterns: DataFrame, need
     return rows.select(*[F.col(f"`{c}`") for c in df.columns if c != out], value.alias(out))
 
 
-def _grams(text: Column) -> Column:
-    """All substrings of 1 to GRAM characters of a text, plus the empty string."""
-    def of_length(n: int):
-        return lambda i: F.substring(text, i, F.lit(n))
-
-    parts = [F.array(F.lit(""))]
-    for n in range(1, GRAM + 1):
-        count = F.length(text) - n + 1
-        parts.append(F.when(count > 0, F.transform(
-            F.sequence(F.lit(1), F.greatest(count, F.lit(1))), of_length(n)))
-            .otherwise(F.array().cast("array<string>")))
-    return F.array_distinct(F.flatten(F.array(*parts)))
+def _grams(texts: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Every text with each of its substrings that are as long as some pattern's key."""
+    sizes = [row[0] for row in keyed.select(F.length("_gram")).distinct().collect()]  # 0 to GRAM
+    starts = F.sequence(F.lit(1), F.greatest(F.length("_text"), F.lit(1)))
+    return (texts.where("_text IS NOT NULL")
+            .select("_text", F.explode(starts).alias("_at"))
+            .select("*", F.explode(F.array(*map(F.lit, sizes)).cast("array<int>")).alias("_size"))
+            .select("_text", F.expr("substring(_text, _at, _size)").alias("_gram")))

@@ -15,7 +15,10 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -37,13 +40,16 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-GENERATORS = {
-    "number": re.compile(r"(?<![0-9A-Za-z])[(+]?[0-9][0-9 ()./-]{6,28}[0-9](?![0-9A-Za-z])"),
-    "contact": re.compile(r"[A-Za-z0-9_%+-]{1,64} ?[(\[]?(?:@|\bat\b)[)\]]? ?[A-Za-z0-9-]{1,64}"
-                          r"(?: ?[(\[]?(?:\.|\bdot\b)[)\]]? ?[A-Za-z0-9-]{2,24}){1,4}"),
-    "secret": re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])[A-Za-z0-9+/_-]{16,512}"
-                         r"(?![A-Za-z0-9+/_-])"),
-}
+GENERATORS = ["number", "contact", "secret"]
+NUMBERS = re.compile(r"[0-9][0-9 ()./-]*+")
+LONGEST_NUMBER = 31  # characters of one written number; longer rows of groups hold several
+AT = re.compile(r" ?[(\[]?(?:@|\bat\b)[)\]]? ?")
+LABEL = re.compile(r"[A-Za-z0-9-]++")
+NEXT_LABEL = re.compile(r" ?[(\[]?(?:\.|\bdot\b)[)\]]? ?[A-Za-z0-9-]{2,}+")
+SPELLED_DOT = re.compile(r"(?<=[A-Za-z0-9_%+-]) ?[(\[]?\bdot\b[)\]]? ?$")
+LONGEST_LOCAL, LONGEST_DOMAIN = 64, 253  # of a valid e-mail address
+SECRET = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+")
+SCORED_AT_ONCE = 20_000
 CONTEXTS = [
     re.compile(r"\b(?:tel|phone|call|mobile|fax|mail|contact|reach)\b"),
     re.compile(r"\b(?:token|key|secret|password|passwd|pwd|auth|bearer|credential)\b"),
@@ -94,11 +100,56 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
+def _numbers(text: str) -> Iterator[tuple[int, int]]:
+    """Every span from the start of a group of digits to the end of the same or a later one."""
+    for row in NUMBERS.finditer(text):
+        groups = [m.span() for m in re.finditer("[0-9]+", row[0])]
+        for i, (start, _) in enumerate(groups):
+            start += row.start()
+            before = text[start - 1:start]
+            if before.isalnum() and before.isascii():
+                continue
+            if before and before in "(+":
+                start -= 1
+            for at in range(i, len(groups)):
+                end = groups[at][1] + row.start()
+                if end - start > LONGEST_NUMBER:
+                    break
+                if end - start >= 8 and not (text[end:end + 1].isalnum() and text[end:end + 1].isascii()):
+                    yield start, end
+
+
+def _contacts(text: str) -> Iterator[tuple[int, int]]:
+    """Spelled-out addresses around each at: every start after a spelled dot, every end of a label."""
+    free = 0
+    for at in AT.finditer(text):
+        label = LABEL.match(text, at.end())
+        ends, end = [], label and label.end()
+        while label and (label := NEXT_LABEL.match(text, end)) and label.end() - at.end() <= LONGEST_DOMAIN:
+            end = label.end()
+            ends.append(end)
+        start, starts = at.start(), []
+        while ends:
+            last = start
+            while start > free and text[start - 1] in LOCAL:
+                start -= 1
+            if start == last:
+                break
+            starts.append(start)
+            dot = SPELLED_DOT.search(text[max(free, start - 8):start])
+            if not dot or at.start() - start >= LONGEST_LOCAL:
+                break
+            start -= len(dot[0])
+        free = at.end()
+        yield from ((start, end) for start in starts for end in ends)
+
+
 def candidates(text: str) -> list[tuple[str, int, int]]:
     """Spans proposed by the generators; they may overlap."""
     if not MAYBE.search(text):
         return []
-    return [(name, *m.span()) for name, pattern in GENERATORS.items() for m in pattern.finditer(text)]
+    return [*(("number", *span) for span in _numbers(text)), *(("contact", *span) for span in _contacts(text)),
+            *(("secret", *m.span()) for m in SECRET.finditer(text))]
 
 
 def features(text: str, name: str, start: int, end: int) -> list[float]:
@@ -110,7 +161,7 @@ def features(text: str, name: str, start: int, end: int) -> list[float]:
     letters = sum(c.isalpha() for c in value)
     last = before.rstrip()[-1:]
     return [
-        list(GENERATORS).index(name), len(value), len(digits), letters,
+        GENERATORS.index(name), len(value), len(digits), letters,
         sum(c.isupper() for c in value), len(groups), max(map(len, groups), default=0),
         min(map(len, groups), default=0), len(set(value)) / len(value),
         sum(a.isdigit() != b.isdigit() for a, b in zip(value, value[1:])),
@@ -119,6 +170,12 @@ def features(text: str, name: str, start: int, end: int) -> list[float]:
         13 <= len(digits) <= 19 and luhn(digits),
         last in ('"', "'"), last in ("=", ":"), last in ("$", "€", "#"), after[:1] in ('"', "'"),
         re.search(r"[=:]\s*[\"']?$", before) is not None,
+        re.search(r"[0-9][(]?[./-]?$|[0-9]\) ?$|\bdot\b\W*$", before) is not None,
+        re.match(r"[./-][0-9]|\W{0,2}dot\b", after) is not None,
+        len(groups[0]) if groups else 0, len(groups[-1]) if groups else 0,
+        max(map(len, re.findall(r"[0-9]+", value)), default=0), value.count(")"),
+        re.search(r"[0-9] [0-9]", value) is not None and "-" in value,
+        re.search(r"\bdot\b", value) is not None,
         *(pattern.search(before) is not None for pattern in CONTEXTS),
     ]
 
@@ -138,12 +195,13 @@ def made_up_examples(rng: random.Random, n: int) -> list[tuple[str, int, int, in
         return some(lower, 2, 9)
 
     def password_like():
-        return some(rng.choice(["0123456789abcdef", mixed, mixed + "-_", mixed + "+/"]), 20, 64)
+        return some(rng.choice(["0123456789abcdef", mixed, mixed + "-_", mixed + "+/"]), 20, rng.choice([64, 64, 64, 2000]))
 
     personal = [
         (lambda: f"({some(number, 3)}) {some(number, 3)}-{some(number, 4)}", ["call ", "phone: ", "tel ", ""]),
         (lambda: f"{some(number, 3)}-{some(number, 3)}-{some(number, 4)}", ["call ", "mobile ", "fax: "]),
         (lambda: f"{some(number, 3)}-{some(number, 2)}-{some(number, 4)}", ["ssn ", "ssn: ", "social security ", ""]),
+        (lambda: f"{word()}{rng.choice('._')}{word()} at {word()} dot {rng.choice(['com', 'org', 'net'])}", ["mail ", ""]),
         (lambda: f"{word()} at {word()} dot {rng.choice(['com', 'org', 'net'])}", ["mail ", "contact ", ""]),
         (lambda: f"{word()}[at]{word()}[dot]{rng.choice(['com', 'org', 'net'])}", ["mail ", "reach ", ""]),
         (password_like, ['token = "', "api_key=", 'secret: "', "password = '", "key: ", "bearer "]),
@@ -170,6 +228,9 @@ def made_up_examples(rng: random.Random, n: int) -> list[tuple[str, int, int, in
         left = " ".join(word() for _ in range(rng.randint(0, 6)))
         start = left + (" " if left else "") + rng.choice(leads)
         closing = start[-1:] if start[-1:] in ('"', "'") else ""
+        if label and value[-4:].isdigit() and len(value) < 15:  # often one of a row of numbers
+            start += "".join(make() + " " for _ in range(rng.choice([0, 0, 1, 2])))
+            closing = "".join(" " + make() for _ in range(rng.choice([0, 0, 1, 2])))
         text = start + value + closing + rng.choice([" ", ", ", ". ", "\n", "*** "]) + word()
         examples.append((text, len(start), len(start) + len(value), label))
     return examples
@@ -178,14 +239,14 @@ def made_up_examples(rng: random.Random, n: int) -> list[tuple[str, int, int, in
 def fit_pii(examples: int = 6000, precision: float = PRECISION, seed: int = 7) -> PiiModel:
     """Fit the trees and set each generator's threshold on examples they have not seen.
 
-    A candidate counts as personal if it covers most of an example's identifier.
+    A candidate counts as personal if it is an example's identifier, not a part of it or more.
     """
     rows, labels, names = [], [], []
     for text, start, end, label in made_up_examples(random.Random(seed), examples):
         for name, a, b in candidates(text):
-            if min(b, end) - max(a, start) >= 0.8 * (max(b, end) - min(a, start)):
+            if a < end and start < b:
                 rows.append(features(text, name, a, b))
-                labels.append(label)
+                labels.append(label and (a, b) == (start, end))
                 names.append(name)
     rows, labels, names = np.array(rows, float), np.array(labels, float), np.array(names)
     held = np.arange(len(rows)) % 3 == 0
@@ -202,21 +263,41 @@ def fit_pii(examples: int = 6000, precision: float = PRECISION, seed: int = 7) -
     return PiiModel(trees, thresholds)
 
 
+class SortedSpans:
+    """Spans in order of their starts, to which only spans that overlap none are added."""
+
+    def __init__(self, spans: list[tuple[str, int, int]]):
+        self.starts, self.ends = [], []
+        for _, start, end in sorted(spans, key=lambda s: s[1]):
+            if self.ends and start <= self.ends[-1]:
+                self.ends[-1] = max(end, self.ends[-1])
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def add(self, start: int, end: int) -> bool:
+        at = bisect_left(self.ends, start + 1)
+        if at < len(self.starts) and self.starts[at] < end:
+            return False
+        self.starts.insert(at, start)
+        self.ends.insert(at, end)
+        return True
+
+
 def find_spans(model: PiiModel, texts: list[str]) -> list[tuple[list, list]]:
     """For each text: (exact spans, added spans), each a list of (kind, start, end)."""
     exact = [base_spans(text) for text in texts]
-    proposed = [(i, *c) for i, text in enumerate(texts) for c in candidates(text)]
+    proposed = ((i, *c) for i, text in enumerate(texts) for c in candidates(text))
+    likely: list[tuple] = []
+    while part := list(islice(proposed, SCORED_AT_ONCE)):
+        chance = model.trees.probability(np.array([features(texts[i], *c) for i, *c in part], float))
+        likely += [(-p, *c) for p, c in zip(chance, part) if p >= model.thresholds[c[1]]]
     added: list[list] = [[] for _ in texts]
-    if proposed:
-        rows = np.array([features(texts[i], *c) for i, *c in proposed], float)
-        chance = model.trees.probability(rows)
-        for k in np.argsort(-chance, kind="stable"):
-            i, name, start, end = proposed[k]
-            if chance[k] < model.thresholds[name]:
-                continue
-            if all(end <= a or b <= start for _, a, b in exact[i] + added[i]):
-                added[i].append((name, start, end))
-    return [(e, sorted(a, key=lambda s: (list(GENERATORS).index(s[0]), s[1])))
+    taken = [SortedSpans(spans) for spans in exact]
+    for _, i, name, start, end in sorted(likely, key=lambda c: (c[0], c[3] - c[4])):
+        if taken[i].add(start, end):
+            added[i].append((name, start, end))
+    return [(e, sorted(a, key=lambda s: (GENERATORS.index(s[0]), s[1])))
             for e, a in zip(exact, added)]
 
 

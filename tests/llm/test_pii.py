@@ -69,3 +69,17 @@ def test_unseen_examples():
     personal = [hit for hit, (*_, label) in zip(hits, examples) if label]
     harmless = [hit for hit, (*_, label) in zip(hits, examples) if not label]
     assert sum(personal) > 0.95 * len(personal) and sum(harmless) < 0.05 * len(harmless)
+
+
+def test_neighbouring_numbers_dotted_names_and_long_secrets_are_found_whole():
+    rng = random.Random(5)
+    long_key = "".join(rng.choice("abcdefghijkmnpqrstuvwxyzABCDEFGH0123456789") for _ in range(700))
+    late_digit = "q" * 45 + "7" * 5
+    wanted = {"call 555-123-4567 555-987-6543 today": ["555-123-4567", "555-987-6543"],
+              "call 555-123-4567 555-987-6543 555-222-7788 now": ["555-123-4567", "555-987-6543", "555-222-7788"],
+              "mail john.doe at site dot com now": ["john.doe at site dot com"],
+              f'token = "{long_key}" end': [long_key]}
+    found = pii.find_spans(pii.fit_pii(), list(wanted))
+    for (text, values), (exact, added) in zip(wanted.items(), found):
+        assert [text[a:b] for _, a, b in exact + added] == values
+    assert ("secret", 4, 54) in pii.candidates(f"key {late_digit}")

@@ -166,7 +166,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, shard_rows: int
                 met, dist = beam_search(points, edges, np.stack(some["vector"]), int(part["start"][0]),
                                         max(BEAM, 4 * k))
                 for query, near, gaps in zip(some["id"], met, dist):
-                    rows = sorted((math.sqrt(gap), i) for node, gap in zip(near[:k + 2], gaps) if node >= 0
+                    rows = sorted((math.sqrt(gap), i) for node, gap in zip(near, gaps) if node >= 0
                                   for i in ids[node] if i != query)[:k]
                     found += [(query, i, score) for score, i in rows]
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])

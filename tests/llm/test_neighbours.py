@@ -42,3 +42,14 @@ def test_few_and_no_vectors(spark):
     rows = nearest(table, table, 10).collect()
     assert sorted((r.query_id, r["rank"], r.vec_id) for r in rows) == [(1, 1, 2), (2, 1, 1)]
     assert nearest(table.limit(0), table, 10).collect() == []
+
+
+def test_ties_between_different_vectors_go_to_the_smallest_ids(spark):
+    rng = np.random.default_rng(6)
+    points = np.unique(rng.integers(0, 2, (44, 8)), axis=0).astype(float)
+    rows = [(int(i), p.tolist()) for i, p in zip(rng.permutation(len(points)), points) if p.any()]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {}
+    for row in nearest(vectors, vectors, 3).orderBy("query_id", "rank").collect():
+        found.setdefault(row.query_id, []).append((row.score, row.vec_id))
+    assert found == {i: brute_force(rows, i, 3) for i, _ in rows}

@@ -67,12 +67,16 @@ class Words:
 
 
 def fit_languages(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> LanguageModel:
-    """Fit on rows of ``docs`` (text, lang) that have both; other columns are ignored."""
+    """Fit on rows of ``docs`` (text, lang) that have both; other columns are ignored.
+
+    About ``docs_per_language`` different texts of each language take part, each once.
+    """
     known = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
     # One row a language, written first: its size is known when the join is planned, so texts stay put.
-    counts = checkpoint(known.groupBy("lang").agg(F.count("*").alias("n")))
+    counts = checkpoint(known.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n")))
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
     sample = known.join(counts, "lang").where(chance * F.col("n") < docs_per_language)
+    sample = sample.select("text", "lang").distinct()
 
     def count(batches):
         for batch in batches:
@@ -93,7 +97,7 @@ def fit_languages(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -
                         "lang": pa.array([str(lang)] * len(keys)), "key": pa.array(keys),
                         "n": pa.array(np.concatenate(seen).astype(np.int64))})
 
-    table = (sample.select("text", "lang").mapInArrow(count, "lang string, key long, n long")
+    table = (sample.mapInArrow(count, "lang string, key long, n long")
              .groupBy("lang", "key").agg(F.sum("n").alias("n")).toArrow())
     languages = sorted(set(table.column("lang").to_pylist()))
     keys, row = np.unique(table.column("key").to_numpy().view(np.uint64), return_inverse=True)

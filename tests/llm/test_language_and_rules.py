@@ -75,3 +75,11 @@ def test_probabilities_sum_to_one_and_noise_is_surprising():
     noise = "".join(rng.choice("abcdeinorst ") for _ in range(400))
     usual, odd = rules.measure(model, [texts[0], noise])["perplexity"]
     assert odd > 2 * usual
+
+
+def test_copies_of_a_text_do_not_change_the_language_model(spark):
+    rows = [("the cat and the dog", "en"), ("a bird on a tree", "en"), ("le chat et le chien", "fr")]
+    once = language.fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    copied = language.fit_languages(spark.createDataFrame(rows + rows[:1] * 500, "text string, lang string"))
+    assert np.array_equal(once.keys, copied.keys)
+    assert all(np.array_equal(a, b) for a, b in zip(vars(once).values(), vars(copied).values()))

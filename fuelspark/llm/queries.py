@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelspark.llm import (
-    language, mixing, neighbours, packing, pii, quality, rules, sharding, simhash,
+    bpe, language, mixing, neighbours, packing, pii, quality, rules, sharding, simhash,
 )
 from fuelspark.session import run_dir
 
@@ -108,3 +108,21 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest other vectors of every vector whose id is divisible by 100."""
     vectors = _table(spark, tables_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"), 10)
+
+
+def _digest(ids: str) -> Column:
+    """SHA-256 of the ids of an array column as decimals, comma-joined."""
+    return F.sha2(F.concat_ws(",", F.col(ids).cast("array<string>")), 256)
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document encoded by byte-level BPE and decoded again: the number of tokens, and
+    digests of the ids and of the decoded text.
+
+    ``tokenizer_dir`` defaults to the folder that TOKENIZER_DIR names.
+    """
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    ids = _table(spark, tables_dir, "documents").select(
+        "doc_id", bpe.encoded(spark, file, F.col("text")).alias("ids"))
+    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), _digest("ids").alias("ids_sha256"),
+                      F.sha2(bpe.decoded(spark, file, F.col("ids")).cast("binary"), 256).alias("decoded_sha256"))

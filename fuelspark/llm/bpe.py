@@ -205,7 +205,8 @@ class BpeTokenizer:
         return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
 
 
-def _tokenizer(definition: str, specials: bool) -> BpeTokenizer:
+def worker_tokenizer(definition: str, specials: bool = True) -> BpeTokenizer:
+    """The tokenizer of this definition that the Python worker keeps, with its word memory."""
     return per_worker(("bpe", zlib.crc32(definition.encode()), specials),
                       lambda: BpeTokenizer(definition, specials))
 
@@ -220,7 +221,7 @@ def encoded(spark: SparkSession, tokenizer_file: str, text: Column, specials: bo
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        tokenizer, ids = _tokenizer(shared.value, specials), []
+        tokenizer, ids = worker_tokenizer(shared.value, specials), []
         for _, part in slabs(texts.to_pylist(), BLOCK_CHARS):
             ids += tokenizer.encode(part)
         offsets = np.concatenate(([0], np.cumsum([len(i) // 4 for i in ids]))).astype(np.int32)
@@ -236,7 +237,7 @@ def decoded(spark: SparkSession, tokenizer_file: str, ids: Column) -> Column:
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        tokenizer = _tokenizer(shared.value, True)
+        tokenizer = worker_tokenizer(shared.value, True)
         ends = rows.offsets.to_numpy()
         values = rows.values.to_numpy(zero_copy_only=False)
         return pa.array([tokenizer.decode(values[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())

@@ -12,8 +12,6 @@ length. Ranks come from counts per task, so one length may hold any share of the
 
 from __future__ import annotations
 
-import os
-import re
 import zlib
 
 import numpy as np
@@ -22,44 +20,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fuelspark.llm.bpe import BLOCK_CHARS, worker_tokenizer
 from fuelspark.llm.cutting_stock import cutting_plan
-from fuelspark.llm.text_arrays import per_worker, slabs
+from fuelspark.llm.text_arrays import slabs
 from fuelspark.session import checkpoint
 
 GRAIN = 4
-KEPT_WORDS = 400_000
-DOUBLE_SPACE = re.compile(r" \s|\s ")
-CLEAN_SPACE = re.compile(r"(?<=\S) (?=\S)")
-
-
-class TextTokenizer:
-    """Token ids of whole texts as little-endian 32-bit integers, with a word memory.
-
-    The tokenizer never joins what stands before and after a single space between two
-    visible characters, and puts that space with what follows. So a text is encoded word by
-    word, and each distinct word is tokenised once until the memory is full and restarts.
-    """
-
-    def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.words: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        if len(self.words) > KEPT_WORDS:
-            self.words.clear()
-        split = [CLEAN_SPACE.split(t) if DOUBLE_SPACE.search(t) else t.split(" ") for t in texts]
-        heads = self._encode([parts[0] for parts in split])
-        new = list({word for parts in split for word in parts[1:] if word not in self.words})
-        self.words.update(zip(new, self._encode([" " + word for word in new])))
-        known = self.words.__getitem__
-        return [head + b"".join(map(known, parts[1:])) for head, parts in zip(heads, split)]
 
 
 def _pieces(docs: DataFrame, definition: str, length: int, end_id: int, keep_ids: bool) -> DataFrame:
@@ -69,13 +35,12 @@ def _pieces(docs: DataFrame, definition: str, length: int, end_id: int, keep_ids
     ends = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches):
-        tokenize = per_worker(("tokenizer", zlib.crc32(shared.value.encode())),
-                              lambda: TextTokenizer(shared.value))
+        tokenize = worker_tokenizer(shared.value).encode
         seen = np.zeros(length // GRAIN + 1, dtype=np.int64)
         part = TaskContext.get().partitionId()
         for batch in batches:
             ids = batch.column("doc_id")
-            for first, texts in slabs(batch.column("text").to_pylist()):
+            for first, texts in slabs(batch.column("text").to_pylist(), BLOCK_CHARS):
                 rows, starts, lengths, totals, sums, kept = [], [], [], [], [], []
                 for i, tokens in enumerate(tokenize(texts), first):
                     tokens += ends
@@ -132,6 +97,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 1024, end
     place in the sequence, without gaps), and ids if ``keep_ids``. Each document ends with
     ``end_id``, so null and empty texts are one token. Repeated rows are packed each, other
     columns are ignored, and ``length`` is a multiple of four. Pad sequences at their end.
+    The tokenizer file defines a byte-level BPE; other kinds are refused.
     """
     spark, capacity = docs.sparkSession, length // GRAIN
     with open(tokenizer_file, encoding="utf-8") as file:

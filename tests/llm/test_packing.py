@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from fuelspark.llm.cutting_stock import cutting_plan
-from fuelspark.llm.packing import TextTokenizer, pack_documents
+from fuelspark.llm.packing import pack_documents
 
 LENGTH = 1024
 
@@ -26,15 +26,6 @@ def odd_texts():
     return ["".join(rng.choice(signs) for _ in range(rng.randrange(60))) for _ in range(3000)]
 
 
-def test_word_memory_gives_the_ids_of_whole_texts(tokenizer_file):
-    with open(tokenizer_file, encoding="utf-8") as file:
-        tokenize = TextTokenizer(file.read())
-    whole = Tokenizer.from_file(tokenizer_file)
-    texts = odd_texts() + ["", " ", "word " * 3000, "x" * 20_000]
-    for text, ids in zip(texts, tokenize(texts)):
-        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
-
-
 def test_pack_and_read_back(spark, tokenizer_file):
     texts = odd_texts()[:400] + [None, "", "", "many words " * 4000]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)],

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelspark.llm import (
-    bpe, language, mixing, neighbours, packing, pii, quality, rules, sharding, simhash,
+    bpe, divergence, language, mixing, neighbours, packing, pii, quality, rules, sharding, simhash,
 )
 from fuelspark.session import run_dir
 
@@ -126,3 +126,8 @@ def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
         "doc_id", bpe.encoded(spark, file, F.col("text")).alias("ids"))
     return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), _digest("ids").alias("ids_sha256"),
                       F.sha2(bpe.decoded(spark, file, F.col("ids")).cast("binary"), 256).alias("decoded_sha256"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the telling terms."""
+    return divergence.source_divergence(_table(spark, tables_dir, "documents"))

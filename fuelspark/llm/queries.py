@@ -6,13 +6,15 @@ return compact results: ids, counts and digests instead of texts.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelspark.llm import (
-    bpe, divergence, language, mixing, neighbours, packing, pii, quality, rules, sharding, simhash,
+    alignment, bpe, divergence, language, mixing, neighbours, packing, pii, quality, rules, sharding, simhash,
 )
 from fuelspark.session import run_dir
 
@@ -131,3 +133,28 @@ def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the sources of each language differ in their words, and the telling terms."""
     return divergence.source_divergence(_table(spark, tables_dir, "documents"))
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's tokens by two tokenizers, grouped and linked where they overlap, and
+    how many documents of the corpus support its links.
+
+    ``tokenizer_dir`` defaults to the folder that TOKENIZER_DIR names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+
+    @F.arrow_udf("string")
+    def groups_sha256(a_ids: pa.Array, b_ids: pa.Array, links: pa.Array) -> pa.Array:
+        texts = alignment.group_texts(a_ids, b_ids, links)
+        return pa.array([hashlib.sha256(t.encode()).hexdigest() if t else "" for t in texts], pa.string())
+
+    aligned = alignment.aligned_documents(
+        _table(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+        os.path.join(folder, "piece_bpe_32k.model"))
+    counted = aligned.withColumns({
+        "n_a": F.size("a_ids").cast("long"), "n_b": F.size("b_ids").cast("long"),
+        "n_links": F.size("links").cast("long"), "groups_sha256": groups_sha256("a_ids", "b_ids", "links")})
+    found = alignment.link_support(counted, ["doc_id", "n_a", "n_b", "n_links", "groups_sha256"])
+    # Within a group every link but the first moves on by one token.
+    return found.select("doc_id", "n_a", "n_b", (F.col("n_a") + F.col("n_b") - F.col("n_links")).alias("n_groups"),
+                        "n_links", "n_best", "count_sum", "groups_sha256")

@@ -38,7 +38,8 @@ def terms(text: str) -> list[bytes]:
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
-    """(lang, source, term, n, held): occurrences of each term and the documents holding it.
+    """(lang, source, term, n, held): occurrences of each term and the documents holding it,
+    in partial counts per task.
 
     Null languages, sources and texts count as empty strings.
     """
@@ -68,16 +69,23 @@ def term_counts(docs: DataFrame) -> DataFrame:
         yield from hand_on()
 
     rows = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    parts = rows.mapInArrow(count, "lang string, source string, term string, n long, held long")
-    return parts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("held").alias("held"))
+    return rows.mapInArrow(count, "lang string, source string, term string, n long, held long")
 
 
 def kept_terms(counts: DataFrame, min_docs: int) -> DataFrame:
-    """(lang, source, term, n, lang_n) of the terms that ``min_docs`` documents of their
-    language hold; lang_n counts all its sources."""
-    term = Window.partitionBy("lang", "term")
-    return (counts.withColumns({"lang_held": F.sum("held").over(term), "lang_n": F.sum("n").over(term)})
-            .where(F.col("lang_held") >= min_docs).select("lang", "source", "term", "n", "lang_n"))
+    """(lang, term, n, sources) of the terms that ``min_docs`` documents of their language
+    hold; ``sources`` lists (source, n) and n counts them all."""
+    dealt = counts.repartition("lang", "term")  # serves both groupings
+    return (dealt.groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("held").alias("held"))
+            .groupBy("lang", "term").agg(F.sum("n").alias("n"), F.sum("held").alias("held"),
+                                         F.collect_list(F.struct("source", "n")).alias("sources"))
+            .where(F.col("held") >= min_docs).drop("held"))
+
+
+def _by_source(kept: DataFrame) -> DataFrame:
+    """``kept`` with one row per source of a term; n counts the source, lang_n the language."""
+    return (kept.withColumnRenamed("n", "lang_n").withColumn("s", F.explode("sources"))
+            .drop("sources").select("*", "s.source", "s.n").drop("s"))
 
 
 def share(count: np.ndarray, total: int, terms: int) -> np.ndarray:
@@ -158,19 +166,17 @@ def pair_divergence(groups: DataFrame, kept: DataFrame, bucket_terms: int = BUCK
 
     ``groups`` has every (lang, source), with or without kept terms.
     """
-    most = kept.groupBy("lang").agg(F.approx_count_distinct("term").alias("n")).agg(F.max("n")).first()[0]
-    buckets = (most or 0) // bucket_terms + 1
-    bucket = F.pmod(F.xxhash64("term"), F.lit(buckets)).alias("bucket")
-    names = kept.select("lang", "term").distinct().select("lang", "term", bucket)
+    languages = kept.groupBy("lang").agg(F.count("*").alias("vocabulary"))
+    buckets = (languages.agg(F.max("vocabulary")).first()[0] or 0) // bucket_terms + 1
+    bucket = F.pmod(F.xxhash64("term"), F.lit(buckets))
     order = Window.partitionBy("lang", "bucket").orderBy("term")
-    numbered = names.withColumn("id", F.row_number().over(order).cast("long"))
-    sizes = numbered.groupBy("lang", "bucket").agg(F.count("*").alias("size"))
-    vocabulary = sizes.groupBy("lang").agg(F.sum("size").alias("vocabulary"))
-    arrays = (kept.join(numbered, ["lang", "term"]).groupBy("lang", "source", "bucket")
-              .agg(F.sort_array(F.collect_list(F.struct("id", "n"))).alias("terms")))
-    totals = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"))
+    numbered = kept.withColumn("bucket", bucket).withColumn("id", F.row_number().over(order).cast("long"))
+    sizes = kept.groupBy("lang", bucket.alias("bucket")).agg(F.count("*").alias("size"))
+    arrays = checkpoint(_by_source(numbered).groupBy("lang", "source", "bucket").agg(
+        F.sum("n").alias("part"), F.sort_array(F.collect_list(F.struct("id", "n"))).alias("terms")))
+    totals = arrays.groupBy("lang", "source").agg(F.sum("part").alias("total"))
     sides = checkpoint(groups.join(totals, ["lang", "source"], "left").join(sizes, "lang")
-                       .join(vocabulary, "lang").join(arrays, ["lang", "source", "bucket"], "left")
+                       .join(languages, "lang").join(arrays.drop("part"), ["lang", "source", "bucket"], "left")
                        .withColumn("total", F.coalesce("total", F.lit(0))))
     left = sides.withColumnsRenamed({"source": "a", "terms": "terms_a", "total": "total_a"})
     right = sides.select("lang", "bucket", F.col("source").alias("b"), F.col("terms").alias("terms_b"),
@@ -195,10 +201,10 @@ def _share(count: str, total: str) -> Column:
 
 def telling_terms(kept: DataFrame, top: int = 10) -> DataFrame:
     """(lang, source, item, value, rank): the terms a source uses far more than its language."""
-    of_lang = kept.groupBy("lang", "term").agg(F.first("lang_n").alias("n")).groupBy("lang").agg(
-        F.count("*").alias("vocabulary"), F.sum("n").alias("lang_total"))
-    totals = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    shares = (kept.join(totals.join(of_lang, "lang"), ["lang", "source"])
+    of_lang = kept.groupBy("lang").agg(F.count("*").alias("vocabulary"), F.sum("n").alias("lang_total"))
+    used = _by_source(kept)
+    totals = used.groupBy("lang", "source").agg(F.sum("n").alias("total"))
+    shares = (used.join(totals.join(of_lang, "lang"), ["lang", "source"])
               .withColumns({"p": _share("n", "total"), "q": _share("lang_n", "lang_total")}).where("p > q"))
     return _ranked(shares.select("lang", "source", F.col("term").alias("item"),
                                  F.expr("(p - q) * (p - q) DIV (p + q)").alias("value")), top)

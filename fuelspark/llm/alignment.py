@@ -17,6 +17,7 @@ A is a byte-level BPE (JSON definition), B a SentencePiece model with byte fallb
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -26,13 +27,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fuelspark.llm.bpe import BpeTokenizer
+from fuelspark.llm.bpe import BpeTokenizer, token_bytes
 from fuelspark.llm.text_arrays import per_worker, slabs
 from fuelspark.llm.word_memory import WordMemory, split_words
 from fuelspark.session import checkpoint
 
-BLOCK_CHARS = 4_000_000
-BLOCK_LINKS = 2_000_000
+BLOCK_CHARS = 1_500_000
+BLOCK_LINKS = 1_000_000  # handled together, or those of one longer text
 ID_BITS = 21  # of each token id in a packed id pair
 NEXT_A, NEXT_B, NEXT_BOTH = 1, 2, 3
 GROUP = bytes([NEXT_BOTH])
@@ -81,13 +82,13 @@ class PairTokenizer:
     def __init__(self, definition: str, model: bytes):
         import sentencepiece
 
-        self.bytes_a = BpeTokenizer(definition, specials=False)
+        self.tokens_a = BpeTokenizer(definition, specials=False)
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         names = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
         self.piece_bytes = [bytes([int(name[3:5], 16)]) if self.pieces.is_byte(i)
                             else name.replace("▁", " ").encode() for i, name in enumerate(names)]
         self.space = self.pieces.piece_to_id("▁")
-        self.lengths_a = np.array([len(t) for t in self.bytes_a.token_bytes])
+        self.lengths_a = np.array([len(t) for t in token_bytes(definition)])
         self.lengths_b = np.array([len(t) for t in self.piece_bytes])
         self.memory = WordMemory(lambda words: self._encode([" " + w for w in words]))
 
@@ -98,7 +99,7 @@ class PairTokenizer:
         found = [ids or [self.space] * len(s) for s, ids in zip(strings, found)]
         flat = np.fromiter(chain.from_iterable(found), dtype="<u4") + np.uint32(PIECE)
         joined, out, end = flat.tobytes(), [], 0
-        for string, ids, pieces in zip(strings, self.bytes_a.encode_strings(strings), found):
+        for string, ids, pieces in zip(strings, self.tokens_a.encode_strings(strings), found):
             start, end = end, end + 4 * len(pieces)
             same = b"".join([self.piece_bytes[i] for i in pieces]) == string.encode("utf-8", "surrogatepass")
             out.append(ids + joined[start:end] + (b"" if same else np.uint32(BROKEN).tobytes()))
@@ -160,6 +161,15 @@ def _values(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return column.values.to_numpy()[ends[0]:ends[-1]], ends - ends[0]
 
 
+def link_blocks(links: pa.ListArray) -> Iterator[tuple[int, int]]:
+    """(first row, number of rows) of runs of rows with about BLOCK_LINKS links."""
+    ends, first = links.offsets.to_numpy(), 0
+    while first < len(links):
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + BLOCK_LINKS, "right")) - 1)
+        yield first, last - first
+        first = last
+
+
 def group_texts(a_ids: pa.ListArray, b_ids: pa.ListArray, links: pa.ListArray) -> list[str]:
     """Each row's groups as text: ids of A, a bar, ids of B; semicolons part the groups."""
     (ids_a, _), (ids_b, _), (steps, link_ends) = _values(a_ids), _values(b_ids), _values(links)
@@ -211,11 +221,9 @@ def link_support(aligned: DataFrame, keep: list[str]) -> DataFrame:
     def blocks(batches):
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            ends, first = batch.column("links").offsets.to_numpy(), 0
-            while first < batch.num_rows:
-                last = max(first + 1, int(np.searchsorted(ends, ends[first] + BLOCK_LINKS, "right")) - 1)
-                yield pa.RecordBatch.from_pydict(_link_block(block, batch.slice(first, last - first), keep))
-                first, block = last, block + 1
+            for rows in link_blocks(batch.column("links")):
+                yield pa.RecordBatch.from_pydict(_link_block(block, batch.slice(*rows), keep))
+                block += 1
 
     kept = T.StructType([aligned.schema[c] for c in keep])
     fields = {"docs": kept, "pairs": T.LongType(), "held": T.LongType(), "uses": T.IntegerType(),

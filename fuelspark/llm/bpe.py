@@ -29,7 +29,7 @@ from fuelspark.llm.word_memory import WordMemory, split_words
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
-BLOCK_CHARS = 8_000_000  # texts encoded together
+BLOCK_CHARS = 3_000_000  # texts encoded together
 
 
 def byte_signs() -> list[str]:
@@ -125,8 +125,25 @@ def _every_other(left: np.ndarray, after: np.ndarray) -> np.ndarray:
     return left[nth % 2 == 0]
 
 
+def token_bytes(definition: str) -> list[bytes]:
+    """The bytes of every token of a byte-level BPE tokenizer by id, added tokens included."""
+    parts = json.loads(definition)
+    value = {sign: b for b, sign in enumerate(byte_signs())}
+    ids = parts["model"]["vocab"] | {t["content"]: t["id"] for t in parts.get("added_tokens") or []}
+    out = [b""] * (max(ids.values()) + 1)
+    for token, i in ids.items():
+        known = all(sign in value for sign in token)
+        out[i] = bytes(value[s] for s in token) if known else token.encode()
+    return out
+
+
+def decode(tokens: list[bytes], ids: list[int]) -> str:
+    """The text of the ids; broken UTF-8 gives U+FFFD."""
+    return b"".join(map(tokens.__getitem__, ids)).decode("utf-8", "replace")
+
+
 class BpeTokenizer:
-    """Encodes and decodes texts by the definition of a byte-level BPE tokenizer.
+    """Encodes texts by the definition of a byte-level BPE tokenizer.
 
     ``specials`` says whether the strings of added tokens inside texts become these tokens;
     otherwise they are ordinary text.
@@ -145,14 +162,8 @@ class BpeTokenizer:
             raise ValueError("only plain byte-level BPE definitions are supported")
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.merges = PairMerges(model["vocab"], merges)
-        signs = byte_signs()
-        self.byte_ids = np.array([model["vocab"][s] for s in signs], dtype=np.int64)
+        self.byte_ids = np.array([model["vocab"][s] for s in byte_signs()], dtype=np.int64)
         self.special_ids = {t["content"]: t["id"] for t in added}
-        value = {s: b for b, s in enumerate(signs)}
-        self.token_bytes = [b""] * (max([*model["vocab"].values(), *self.special_ids.values()]) + 1)
-        for token, i in [*model["vocab"].items(), *self.special_ids.items()]:
-            known = all(sign in value for sign in token)
-            self.token_bytes[i] = bytes(value[s] for s in token) if known else token.encode()
         self.split = regex.compile(SPLIT)
         self.special = None
         if specials and self.special_ids:
@@ -200,10 +211,6 @@ class BpeTokenizer:
         heads = self.encode_strings([w.pop(0) for w in words])
         return [head + tail for head, tail in zip(heads, self.memory(words))]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of the ids, added tokens included; broken UTF-8 gives U+FFFD."""
-        return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
-
 
 def worker_tokenizer(definition: str, specials: bool = True) -> BpeTokenizer:
     """The tokenizer of this definition that the Python worker keeps, with its word memory."""
@@ -236,10 +243,10 @@ def decoded(spark: SparkSession, tokenizer_file: str, ids: Column) -> Column:
         shared = spark.sparkContext.broadcast(file.read())
 
     @F.arrow_udf("string")
-    def decode(rows: pa.Array) -> pa.Array:
-        tokenizer = worker_tokenizer(shared.value, True)
+    def texts(rows: pa.Array) -> pa.Array:
+        tokens = per_worker(("token bytes", zlib.crc32(shared.value.encode())), lambda: token_bytes(shared.value))
         ends = rows.offsets.to_numpy()
         values = rows.values.to_numpy(zero_copy_only=False)
-        return pa.array([tokenizer.decode(values[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
+        return pa.array([decode(tokens, values[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
 
-    return decode(F.coalesce(ids, F.array().cast("array<int>")))
+    return texts(F.coalesce(ids, F.array().cast("array<int>")))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fuelspark.llm import (
     alignment, bpe, divergence, language, mixing, neighbours, packing, pii, quality, rules, sharding, simhash,
 )
-from fuelspark.session import run_dir
+from fuelspark.session import checkpoint, run_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -145,12 +145,14 @@ def aligned_tokenizers(spark: SparkSession, tables_dir: str, tokenizer_dir: str
 
     @F.arrow_udf("string")
     def groups_sha256(a_ids: pa.Array, b_ids: pa.Array, links: pa.Array) -> pa.Array:
-        texts = alignment.group_texts(a_ids, b_ids, links)
+        texts = (text for rows in alignment.link_blocks(links) for text in alignment.group_texts(
+            a_ids.slice(*rows), b_ids.slice(*rows), links.slice(*rows)))
         return pa.array([hashlib.sha256(t.encode()).hexdigest() if t else "" for t in texts], pa.string())
 
-    aligned = alignment.aligned_documents(
+    # Written once, so that the tokenizers do not share an executor's memory with what follows.
+    aligned = checkpoint(alignment.aligned_documents(
         _table(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
-        os.path.join(folder, "piece_bpe_32k.model"))
+        os.path.join(folder, "piece_bpe_32k.model")))
     counted = aligned.withColumns({
         "n_a": F.size("a_ids").cast("long"), "n_b": F.size("b_ids").cast("long"),
         "n_links": F.size("links").cast("long"), "groups_sha256": groups_sha256("a_ids", "b_ids", "links")})

@@ -13,7 +13,7 @@ import re
 from collections.abc import Callable
 from itertools import accumulate, chain
 
-MEMORY_BYTES = 256 << 20
+MEMORY_BYTES = 192 << 20
 ENTRY_BYTES = 200  # two objects' headers and a place in the dictionary
 _DOUBLE_SPACE = re.compile(r" \s|\s ")
 _CLEAN_SPACE = re.compile(r"(?<=\S) (?=\S)")

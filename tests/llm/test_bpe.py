@@ -31,24 +31,25 @@ def odd_texts():
 @pytest.mark.parametrize("specials", [True, False])
 def test_ids_and_texts_equal_the_library(tokenizer_file, specials):
     with open(tokenizer_file, encoding="utf-8") as file:
-        own = bpe.BpeTokenizer(file.read(), specials)
+        definition = file.read()
+    own, tokens = bpe.BpeTokenizer(definition, specials), bpe.token_bytes(definition)
     whole = Tokenizer.from_file(tokenizer_file)
     whole.encode_special_tokens = not specials
     texts = odd_texts()
     for text, found in zip(texts, own.encode(texts)):
         ids = np.frombuffer(found, "<u4").tolist()
         assert ids == whole.encode(text, add_special_tokens=False).ids, text
-        assert own.decode(ids) == whole.decode(ids, skip_special_tokens=False) == text
+        assert bpe.decode(tokens, ids) == whole.decode(ids, skip_special_tokens=False) == text
 
 
 def test_broken_ids_decode_like_the_library(tokenizer_file):
     with open(tokenizer_file, encoding="utf-8") as file:
-        own = bpe.BpeTokenizer(file.read())
+        tokens = bpe.token_bytes(file.read())
     whole, rng = Tokenizer.from_file(tokenizer_file), random.Random(4)
     for _ in range(3000):
         ids = [rng.randrange(50_257) for _ in range(rng.randrange(12))]
         ids += [rng.randrange(94, 256) for _ in range(3)]  # single bytes, mostly broken UTF-8
-        assert own.decode(ids) == whole.decode(ids, skip_special_tokens=False)
+        assert bpe.decode(tokens, ids) == whole.decode(ids, skip_special_tokens=False)
 
 
 def test_definitions_of_other_kinds_are_refused():

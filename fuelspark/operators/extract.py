@@ -34,15 +34,14 @@ PRICE_RE = re.compile(PRICE_PATTERN)
 SEARCH_DEPTH = 8
 TREND_CLASS = "PriceTrends"
 
-# Elements that never have children.
-VOID_TAGS = frozenset({
-    "area", "base", "br", "col", "embed", "hr", "img", "input", "keygen", "link", "menuitem",
-    "meta", "param", "source", "track", "wbr", "basefont", "bgsound", "command", "frame",
-    "image", "isindex", "nextid", "spacer",
-})
+# Elements without children: the HTML standard's void elements, then the obsolete ones that
+# it serializes like them.
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta source track wbr "
+    "basefont bgsound frame keygen param".split())
 
-# Text directly under these elements is code or annotation, not visible card text.
-NON_TEXT_CONTAINERS = frozenset({"script", "style", "template", "rt", "rp"})
+# Text below these elements is code or a reading aid, not part of the card text.
+NON_TEXT_CONTAINERS = frozenset(["script", "style", "template", "rp", "rt"])
 
 TEXT, HIDDEN, COMMENT = 0, 1, 2
 
@@ -147,19 +146,8 @@ class _PageTree(HTMLParser):
         self.stack[-1].children.append(node)
         self.texts.append(node)
 
-    def handle_decl(self, decl):
-        self.handle_comment(decl)
-
-    def handle_pi(self, data):
-        self.handle_comment(data)
-
-    def unknown_decl(self, data):
-        if data.upper().startswith("CDATA["):
-            self._flush()
-            self.pending.append(data[len("CDATA["):])
-            self._flush()
-        else:
-            self.handle_comment(data)
+    # Browsers read other markup declarations as comments, and so does this.
+    handle_decl = handle_pi = unknown_decl = handle_comment
 
     def finish(self) -> _Element:
         self.close()

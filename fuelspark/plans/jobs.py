@@ -43,6 +43,8 @@ def _history_rows(t: Tables) -> DataFrame:
 
 
 def _plan(t: Tables, materialize: bool = False) -> CapturePlan:
+    """``materialize`` writes the parsed cards first: for plans that read them more than once,
+    as all do that match names against the blocklist or the loyalty rules."""
     return capture_plan_from(t, materialize=materialize)
 
 
@@ -80,32 +82,32 @@ def card_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def blocklist_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable cards whose station and address contain no blocked term."""
-    return _plan(_tables(spark, tables_dir)).unblocked.select(
+    return _plan(_tables(spark, tables_dir), materialize=True).unblocked.select(
         "page_id", "node_pos", "zip", "station", "street", "address", "price")
 
 
 def loyalty_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cards with their first matching loyalty rule and net price."""
-    return _plan(_tables(spark, tables_dir)).priced.select(
+    return _plan(_tables(spark, tables_dir), materialize=True).priced.select(
         "page_id", "node_pos", "station", "address", "price", "discount_rule", "amount", "net")
 
 
 def dedup_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First-seen card per snapshot, station and address."""
-    return _plan(_tables(spark, tables_dir)).deduped.select(
+    return _plan(_tables(spark, tables_dir), materialize=True).deduped.select(
         "region_name", "snapshot_ts", "zip_pos", "node_pos", "station", "address", "price",
         "discount_rule", "net")
 
 
 def geocode_request(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One geocoding request per distinct key of the stations to locate."""
-    return _plan(_tables(spark, tables_dir)).geo_requests.select(
+    return _plan(_tables(spark, tables_dir), materialize=True).geo_requests.select(
         "geo_key", "s_street", "zip", "state", "query")
 
 
 def geocode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coordinates and resolving tier per geocode key."""
-    return _plan(_tables(spark, tables_dir)).resolved
+    return _plan(_tables(spark, tables_dir), materialize=True).resolved
 
 
 def geocode_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,7 +120,7 @@ def geocode_cache_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The geocode cache after a run, written as a new cache table."""
     t = _tables(spark, tables_dir)
     out = sinks.subpath(run_dir(spark, "geocode_cache"), "geo_cache")
-    sinks.write_table(refreshed_cache(t.geo_cache, _plan(t).resolved), out)
+    sinks.write_table(refreshed_cache(t.geo_cache, _plan(t, materialize=True).resolved), out)
     return spark.read.parquet(out).select("geo_key", "lat", "lon", "status")
 
 

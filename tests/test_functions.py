@@ -107,37 +107,46 @@ def test_norm_name(spark):
     assert one(spark, norm_name, "Dale’s") == one(spark, norm_name, "Dale's") == "dales"
 
 
-# Rule and term tables made up for the test, in the shape of the real configuration.
-RULES = [(1, "Arvo", "0.04"), (2, "Lumen", "0.04"), (3, "9-Till-5", "0.02"), (4, "Tern", "0.06"),
-         (5, "Quop", "0.00"), (6, "Fill & Go", "0.11")]
-TERMS = ["PJ's", "Bulkmart", "Tollgate Parkway"]
-
-
+# Every rule, term and station below is made up for the test.
 @pytest.mark.parametrize("more", [0, 3000])
 def test_loyalty_match(spark, more):
-    rules = spark.createDataFrame([(p, b, Decimal(a)) for p, b, a in RULES]
-                                  + [(10 + i, f"Unseen Brand {i}", Decimal("0.50")) for i in range(more)],
+    """The first matching rule wins, whatever its amount, length or place in the name."""
+    rules = [(7, "Moss Fuel", "0.30"), (2, "moss", "0.01"), (5, "O'Dell", "0.20"), (9, "Zero Club", "0.00"), (4, "Rill & Son", "0.15")]
+    rules += [(10 + i, f"Unseen Brand {i}", "0.50") for i in range(more)]
+    table = spark.createDataFrame([(p, b, Decimal(a)) for p, b, a in rules],
                                   "priority int, brand string, amount decimal(6,2)")
-    cards = spark.createDataFrame(
-        [(1, "arvolumen"), (2, "Tern 9-Till-5"), (3, "Fill and Go"), (4, "Quop"), (5, None)],
-        "id int, station string").withColumn("price", F.lit(Decimal("3.00")).cast("decimal(6,2)"))
-    got = {r.id: (r.discount_rule, r.net) for r in loyalty_match(cards, rules).collect()}
-    assert got == {1: ("Arvo", Decimal("2.96")), 2: ("9-Till-5", Decimal("2.98")),
-                   3: ("-", Decimal("3.00")), 4: ("Quop", Decimal("3.00")), 5: ("-", Decimal("3.00"))}
+    expected = {
+        "The MOSS FUEL Stop": ("moss", "2.99"),       # the longer brand has a later priority
+        "O'Dell and Rill & Son": ("Rill & Son", "2.85"),  # two matches in one name
+        "O'DELL": ("O'Dell", "2.80"),
+        "O’Dell": ("-", "3.00"),                      # a curly apostrophe is another character
+        "Rill and Son": ("-", "3.00"),
+        "zero club pump": ("Zero Club", "3.00"),      # a rule of no value still names itself
+        "": ("-", "3.00"),
+        None: ("-", "3.00"),
+    }
+    cards = spark.createDataFrame([(s,) for s in expected], "station string").withColumn(
+        "price", F.lit(Decimal("3.00")).cast("decimal(6,2)"))
+    got = {r.station: (r.discount_rule, str(r.net)) for r in loyalty_match(cards, table).collect()}
+    assert got == expected
 
 
 @pytest.mark.parametrize("more", [0, 3000])
 def test_blocklist_filter(spark, more):
-    terms = spark.createDataFrame([(t,) for t in TERMS]
-                                  + [(f"unseen term {i}",) for i in range(more)], "term string")
-    cards = spark.createDataFrame([
-        (1, "BULKMART Gasoline", "1 Main St, 01103"),
-        (2, "Shell", "1 Tollgate Parkway, 01103"),
-        (3, "PJ’s Wholesale Club", "2 Elm St, 01103"),
-        (4, "Shell", "1 Dallas Parkway, 01103"),
-    ], "id int, station string, address string")
-    kept = {r.id for r in blocklist_filter(cards, terms).collect()}
-    assert kept == {3, 4}
+    """A term anywhere in the name or the address drops the row; only case is ignored."""
+    terms = ["members only", "Pier 9", "L'Orme"] + [f"unseen term {i}" for i in range(more)]
+    cards = [
+        ("Depot (Members ONLY)", "4 Kiln Rd, 01001", False),
+        ("Harbor Gas", "12 PIER 9 Way, 01001", False),
+        ("Harbor Gas", "12 Pier\u00a09 Way, 01001", True),  # a no-break space is no space
+        ("L’Orme", "4 Kiln Rd, 01001", True),
+        ("xl'ormex", None, False),
+        (None, "4 Kiln Rd, 01001", True),
+    ]
+    rows = spark.createDataFrame([(i, s, a) for i, (s, a, _) in enumerate(cards)],
+                                 "id int, station string, address string")
+    kept = blocklist_filter(rows, spark.createDataFrame([(t,) for t in terms], "term string"))
+    assert {r.id for r in kept.collect()} == {i for i, card in enumerate(cards) if card[2]}
 
 
 PAGES = {

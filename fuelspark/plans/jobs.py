@@ -205,27 +205,31 @@ def history_import(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.read_history(spark, path).select(*HISTORY_COLUMNS)
 
 
+def _all_snapshots(spark: SparkSession, t: Tables) -> DataFrame:
+    """Stored rows of the archived and the captured snapshots."""
+    _, observations = _observations(spark, t)
+    return sinks.as_stored(_history_rows(t)).unionByName(sinks.as_stored(observations))
+
+
 def _ingested(spark: SparkSession, t: Tables, root: str) -> str:
     path = sinks.subpath(root, "history")
-    sinks.write_snapshots(spark, _history_rows(t), path)
-    _, observations = _observations(spark, t)
-    sinks.write_snapshots(spark, observations, path)
+    sinks.write_snapshots(spark, _all_snapshots(spark, t), path)
     return path
 
 
 def history_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The history table after adding the archived and then the captured snapshots."""
+    """The history table of the archived and the captured snapshots; captures replace files."""
     t = _tables(spark, tables_dir)
     path = _ingested(spark, t, run_dir(spark, "history_ingest"))
     return sinks.read_history(spark, path).select(*HISTORY_COLUMNS)
 
 
 def _latest(spark: SparkSession, t: Tables) -> DataFrame:
-    root = run_dir(spark, "latest")
-    history_path = _ingested(spark, t, root)
-    latest_path = sinks.subpath(root, "latest")
-    sinks.write_latest(spark, history_path, latest_path)
-    return sinks.read_latest(spark, latest_path)
+    path = sinks.subpath(run_dir(spark, "latest"), "latest")
+    rows = sinks.newest_snapshots(_all_snapshots(spark, t))
+    sinks.write_table(rows.repartition("region_slug").sortWithinPartitions("region_slug", *sinks.ROW_ORDER),
+                      path, ["region_slug"])
+    return sinks.read_latest(spark, path)
 
 
 def latest_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

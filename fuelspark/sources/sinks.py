@@ -60,6 +60,19 @@ def as_stored(rows: DataFrame) -> DataFrame:
         for f in HISTORY_STORED.fields])
 
 
+def _version():
+    """Which of two versions of a snapshot is newer; archived files are older than captures."""
+    return F.coalesce(F.unix_micros("snapshot_ts"), F.lit(-(2 ** 62)))
+
+
+def newest_snapshots(rows: DataFrame) -> DataFrame:
+    """The rows of each region's newest snapshot, in its newest version, without any table:
+    only one key per region is worked out before the rows are picked."""
+    new = as_stored(rows).withColumn("_v", _version())
+    newest = new.groupBy("region_slug").agg(F.max(F.struct("snapshot_date", "snapshot_time", "_v")).alias("_n"))
+    return new.join(newest.select("region_slug", "_n.*"), [*SNAPSHOT_KEY, "_v"], "left_semi").drop("_v")
+
+
 def write_snapshots(spark: SparkSession, rows: DataFrame, path: str) -> None:
     """Add snapshots to the history table at ``path``, each replacing the stored one of the
     same region, date and time.
@@ -69,18 +82,19 @@ def write_snapshots(spark: SparkSession, rows: DataFrame, path: str) -> None:
     replace a capture.
     """
     new = as_stored(rows)
-    version = F.coalesce(F.unix_micros("snapshot_ts"), F.lit(-(2 ** 62)))
-    winners = new.groupBy(*SNAPSHOT_KEY).agg(F.max(version).alias("_v"))
-    if table_exists(spark, path):
+    winners = new.groupBy(*SNAPSHOT_KEY).agg(F.max(_version()).alias("_v"))
+    stored_before = table_exists(spark, path)
+    if stored_before:
         winners = checkpoint(winners)
         stored = (read_history(spark, path).where(value_range(winners))
-                  .groupBy(*SNAPSHOT_KEY).agg(F.max(version).alias("_stored")))
+                  .groupBy(*SNAPSHOT_KEY).agg(F.max(_version()).alias("_stored")))
         # Written first: the table that is read here is about to be overwritten.
         winners = checkpoint(winners.join(stored, SNAPSHOT_KEY, "left")
                              .where("_stored IS NULL OR _v >= _stored").drop("_stored"))
-    kept = new.withColumn("_v", version).join(winners, [*SNAPSHOT_KEY, "_v"], "left_semi").drop("_v")
+    kept = new.withColumn("_v", _version()).join(winners, [*SNAPSHOT_KEY, "_v"], "left_semi").drop("_v")
+    # A new table has nothing to replace, which saves two file system calls per folder.
     (kept.repartition(*PARTITIONS).sortWithinPartitions(*PARTITIONS, *ROW_ORDER)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("overwrite" if stored_before else "append").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS).parquet(path))
 
 

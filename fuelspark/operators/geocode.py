@@ -38,8 +38,8 @@ def geocode_requests(rows: DataFrame) -> DataFrame:
 def current_cache(cache: DataFrame) -> DataFrame:
     """One cache row per key: the latest cached_ts, ties by smallest lat, nulls last."""
     return pick_min(cache, ["geo_key"], [
-        -F.unix_micros("cached_ts"), F.col("lat").isNull(), F.col("lat"), F.col("lon"),
-        F.col("status")])
+        -F.unix_micros("cached_ts"), F.col("lat").isNull(), F.col("lat"), F.col("lon").isNull(),
+        F.col("lon"), F.col("status")])
 
 
 def geocode(requests: DataFrame, cache: DataFrame, structured: DataFrame,

@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 from fuelspark.functions.geo import state_hint as state_hint_expr
 from fuelspark.functions.naming import region_slug as region_slug_expr
 from fuelspark.operators import audits, csv_export, history, regions, reports, retention, stations
+from fuelspark.operators.backlog import capture_backlog as backlog_op
+from fuelspark.operators.forecast import city_price_forecast as forecast_op
 from fuelspark.operators.geocode import geocode_drift as geocode_drift_op
 from fuelspark.operators.geocode import refreshed_cache
+from fuelspark.operators.nearby import cheaper_nearby as cheaper_nearby_op
 from fuelspark.operators.pages import page_scan as page_scan_op
+from fuelspark.operators.signup import signup_order
 from fuelspark.operators.snapshots import (
     capture_completeness as capture_completeness_op, capture_rejects, snapshot_names,
     snapshot_row_counts as row_counts_op,
@@ -26,7 +30,9 @@ from fuelspark.plans.capture import CapturePlan, capture_plan_from
 from fuelspark.schemas import HISTORY_COLUMNS, OBSERVATION_COLUMNS
 from fuelspark.session import checkpoint, prepare, run_dir
 from fuelspark.sources import sinks
+from fuelspark.sources.site import publish_site
 from fuelspark.sources.tables import Tables, table_path
+from fuelspark.streaming import geocode_cache as geocode_stream
 from fuelspark.streaming import ingest as streams
 
 LATEST_COLUMNS = list(OBSERVATION_COLUMNS)
@@ -191,6 +197,12 @@ def latest_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines
 
 
+def site_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The website's data folder: the last file of every region and day, and latest files."""
+    t = _tables(spark, tables_dir)
+    return publish_site(_all_snapshots(spark, t), sinks.subpath(run_dir(spark, "site"), "files"))
+
+
 # ---- history table -------------------------------------------------------------------
 
 def history_import(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -364,6 +376,21 @@ def station_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.station_price_changes(_kept_rows(_tables(spark, tables_dir)))
 
 
+def loyalty_signup_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which loyalty programs to join in each region, in order, and what each further one saves."""
+    return signup_order(_kept_rows(_tables(spark, tables_dir)))
+
+
+def city_price_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each city's next daily cheapest price, with past forecasts beside what followed."""
+    return forecast_op(reports.daily_city_min_price(_kept_rows(_tables(spark, tables_dir))))
+
+
+def cheaper_nearby(spark: SparkSession, tables_dir: str, miles: float = 15.0) -> DataFrame:
+    """For every station of the latest prices, the cheapest one within driving distance."""
+    return cheaper_nearby_op(_latest(spark, _tables(spark, tables_dir)), miles)
+
+
 # ---- audits and stations -------------------------------------------------------------
 
 def discount_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -493,6 +520,16 @@ def request_region_zips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regions.request_region_zips(t.search_requests, t.region_zips, t.zip_directory)
 
 
+def capture_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ZIPs that search requests still wait for, with the page to fetch."""
+    t = _tables(spark, tables_dir)
+    plan = _plan(t, materialize=True)
+    kept = plan.winners.join(plan.quarantine, "page_id", "left_anti").select("page_id")
+    usable = t.capture_pages.select("page_id", "zip", "fetched_ts").join(kept, "page_id", "left_semi")
+    zips = regions.request_region_zips(t.search_requests, t.region_zips, t.zip_directory)
+    return backlog_op(t.search_requests, zips, usable)
+
+
 def request_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each search request answered end to end, as the run report prints it.
 
@@ -569,6 +606,17 @@ def stream_city_daily_min(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.read_city_daily_min(spark, paths["out"])
 
 
+def stream_geocode_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The geocode cache kept current by the manifest stream: each key looked up once."""
+    prepare(spark)
+    root = run_dir(spark, "stream_geocode_cache")
+    cache_path = sinks.subpath(root, "cache")
+    geocode_stream.stream_geocode_cache(
+        spark, tables_dir, tables_dir, cache_path, sinks.subpath(root, "progress"),
+        file_glob=os.path.basename(table_path(tables_dir, "capture_manifests")))
+    return geocode_stream.read_geocode_cache(spark, cache_path).drop("batch")
+
+
 def stream_daily_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History with daily retention applied continuously as snapshots stream in."""
     prepare(spark)

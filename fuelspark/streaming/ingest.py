@@ -86,14 +86,18 @@ def written_stream(spark: SparkSession, written_path: str,
     return reader.parquet(written_path)
 
 
-def capture_batch(tables: Tables, manifests: DataFrame) -> DataFrame:
-    """Observations (stored columns) of the captures named by a batch of manifests."""
+def capture_plan(tables: Tables, manifests: DataFrame) -> CapturePlan:
+    """The capture pipeline over the captures named by a batch of manifests."""
     snapshots = checkpoint(manifests.select("region_name", "snapshot_ts").distinct())
     pages = (tables.capture_pages.where(value_range(snapshots, "snapshot_ts"))
              .join(snapshots, ["region_name", "snapshot_ts"], "left_semi"))
-    plan = CapturePlan(pages, tables.region_zips, tables.blocked_terms, tables.discount_rules,
+    return CapturePlan(pages, tables.region_zips, tables.blocked_terms, tables.discount_rules,
                        tables.geo_cache, tables.geo_structured, tables.geo_freeform)
-    return plan.observations_full
+
+
+def capture_batch(tables: Tables, manifests: DataFrame) -> DataFrame:
+    """Observations (stored columns) of the captures named by a batch of manifests."""
+    return capture_plan(tables, manifests).observations_full
 
 
 def stream_ingest(spark: SparkSession, manifests_path: str, tables_dir: str,
@@ -117,12 +121,13 @@ def stream_ingest(spark: SparkSession, manifests_path: str, tables_dir: str,
         written.select(*[f.name for f in WRITTEN_SNAPSHOTS.fields]) \
             .write.mode("append").parquet(written_path)
 
-    return _start(manifest_stream(spark, manifests_path, max_files_per_trigger, file_glob), process,
+    return start_batches(manifest_stream(spark, manifests_path, max_files_per_trigger, file_glob), process,
                   checkpoint_path, available_now, timeout_s)
 
 
-def _start(stream: DataFrame, process, checkpoint_path: str, available_now: bool,
-           timeout_s: float | None):
+def start_batches(stream: DataFrame, process, checkpoint_path: str, available_now: bool,
+                  timeout_s: float | None):
+    """Run ``process(batch, batch_id)`` on every micro-batch; its stage tables go with the batch."""
     def run(batch: DataFrame, batch_id: int) -> None:
         with temporary_stages(batch.sparkSession):
             process(batch, batch_id)
@@ -146,7 +151,7 @@ def stream_latest(spark: SparkSession, written_path: str, history_path: str,
         candidates = checkpoint(batch.select(*SNAPSHOT_KEY).distinct())
         write_latest(spark, history_path, latest_path, candidates)
 
-    return _start(written_stream(spark, written_path, max_files_per_trigger), process,
+    return start_batches(written_stream(spark, written_path, max_files_per_trigger), process,
                   checkpoint_path, available_now, timeout_s)
 
 
@@ -173,7 +178,7 @@ def stream_city_daily_min(spark: SparkSession, written_path: str, history_path:
         (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("snapshot_date", "region_slug").parquet(out_path))
 
-    return _start(written_stream(spark, written_path, max_files_per_trigger), process,
+    return start_batches(written_stream(spark, written_path, max_files_per_trigger), process,
                   checkpoint_path, available_now, timeout_s)
 
 
@@ -197,7 +202,7 @@ def stream_daily_retention(spark: SparkSession, written_path: str, history_path:
     def process(batch: DataFrame, batch_id: int) -> None:
         retain_days(spark, history_path, retained_path, batch)
 
-    return _start(written_stream(spark, written_path, max_files_per_trigger), process,
+    return start_batches(written_stream(spark, written_path, max_files_per_trigger), process,
                   checkpoint_path, available_now, timeout_s)
 
 
@@ -207,7 +212,7 @@ def read_city_daily_min(spark: SparkSession, path: str) -> DataFrame:
         *[f.name for f in CITY_DAILY_MIN.fields])
 
 
-def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     if not table_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)

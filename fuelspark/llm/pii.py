@@ -32,7 +32,8 @@ from fuelspark.llm.boosting import BoostedTrees, fit_boosted_trees
 KINDS = ["email", "ip", "card", "phone"]
 PRECISION = 0.99
 
-MAYBE = re.compile(r"[0-9@]|\bat\b")
+KEYWORD = r"(?:token|key|secret|password|passwd|pwd|auth|bearer|credential)"
+MAYBE = re.compile(rf"[0-9@]|(?i:\bat\b|{KEYWORD}s?\b)")
 LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # Possessive runs give the same matches and keep long digit strings linear.
@@ -40,19 +41,24 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-GENERATORS = ["number", "contact", "secret"]
+GENERATORS = ["number", "contact", "secret", "identity"]
 NUMBERS = re.compile(r"[0-9][0-9 ()./-]*+")
 LONGEST_NUMBER = 31  # characters of one written number; longer rows of groups hold several
-AT = re.compile(r" ?[(\[]?(?:@|\bat\b)[)\]]? ?")
+AT = re.compile(r" ?[(\[]?(?:@|\b(?i:at)\b)[)\]]? ?")
 LABEL = re.compile(r"[A-Za-z0-9-]++")
-NEXT_LABEL = re.compile(r" ?[(\[]?(?:\.|\bdot\b)[)\]]? ?[A-Za-z0-9-]{2,}+")
-SPELLED_DOT = re.compile(r"(?<=[A-Za-z0-9_%+-]) ?[(\[]?\bdot\b[)\]]? ?$")
+NEXT_LABEL = re.compile(r" ?[(\[]?(?:\.|\b(?i:dot)\b)[)\]]? ?[A-Za-z0-9-]{2,}+")
+SPELLED_DOT = re.compile(r"(?<=[A-Za-z0-9_%+-]) ?[(\[]?\b(?i:dot)\b[)\]]? ?$")
 LONGEST_LOCAL, LONGEST_DOMAIN = 64, 253  # of a valid e-mail address
 SECRET = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+")
+# What a credential word assigns, whatever it is made of.
+ASSIGNED = re.compile(rf"(?i:\b{KEYWORD}s?)[\"']?(?: ?[=:] ?| is | )[\"']?(?P<value>[^\s\"']{{7,}}[^\s\"'.,;:!?*)\]])")
+# Document numbers, and account numbers that start with a country and may be spaced.
+DOCUMENT = re.compile(r"(?<![A-Za-z0-9])[A-Z]{0,3}[0-9]{6,10}[A-Z]?(?![A-Za-z0-9])")
+ACCOUNT = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,4})?(?![A-Za-z0-9])")
 SCORED_AT_ONCE = 20_000
 CONTEXTS = [
     re.compile(r"\b(?:tel|phone|call|mobile|fax|mail|contact|reach)\b"),
-    re.compile(r"\b(?:token|key|secret|password|passwd|pwd|auth|bearer|credential)\b"),
+    re.compile(rf"\b{KEYWORD}\b"),
     re.compile(r"\b(?:ssn|passport|iban|account|card|social|taxpayer|licence)\b"),
     re.compile(r"\b(?:version|isbn|page|pages|order|figure|year|build|dated|invoice|part|commit)\b"),
 ]
@@ -93,7 +99,7 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
         return []
     spans = [("email", *span) for span in _emails(text)]
     spans += [("ip", *m.span()) for m in IP.finditer(text)
-              if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+              if all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in m[0].split("."))]
     spans += [("card", *m.span()) for m in CARD.finditer(text)
               if 13 <= len(d := _digits(m[0]) if m.end() - m.start() <= 37 else "") <= 19 and luhn(d)]
     spans += [("phone", *m.span()) for m in PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
@@ -144,12 +150,25 @@ def _contacts(text: str) -> Iterator[tuple[int, int]]:
         yield from ((start, end) for start in starts for end in ends)
 
 
+def _secrets(text: str) -> set[tuple[int, int]]:
+    """Long mixed strings, and what follows a credential word."""
+    return {*(m.span() for m in SECRET.finditer(text)), *(m.span("value") for m in ASSIGNED.finditer(text))}
+
+
+def _checked_account(value: str) -> bool:
+    """Whether an account number's check digits hold: its letters count as 10 to 35, its first
+    four signs move to the end, and the number leaves 1 when divided by 97."""
+    value = value.replace(" ", "")
+    return 15 <= len(value) <= 34 and int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97 == 1
+
+
 def candidates(text: str) -> list[tuple[str, int, int]]:
     """Spans proposed by the generators; they may overlap."""
     if not MAYBE.search(text):
         return []
     return [*(("number", *span) for span in _numbers(text)), *(("contact", *span) for span in _contacts(text)),
-            *(("secret", *m.span()) for m in SECRET.finditer(text))]
+            *(("secret", *span) for span in _secrets(text)),
+            *(("identity", *m.span()) for kind in (DOCUMENT, ACCOUNT) for m in kind.finditer(text))]
 
 
 def features(text: str, name: str, start: int, end: int) -> list[float]:
@@ -175,7 +194,8 @@ def features(text: str, name: str, start: int, end: int) -> list[float]:
         len(groups[0]) if groups else 0, len(groups[-1]) if groups else 0,
         max(map(len, re.findall(r"[0-9]+", value)), default=0), value.count(")"),
         re.search(r"[0-9] [0-9]", value) is not None and "-" in value,
-        re.search(r"\bdot\b", value) is not None,
+        re.search(r"\b(?i:dot)\b", value) is not None,
+        name == "identity" and _checked_account(value), value.isalpha(), value.islower(),
         *(pattern.search(before) is not None for pattern in CONTEXTS),
     ]
 
@@ -189,7 +209,8 @@ def made_up_examples(rng: random.Random, n: int) -> list[tuple[str, int, int, in
         return "".join(rng.choice(chars) for _ in range(rng.randint(low, high or low)))
 
     number, lower = "0123456789", "abcdefghijklmnopqrstuvwxyz"
-    mixed = lower + lower.upper() + number
+    upper = lower.upper()
+    mixed = lower + upper + number
 
     def word():
         return some(lower, 2, 9)
@@ -197,7 +218,20 @@ def made_up_examples(rng: random.Random, n: int) -> list[tuple[str, int, int, in
     def password_like():
         return some(rng.choice(["0123456789abcdef", mixed, mixed + "-_", mixed + "+/"]), 20, rng.choice([64, 64, 64, 2000]))
 
+    def account():
+        body = some(upper, 2) + "00" + some(rng.choice([number, upper]), 4) + some(number, 8, 22)
+        check = next(c for c in range(2, 99) if _checked_account(f"{body[:2]}{c:02}{body[4:]}"))
+        value = f"{body[:2]}{check:02}{body[4:]}"
+        return rng.choice([value, " ".join(value[i:i + 4] for i in range(0, len(value), 4))])
+
     personal = [
+        (account, ["iban ", "account: ", "", "pay to "]),
+        (lambda: account().replace(" ", ""), ["iban ", "transfer to ", "", "pay to "]),
+        (lambda: some(upper, 0, 2) + some(number, 7, 9), ["passport ", "passport: ", "passport number "]),
+        (lambda: some(number, 10, 11), ["call ", "tel: ", "phone ", "mobile: "]),
+        (lambda: f"0{some(number, 2, 3)} {some(number, 3, 4)} {some(number, 4)}", ["call ", "tel: ", "phone "]),
+        (lambda: "".join(word() for _ in range(rng.randint(3, 5))), ['password = "', "password: ", "secret='", 'pwd="']),
+        (lambda: f"{word()} at {word()} dot com".upper(), ["mail ", "CONTACT ", ""]),
         (lambda: f"({some(number, 3)}) {some(number, 3)}-{some(number, 4)}", ["call ", "phone: ", "tel ", ""]),
         (lambda: f"{some(number, 3)}-{some(number, 3)}-{some(number, 4)}", ["call ", "mobile ", "fax: "]),
         (lambda: f"{some(number, 3)}-{some(number, 2)}-{some(number, 4)}", ["ssn ", "ssn: ", "social security ", ""]),
@@ -219,6 +253,9 @@ def made_up_examples(rng: random.Random, n: int) -> list[tuple[str, int, int, in
         (lambda: f"{word()}-{word()}-{some(number, 1, 4)}-{word()}", ["", "see "]),
         (lambda: f"{word()}/{word()}/{word()}{some(number, 1, 3)}/{word()}", ["", "in "]),
         (lambda: some("0123456789abcdef", 40), ["commit ", "commit: "]),
+        (lambda: some(lower, 8, 14), ["key ", "the secret ", "password ", "a token is ", "auth "]),
+        (lambda: some(upper, 1, 3) + some(number, 6, 10), ["", "model ", "part ", "order "]),
+        (lambda: " ".join([some(upper, 2) + some(number, 2), *(some(number, 4) for _ in range(4))]), ["", "part "]),
     ]
     examples = []
     for i in range(n):
@@ -236,7 +273,7 @@ def made_up_examples(rng: random.Random, n: int) -> list[tuple[str, int, int, in
     return examples
 
 
-def fit_pii(examples: int = 6000, precision: float = PRECISION, seed: int = 7) -> PiiModel:
+def fit_pii(examples: int = 7000, precision: float = PRECISION, seed: int = 7) -> PiiModel:
     """Fit the trees and set each generator's threshold on examples they have not seen.
 
     A candidate counts as personal if it is an example's identifier, not a part of it or more.

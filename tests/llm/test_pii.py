@@ -45,6 +45,27 @@ def test_long_runs_stay_fast():
         pii.candidates(text)
 
 
+def test_addresses_of_many_zeros():
+    assert pii.base_spans("0" * 5000 + ".1.2.3 x") == [("ip", 0, 5006)]
+    assert pii.base_spans("9" * 5000 + ".1.2.3") == []
+
+
+def test_high_recall_and_clean_texts():
+    """Made-up identifiers of every kind are found whole, and look-alikes are left alone."""
+    model = pii.fit_pii()
+    personal = ['password = "{correcthorsebatterystaple}"', "passport number {X1234567} of", "passport: {123456789}",
+                "mail {JOHN AT SITE DOT COM} now", "iban {GB82 WEST 1234 5698 7654 32} please",
+                "pay to {DE89370400440532013000}.", "call {5551234567} today", "tel: {020 7946 0958} or"]
+    clean = ["the password policy changed again", "the secret ingredient is patience", "a key difference between them",
+             "order 5551234567 shipped", "model AB123456 in stock", "he was at home. com", "token economies were studied"]
+    for text in personal:
+        start, end = text.index("{"), text.index("}") - 1
+        exact, added = pii.find_spans(model, [text.replace("{", "").replace("}", "")])[0]
+        assert any(a <= start and end <= b for _, a, b in exact + added), (text, exact, added)
+    for text, (exact, added) in zip(clean, pii.find_spans(model, clean)):
+        assert not exact + added, (text, exact, added)
+
+
 def test_added_spans_and_redaction(spark):
     texts = ['key token = "9f8e7d6c5b4a39281706f5e4d3c2b1a098765432" end', "call (555) 010-4477 today",
              "Version 2.0 of 2024-10-12, pages 12 14 18 22", None, "", "mail jo@site.example or 10.0.0.1"]

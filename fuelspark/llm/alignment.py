@@ -17,7 +17,7 @@ A is a byte-level BPE (JSON definition), B a SentencePiece model with byte fallb
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -170,11 +170,11 @@ def link_blocks(links: pa.ListArray) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def group_texts(a_ids: pa.ListArray, b_ids: pa.ListArray, links: pa.ListArray) -> list[str]:
+def group_texts(rows: pa.RecordBatch) -> list[str]:
     """Each row's groups as text: ids of A, a bar, ids of B; semicolons part the groups."""
-    (ids_a, _), (ids_b, _), (steps, link_ends) = _values(a_ids), _values(b_ids), _values(links)
+    (ids_a, _), (ids_b, _), (steps, link_ends) = (_values(rows.column(c)) for c in ("a_ids", "b_ids", "links"))
     if not len(steps):
-        return [""] * len(links)
+        return [""] * rows.num_rows
     starts = np.flatnonzero(steps == NEXT_BOTH)
     sizes_a, sizes_b = (np.add.reduceat(steps & side != 0, starts, dtype=np.int64) for side in (NEXT_A, NEXT_B))
     ends_a, ends_b = np.cumsum(sizes_a), np.cumsum(sizes_b)
@@ -190,8 +190,8 @@ def group_texts(a_ids: pa.ListArray, b_ids: pa.ListArray, links: pa.ListArray) -
     return ["".join(parts[x:y])[:-1] for x, y in zip(cuts, cuts[1:])]
 
 
-def _link_block(block: int, rows: pa.RecordBatch, keep: list[str]) -> dict[str, pa.Array]:
-    """One row for these documents: their kept columns, each id pair once with the number of
+def _link_block(block: int, rows: pa.RecordBatch, docs: pa.StructArray) -> dict[str, pa.Array]:
+    """One row for these documents: what is kept of them, each id pair once with the number of
     documents that hold it, and every document's pairs as places in that list."""
     (ids_a, _), (ids_b, _), (steps, link_ends) = (_values(rows.column(c)) for c in ("a_ids", "b_ids", "links"))
     at_a, at_b = (np.cumsum(steps & side != 0) - 1 for side in (NEXT_A, NEXT_B))
@@ -202,8 +202,7 @@ def _link_block(block: int, rows: pa.RecordBatch, keep: list[str]) -> dict[str,
     once = keys[starts]
     found = once & ((1 << 2 * ID_BITS) - 1)
     pairs, held = np.unique(found, return_counts=True)
-    lists = {"docs": pa.StructArray.from_arrays([rows.column(c) for c in keep], keep),
-             "pairs": pa.array(pairs), "held": pa.array(held, pa.int64()),
+    lists = {"docs": docs, "pairs": pa.array(pairs), "held": pa.array(held, pa.int64()),
              "uses": pa.array(np.searchsorted(pairs, found), pa.int32()),
              "times": pa.array(np.diff(np.append(starts, len(keys))), pa.int32()),
              "ends": pa.array(np.searchsorted(once >> 2 * ID_BITS, np.arange(1, rows.num_rows + 1)), pa.int32())}
@@ -212,20 +211,27 @@ def _link_block(block: int, rows: pa.RecordBatch, keep: list[str]) -> dict[str,
         for name, values in lists.items()}
 
 
-def link_support(aligned: DataFrame, keep: list[str]) -> DataFrame:
+def link_support(aligned: DataFrame, keep: list[str],
+                 texts: dict[str, Callable[[pa.RecordBatch], list[str]]] | None = None) -> DataFrame:
     """How the corpus supports each document's links: the ``keep`` columns, n_best (links
     whose count is the highest of their A id, ties included) and count_sum (over links).
 
     A link's count is the number of documents in ``aligned`` that hold its pair of ids.
+    ``texts`` adds string columns, worked out from the aligned rows while they are at hand.
     """
+    texts = texts or {}
     def blocks(batches):
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             for rows in link_blocks(batch.column("links")):
-                yield pa.RecordBatch.from_pydict(_link_block(block, batch.slice(*rows), keep))
+                part = batch.slice(*rows)
+                docs = pa.StructArray.from_arrays(
+                    [*(part.column(c) for c in keep), *(pa.array(f(part), pa.string()) for f in texts.values())],
+                    [*keep, *texts])
+                yield pa.RecordBatch.from_pydict(_link_block(block, part, docs))
                 block += 1
 
-    kept = T.StructType([aligned.schema[c] for c in keep])
+    kept = T.StructType([*(aligned.schema[c] for c in keep), *(T.StructField(c, T.StringType()) for c in texts)])
     fields = {"docs": kept, "pairs": T.LongType(), "held": T.LongType(), "uses": T.IntegerType(),
               "times": T.IntegerType(), "ends": T.IntegerType()}
     found = checkpoint(aligned.select(*keep, "a_ids", "b_ids", "links").mapInArrow(blocks, T.StructType(
@@ -245,7 +251,7 @@ def link_support(aligned: DataFrame, keep: list[str]) -> DataFrame:
                 docs, uses, times, ends, counts = (
                     batch.column(c)[row].values for c in ("docs", "uses", "times", "ends", "counts"))
                 uses, times, cuts = uses.to_numpy(), times.to_numpy(), np.append(0, ends.to_numpy())
-                columns = {c: docs.field(c) for c in keep}
+                columns = {c: docs.field(c) for c in kept.names}
                 for name, value in (("n_best", counts.field("best").to_numpy(zero_copy_only=False)),
                                     ("count_sum", counts.field("n").to_numpy())):
                     total = np.append(0, np.cumsum(value[uses] * times.astype(np.int64)))

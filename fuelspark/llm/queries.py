@@ -124,8 +124,9 @@ def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     ``tokenizer_dir`` defaults to the folder that TOKENIZER_DIR names.
     """
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    ids = _table(spark, tables_dir, "documents").select(
-        "doc_id", bpe.encoded(spark, file, F.col("text")).alias("ids"))
+    # Written first, so that the encoders' workers are free to take the decoding over.
+    ids = checkpoint(_table(spark, tables_dir, "documents").select(
+        "doc_id", bpe.encoded(spark, file, F.col("text")).alias("ids")))
     return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), _digest("ids").alias("ids_sha256"),
                       F.sha2(bpe.decoded(spark, file, F.col("ids")).cast("binary"), 256).alias("decoded_sha256"))
 
@@ -143,20 +144,16 @@ def aligned_tokenizers(spark: SparkSession, tables_dir: str, tokenizer_dir: str
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
 
-    @F.arrow_udf("string")
-    def groups_sha256(a_ids: pa.Array, b_ids: pa.Array, links: pa.Array) -> pa.Array:
-        texts = (text for rows in alignment.link_blocks(links) for text in alignment.group_texts(
-            a_ids.slice(*rows), b_ids.slice(*rows), links.slice(*rows)))
-        return pa.array([hashlib.sha256(t.encode()).hexdigest() if t else "" for t in texts], pa.string())
+    def groups_sha256(rows: pa.RecordBatch) -> list[str]:
+        return [hashlib.sha256(t.encode()).hexdigest() if t else "" for t in alignment.group_texts(rows)]
 
-    # Written once, so that the tokenizers do not share an executor's memory with what follows.
+    # Written first, so that the tokenizers' workers are free to take the next step over.
     aligned = checkpoint(alignment.aligned_documents(
         _table(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
         os.path.join(folder, "piece_bpe_32k.model")))
-    counted = aligned.withColumns({
-        "n_a": F.size("a_ids").cast("long"), "n_b": F.size("b_ids").cast("long"),
-        "n_links": F.size("links").cast("long"), "groups_sha256": groups_sha256("a_ids", "b_ids", "links")})
-    found = alignment.link_support(counted, ["doc_id", "n_a", "n_b", "n_links", "groups_sha256"])
+    counted = aligned.withColumns({"n_a": F.size("a_ids").cast("long"), "n_b": F.size("b_ids").cast("long"),
+                                   "n_links": F.size("links").cast("long")})
+    found = alignment.link_support(counted, ["doc_id", "n_a", "n_b", "n_links"], {"groups_sha256": groups_sha256})
     # Within a group every link but the first moves on by one token.
     return found.select("doc_id", "n_a", "n_b", (F.col("n_a") + F.col("n_b") - F.col("n_links")).alias("n_groups"),
                         "n_links", "n_best", "count_sum", "groups_sha256")

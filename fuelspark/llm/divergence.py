@@ -6,8 +6,8 @@ share in parts per billion, so that terms it never uses have one too. Two source
 the sum of (p - q)^2 / (p + q) over all kept terms. All arithmetic is exact.
 
 The sum is worked out by *pair tasks*: the kept terms of a language are dealt into buckets
-of bounded size, each source has one sorted array of (term number, count) per bucket, and a
-task merges the two arrays of a pair. A galloping intersection finds the terms both use;
+of bounded size, each source has one sorted array of (term number, count) per bucket, and the
+two arrays of each pair are merged where the bucket lies. A galloping intersection finds the terms both use;
 what is left over is used by one side only, and the rest of the bucket by neither, which
 all have the same price. So the work follows the terms in use, not the vocabulary.
 """
@@ -15,18 +15,18 @@ all have the same price. So the work follows the terms in use, not the vocabular
 from __future__ import annotations
 
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fuelspark.session import checkpoint
 
 BILLION = 1_000_000_000
-BUCKET_TERMS = 50_000
-HELD_TERMS = 1_000_000  # distinct terms a task holds before it hands its counts on
+BUCKET_TERMS = 10_000
+HELD_TERMS = 600_000  # distinct terms a task holds before it hands its counts on
 # Letters (any byte outside ASCII counts as one) in lower case; everything else cuts terms.
 _TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32
                     for b in range(256))
@@ -142,17 +142,23 @@ def merged_price(a: tuple, b: tuple, vocabulary: int, size: int) -> int:
                + price(p0, np.delete(q, at_b)).sum() + absent * price(p0, q0)[0])
 
 
-@F.arrow_udf(T.LongType())
-def _pair_price(a: pa.Array, b: pa.Array, total_a: pa.Array, total_b: pa.Array,
-                vocabulary: pa.Array, size: pa.Array) -> pa.Array:
+def _pair_tasks(rows: pa.Table) -> pa.Table:
+    """The price of every pair of sources in one bucket; each source's array comes once."""
     def side(cell, total):
         if not cell.is_valid:
             return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), total
-        return (cell.values.field("id").to_numpy(), cell.values.field("n").to_numpy(), total)
+        return cell.values.field("id").to_numpy(), cell.values.field("n").to_numpy(), total
 
-    numbers = zip(*(x.to_pylist() for x in (total_a, total_b, vocabulary, size)))
-    return pa.array([merged_price(side(x, ta), side(y, tb), v, n)
-                     for x, y, (ta, tb, v, n) in zip(a, b, numbers)], pa.int64())
+    rows = rows.sort_by("source").combine_chunks()
+    names = rows.column("source").to_pylist()
+    sides = [side(cell, total) for cell, total in zip(rows.column("terms"), rows.column("total").to_pylist())]
+    vocabulary, size = rows.column("vocabulary")[0].as_py(), rows.column("size")[0].as_py()
+    pairs = list(combinations(range(len(names)), 2))
+    return pa.table({
+        "lang": pa.array([rows.column("lang")[0].as_py()] * len(pairs), pa.string()),
+        "a": pa.array([names[i] for i, _ in pairs], pa.string()),
+        "b": pa.array([names[j] for _, j in pairs], pa.string()),
+        "value": pa.array([merged_price(sides[i], sides[j], vocabulary, size) for i, j in pairs], pa.int64())})
 
 
 def _ranked(rows: DataFrame, top: int | None = None) -> DataFrame:
@@ -178,12 +184,7 @@ def pair_divergence(groups: DataFrame, kept: DataFrame, bucket_terms: int = BUCK
     sides = checkpoint(groups.join(totals, ["lang", "source"], "left").join(sizes, "lang")
                        .join(languages, "lang").join(arrays.drop("part"), ["lang", "source", "bucket"], "left")
                        .withColumn("total", F.coalesce("total", F.lit(0))))
-    left = sides.withColumnsRenamed({"source": "a", "terms": "terms_a", "total": "total_a"})
-    right = sides.select("lang", "bucket", F.col("source").alias("b"), F.col("terms").alias("terms_b"),
-                         F.col("total").alias("total_b"))
-    priced = (left.join(right, ["lang", "bucket"]).where("a < b")
-              .select("lang", "a", "b", _pair_price("terms_a", "terms_b", "total_a", "total_b",
-                                                    "vocabulary", "size").alias("value"))
+    priced = (sides.groupBy("lang", "bucket").applyInArrow(_pair_tasks, "lang string, a string, b string, value long")
               .groupBy("lang", "a", "b").agg(F.sum("value").alias("value")))
     pairs = groups.select("lang", F.col("source").alias("a")).join(
         groups.select("lang", F.col("source").alias("b")), "lang").where("a < b")

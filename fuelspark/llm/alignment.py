@@ -27,13 +27,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fuelspark.llm.bpe import BpeTokenizer, token_bytes
+from fuelspark.llm.bpe import SMALL_BLOCK, SMALL_MEMORY, BpeTokenizer, token_bytes
 from fuelspark.llm.text_arrays import per_worker, slabs
 from fuelspark.llm.word_memory import WordMemory, split_words
 from fuelspark.session import checkpoint
 
-BLOCK_CHARS = 1_500_000
-BLOCK_LINKS = 1_000_000  # handled together, or those of one longer text
+BLOCK_LINKS = 500_000  # handled together, or those of one longer text
 ID_BITS = 21  # of each token id in a packed id pair
 NEXT_A, NEXT_B, NEXT_BOTH = 1, 2, 3
 GROUP = bytes([NEXT_BOTH])
@@ -82,7 +81,7 @@ class PairTokenizer:
     def __init__(self, definition: str, model: bytes):
         import sentencepiece
 
-        self.tokens_a = BpeTokenizer(definition, specials=False)
+        self.tokens_a = BpeTokenizer(definition, specials=False, memory_bytes=0)
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         names = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
         self.piece_bytes = [bytes([int(name[3:5], 16)]) if self.pieces.is_byte(i)
@@ -90,7 +89,7 @@ class PairTokenizer:
         self.space = self.pieces.piece_to_id("▁")
         self.lengths_a = np.array([len(t) for t in token_bytes(definition)])
         self.lengths_b = np.array([len(t) for t in self.piece_bytes])
-        self.memory = WordMemory(lambda words: self._encode([" " + w for w in words]))
+        self.memory = WordMemory(lambda words: self._encode([" " + w for w in words]), SMALL_MEMORY)
 
     def _encode(self, strings: list[str]) -> list[bytes]:
         """Both tokenizers' ids of strings that are empty or start with a space."""
@@ -143,7 +142,7 @@ def aligned_documents(docs: DataFrame, byte_file: str, piece_file: str) -> DataF
         tokenizer = per_worker(("pair", zlib.crc32(definition.encode()), zlib.crc32(model)),
                                lambda: PairTokenizer(definition, model))
         for batch in batches:
-            for first, texts in slabs(batch.column("text").to_pylist(), BLOCK_CHARS):
+            for first, texts in slabs(batch.column("text").to_pylist(), SMALL_BLOCK):
                 columns = {"doc_id": batch.column("doc_id").slice(first, len(texts))}
                 for name, (values, ends) in tokenizer.align(texts).items():
                     columns[name] = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))

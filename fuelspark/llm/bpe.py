@@ -23,13 +23,14 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from fuelspark.llm.text_arrays import per_worker, slabs
-from fuelspark.llm.word_memory import WordMemory, split_words
+from fuelspark.llm.word_memory import MEMORY_BYTES, WordMemory, split_words
 
 # The split pattern of byte-level BPE: contractions, letters, digits, other signs, white space.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
 BLOCK_CHARS = 3_000_000  # texts encoded together
+SMALL_BLOCK, SMALL_MEMORY = 1_000_000, 64 << 20  # where the ids themselves fill the executor
 
 
 def byte_signs() -> list[str]:
@@ -149,7 +150,7 @@ class BpeTokenizer:
     otherwise they are ordinary text.
     """
 
-    def __init__(self, definition: str, specials: bool = True):
+    def __init__(self, definition: str, specials: bool = True, memory_bytes: int = MEMORY_BYTES):
         parts = json.loads(definition)
         model, split = parts["model"], parts["pre_tokenizer"]
         added = parts.get("added_tokens") or []
@@ -169,7 +170,7 @@ class BpeTokenizer:
         if specials and self.special_ids:
             names = sorted(self.special_ids, key=len, reverse=True)
             self.special = regex.compile("(" + "|".join(map(regex.escape, names)) + ")")
-        self.memory = WordMemory(lambda words: self.encode_strings([" " + w for w in words]))
+        self.memory = WordMemory(lambda words: self.encode_strings([" " + w for w in words]), memory_bytes)
 
     def encode_strings(self, strings: list[str]) -> list[bytes]:
         """Ids of each string as little-endian 32-bit integers, without the memory."""
@@ -212,10 +213,10 @@ class BpeTokenizer:
         return [head + tail for head, tail in zip(heads, self.memory(words))]
 
 
-def worker_tokenizer(definition: str, specials: bool = True) -> BpeTokenizer:
+def worker_tokenizer(definition: str, specials: bool = True, memory_bytes: int = MEMORY_BYTES) -> BpeTokenizer:
     """The tokenizer of this definition that the Python worker keeps, with its word memory."""
-    return per_worker(("bpe", zlib.crc32(definition.encode()), specials),
-                      lambda: BpeTokenizer(definition, specials))
+    return per_worker(("bpe", zlib.crc32(definition.encode()), specials, memory_bytes),
+                      lambda: BpeTokenizer(definition, specials, memory_bytes))
 
 
 def encoded(spark: SparkSession, tokenizer_file: str, text: Column, specials: bool = True) -> Column:
@@ -228,8 +229,8 @@ def encoded(spark: SparkSession, tokenizer_file: str, text: Column, specials: bo
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        tokenizer, ids = worker_tokenizer(shared.value, specials), []
-        for _, part in slabs(texts.to_pylist(), BLOCK_CHARS):
+        tokenizer, ids = worker_tokenizer(shared.value, specials, SMALL_MEMORY), []
+        for _, part in slabs(texts.to_pylist(), SMALL_BLOCK):
             ids += tokenizer.encode(part)
         offsets = np.concatenate(([0], np.cumsum([len(i) // 4 for i in ids]))).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), "<i4")))

@@ -12,6 +12,7 @@ import types
 from collections.abc import Callable, Iterator
 
 import numpy as np
+from pyspark import TaskContext
 
 SLAB_CHARS = 1_000_000
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -23,13 +24,19 @@ def per_worker(key, build: Callable):
     """A value built once per Python worker process and kept for its later tasks.
 
     Functions reach the workers by value, so their module's globals start afresh with
-    each task; what is costly to build is kept in a module of its own instead.
+    each task; what is costly to build is kept in a module of its own instead. When another
+    stage takes the worker over, the values that only the earlier stage used are let go.
     """
     name = "_fuelspark_kept"
-    kept = sys.modules.setdefault(name, types.ModuleType(name)).__dict__
-    if key not in kept:
-        kept[key] = build()
-    return kept[key]
+    module = sys.modules.setdefault(name, types.ModuleType(name))
+    kept = module.__dict__.setdefault("values", {})
+    task = TaskContext.get()
+    stage = task.stageId() if task else None
+    for other in [k for k, (used, _) in kept.items() if used != stage and k != key]:
+        del kept[other]
+    value = kept[key][1] if key in kept else build()
+    kept[key] = (stage, value)
+    return value
 
 
 def slabs(texts: list[str], chars: int = SLAB_CHARS) -> Iterator[tuple[int, list[str]]]:

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fuelspark.llm.bpe import SMALL_BLOCK, SMALL_MEMORY, BpeTokenizer, token_bytes
-from fuelspark.llm.text_arrays import per_worker, slabs
+from fuelspark.llm.text_arrays import arrow_batches, per_worker, slabs
 from fuelspark.llm.word_memory import WordMemory, split_words
 from fuelspark.session import checkpoint
 
@@ -36,7 +36,9 @@ BLOCK_LINKS = 500_000  # handled together, or those of one longer text
 ID_BITS = 21  # of each token id in a packed id pair
 NEXT_A, NEXT_B, NEXT_BOTH = 1, 2, 3
 GROUP = bytes([NEXT_BOTH])
-PIECE, BROKEN = 1 << 30, 1 << 31  # marks on packed ids: from tokenizer B; bytes not the text's
+# Marks on packed ids: first of a group; from tokenizer B; bytes not the text's.
+FIRST, PIECE, BROKEN = 1 << 29, 1 << 30, 1 << 31
+DOC_ROWS, BLOCK_ROWS = 2000, 1  # sent to Python at once
 
 
 def link_steps(a: list[int], b: list[int]) -> bytearray:
@@ -76,7 +78,11 @@ def link_steps(a: list[int], b: list[int]) -> bytearray:
 
 
 class PairTokenizer:
-    """Encodes texts by both tokenizers at once, with one word memory for both."""
+    """Encodes texts by both tokenizers at once, with one word memory for both.
+
+    Tokens of both sides end with each word, so links never leave a word, and the memory
+    holds words that are aligned already.
+    """
 
     def __init__(self, definition: str, model: bytes):
         import sentencepiece
@@ -92,16 +98,30 @@ class PairTokenizer:
         self.memory = WordMemory(lambda words: self._encode([" " + w for w in words]), SMALL_MEMORY)
 
     def _encode(self, strings: list[str]) -> list[bytes]:
-        """Both tokenizers' ids of strings that are empty or start with a space."""
+        """Packed ids, in the order of their links, of strings that are empty or start with a
+        space. In a group's first link the id of A comes before that of B."""
         found = self.pieces.encode([s[1:] for s in strings], num_threads=1)
         # The model puts a space before each string, but not before an empty one.
         found = [ids or [self.space] * len(s) for s, ids in zip(strings, found)]
-        flat = np.fromiter(chain.from_iterable(found), dtype="<u4") + np.uint32(PIECE)
-        joined, out, end = flat.tobytes(), [], 0
-        for string, ids, pieces in zip(strings, self.tokens_a.encode_strings(strings), found):
-            start, end = end, end + 4 * len(pieces)
-            same = b"".join([self.piece_bytes[i] for i in pieces]) == string.encode("utf-8", "surrogatepass")
-            out.append(ids + joined[start:end] + (b"" if same else np.uint32(BROKEN).tobytes()))
+        spelled = [b"".join([self.piece_bytes[i] for i in ids]) == s.encode("utf-8", "surrogatepass")
+                   for s, ids in zip(strings, found)]
+        packed_a = list(compress(self.tokens_a.encode_strings(strings), spelled))
+        found = list(compress(found, spelled))
+        ids_a = np.frombuffer(b"".join(packed_a), dtype="<u4")
+        ids_b = np.fromiter(chain.from_iterable(found), dtype="<u4")
+        steps = np.frombuffer(link_steps(np.cumsum(self.lengths_a[ids_a]).tolist(),
+                                         np.cumsum(self.lengths_b[ids_b]).tolist()), dtype=np.int8)
+        both = steps == NEXT_BOTH
+        at = np.arange(len(steps)) + np.cumsum(both) - both
+        new_a, new_b = steps & NEXT_A != 0, steps & NEXT_B != 0
+        packed = np.empty(len(ids_a) + len(ids_b), dtype="<u4")
+        packed[at[new_a]] = ids_a + both[new_a] * np.uint32(FIRST)
+        packed[(at + both)[new_b]] = ids_b + np.uint32(PIECE)
+        joined, end, out = packed.tobytes(), 0, []
+        sizes = iter([len(a) + 4 * len(b) for a, b in zip(packed_a, found)])
+        for good in spelled:
+            start, end = end, end + (next(sizes) if good else 0)
+            out.append(joined[start:end] if good else np.uint32(BROKEN).tobytes())
         return out
 
     def align(self, texts: list[str]) -> dict[str, tuple[np.ndarray, np.ndarray]]:
@@ -115,14 +135,13 @@ class PairTokenizer:
         if (broken := ids >= BROKEN).any():
             good = ~np.isin(text, text[broken])
             ids, text = ids[good], text[good]
-        from_b = ids >= PIECE
-        ids_a, ids_b = ids[~from_b].astype(np.int32), (ids[from_b] - np.uint32(PIECE)).astype(np.int32)
-        steps = np.frombuffer(link_steps(np.cumsum(self.lengths_a[ids_a]).tolist(),
-                                         np.cumsum(self.lengths_b[ids_b]).tolist()), dtype=np.int8)
-        bounds = np.arange(len(texts) + 1)
-        ends_a, ends_b = (np.searchsorted(text[side], bounds) for side in (~from_b, from_b))
-        links = np.append(np.flatnonzero(steps & NEXT_A), len(steps))[ends_a]
-        return {"a_ids": (ids_a, ends_a), "b_ids": (ids_b, ends_b), "links": (steps, links)}
+        from_b, first = ids & PIECE != 0, ids & FIRST != 0
+        steps = np.where(from_b, NEXT_B, NEXT_A).astype(np.int8)
+        steps[first] = NEXT_BOTH
+        new_link = np.append(True, ~first[:-1])[:len(ids)]  # not the id of B in a group's first link
+        ids = (ids & np.uint32(FIRST - 1)).astype(np.int32)
+        return {name: (values[kept], np.searchsorted(text[kept], np.arange(len(texts) + 1)))
+                for name, values, kept in (("a_ids", ids, ~from_b), ("b_ids", ids, from_b), ("links", steps, new_link))}
 
 
 def aligned_documents(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
@@ -149,9 +168,11 @@ def aligned_documents(docs: DataFrame, byte_file: str, piece_file: str) -> DataF
                 yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInArrow(run, T.StructType([
-        rows.schema["doc_id"], T.StructField("a_ids", T.ArrayType(T.IntegerType())),
-        T.StructField("b_ids", T.ArrayType(T.IntegerType())), T.StructField("links", T.ArrayType(T.ByteType()))]))
+    # Written at once, so that the tokenizers' workers are free to take the next step over.
+    with arrow_batches(docs.sparkSession, DOC_ROWS):
+        return checkpoint(rows.mapInArrow(run, T.StructType([
+            rows.schema["doc_id"], T.StructField("a_ids", T.ArrayType(T.IntegerType())),
+            T.StructField("b_ids", T.ArrayType(T.IntegerType())), T.StructField("links", T.ArrayType(T.ByteType()))])))
 
 
 def _values(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -233,8 +254,10 @@ def link_support(aligned: DataFrame, keep: list[str],
     kept = T.StructType([*(aligned.schema[c] for c in keep), *(T.StructField(c, T.StringType()) for c in texts)])
     fields = {"docs": kept, "pairs": T.LongType(), "held": T.LongType(), "uses": T.IntegerType(),
               "times": T.IntegerType(), "ends": T.IntegerType()}
-    found = checkpoint(aligned.select(*keep, "a_ids", "b_ids", "links").mapInArrow(blocks, T.StructType(
-        [T.StructField("block", T.LongType()), *[T.StructField(n, T.ArrayType(t)) for n, t in fields.items()]])))
+    spark, listed = aligned.sparkSession, aligned.select(*keep, "a_ids", "b_ids", "links")
+    with arrow_batches(spark, DOC_ROWS):
+        found = checkpoint(listed.mapInArrow(blocks, T.StructType(
+            [T.StructField("block", T.LongType()), *[T.StructField(n, T.ArrayType(t)) for n, t in fields.items()]])))
 
     listed = found.select("block", F.posexplode(F.arrays_zip("pairs", "held")).alias("at", "pair"))
     listed = listed.select("block", "at", F.col("pair.pairs").alias("pair"), F.col("pair.held").alias("held"))
@@ -259,5 +282,6 @@ def link_support(aligned: DataFrame, keep: list[str],
 
     linked = found.select("block", "docs", "uses", "times", "ends").join(known, "block", "left").select(
         "docs", "uses", "times", "ends", F.coalesce("counts", F.array().cast(known.schema["counts"].dataType)).alias("counts"))
-    return linked.mapInArrow(settle, T.StructType([
-        *kept.fields, T.StructField("n_best", T.LongType()), T.StructField("count_sum", T.LongType())]))
+    with arrow_batches(spark, BLOCK_ROWS):
+        return checkpoint(linked.mapInArrow(settle, T.StructType([
+            *kept.fields, T.StructField("n_best", T.LongType()), T.StructField("count_sum", T.LongType())])))

@@ -10,9 +10,11 @@ from __future__ import annotations
 import sys
 import types
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 from pyspark import TaskContext
+from pyspark.sql import SparkSession
 
 SLAB_CHARS = 1_000_000
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -39,6 +41,21 @@ def per_worker(key, build: Callable):
     return value
 
 
+@contextmanager
+def arrow_batches(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Send at most ``rows`` rows at once to Python workers in jobs that run inside the block.
+
+    Spark's own 10,000 rows fill an executor's memory when each holds long arrays.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
+
 def slabs(texts: list[str], chars: int = SLAB_CHARS) -> Iterator[tuple[int, list[str]]]:
     """(index of the first text, texts) for runs of texts of about ``chars`` characters."""
     first, size = 0, 0

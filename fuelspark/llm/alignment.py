@@ -27,18 +27,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fuelspark.llm.bpe import SMALL_BLOCK, SMALL_MEMORY, BpeTokenizer, token_bytes
+from fuelspark.llm.bpe import SMALL_MEMORY, BpeTokenizer, token_bytes
 from fuelspark.llm.text_arrays import arrow_batches, per_worker, slabs
 from fuelspark.llm.word_memory import WordMemory, split_words
 from fuelspark.session import checkpoint
 
+BLOCK_CHARS = 2_000_000  # encoded together
 BLOCK_LINKS = 500_000  # handled together, or those of one longer text
 ID_BITS = 21  # of each token id in a packed id pair
 NEXT_A, NEXT_B, NEXT_BOTH = 1, 2, 3
 GROUP = bytes([NEXT_BOTH])
 # Marks on packed ids: first of a group; from tokenizer B; bytes not the text's.
 FIRST, PIECE, BROKEN = 1 << 29, 1 << 30, 1 << 31
-DOC_ROWS, BLOCK_ROWS = 2000, 1  # sent to Python at once
+DOC_ROWS, BLOCK_ROWS = 600, 1  # sent to Python at once
 
 
 def link_steps(a: list[int], b: list[int]) -> bytearray:
@@ -161,7 +162,7 @@ def aligned_documents(docs: DataFrame, byte_file: str, piece_file: str) -> DataF
         tokenizer = per_worker(("pair", zlib.crc32(definition.encode()), zlib.crc32(model)),
                                lambda: PairTokenizer(definition, model))
         for batch in batches:
-            for first, texts in slabs(batch.column("text").to_pylist(), SMALL_BLOCK):
+            for first, texts in slabs(batch.column("text").to_pylist(), BLOCK_CHARS):
                 columns = {"doc_id": batch.column("doc_id").slice(first, len(texts))}
                 for name, (values, ends) in tokenizer.align(texts).items():
                     columns[name] = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
@@ -222,13 +223,13 @@ def _link_block(block: int, rows: pa.RecordBatch, docs: pa.StructArray) -> dict[
     once = keys[starts]
     found = once & ((1 << 2 * ID_BITS) - 1)
     pairs, held = np.unique(found, return_counts=True)
-    lists = {"docs": docs, "pairs": pa.array(pairs), "held": pa.array(held, pa.int64()),
-             "uses": pa.array(np.searchsorted(pairs, found), pa.int32()),
-             "times": pa.array(np.diff(np.append(starts, len(keys))), pa.int32()),
-             "ends": pa.array(np.searchsorted(once >> 2 * ID_BITS, np.arange(1, rows.num_rows + 1)), pa.int32())}
+    lists = {"docs": docs, "pairs": pa.array(pairs), "held": pa.array(held, pa.int64())}
+    packed = {"uses": np.searchsorted(pairs, found), "times": np.diff(np.append(starts, len(keys))),
+              "ends": np.searchsorted(once >> 2 * ID_BITS, np.arange(1, rows.num_rows + 1))}
     return {"block": pa.array([block])} | {
         name: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-        for name, values in lists.items()}
+        for name, values in lists.items()
+    } | {name: pa.array([values.astype("<i4").tobytes()], pa.binary()) for name, values in packed.items()}
 
 
 def link_support(aligned: DataFrame, keep: list[str],
@@ -252,12 +253,13 @@ def link_support(aligned: DataFrame, keep: list[str],
                 block += 1
 
     kept = T.StructType([*(aligned.schema[c] for c in keep), *(T.StructField(c, T.StringType()) for c in texts)])
-    fields = {"docs": kept, "pairs": T.LongType(), "held": T.LongType(), "uses": T.IntegerType(),
-              "times": T.IntegerType(), "ends": T.IntegerType()}
+    lists = {"docs": kept, "pairs": T.LongType(), "held": T.LongType()}
+    packed = ["uses", "times", "ends"]  # 32-bit numbers that only Python reads
     spark, listed = aligned.sparkSession, aligned.select(*keep, "a_ids", "b_ids", "links")
     with arrow_batches(spark, DOC_ROWS):
         found = checkpoint(listed.mapInArrow(blocks, T.StructType(
-            [T.StructField("block", T.LongType()), *[T.StructField(n, T.ArrayType(t)) for n, t in fields.items()]])))
+            [T.StructField("block", T.LongType()), *[T.StructField(n, T.ArrayType(t)) for n, t in lists.items()],
+             *[T.StructField(n, T.BinaryType()) for n in packed]])))
 
     listed = found.select("block", F.posexplode(F.arrays_zip("pairs", "held")).alias("at", "pair"))
     listed = listed.select("block", "at", F.col("pair.pairs").alias("pair"), F.col("pair.held").alias("held"))
@@ -270,9 +272,9 @@ def link_support(aligned: DataFrame, keep: list[str],
     def settle(batches):
         for batch in batches:
             for row in range(batch.num_rows):
-                docs, uses, times, ends, counts = (
-                    batch.column(c)[row].values for c in ("docs", "uses", "times", "ends", "counts"))
-                uses, times, cuts = uses.to_numpy(), times.to_numpy(), np.append(0, ends.to_numpy())
+                docs, counts = (batch.column(c)[row].values for c in ("docs", "counts"))
+                uses, times, ends = (np.frombuffer(batch.column(c)[row].as_buffer(), "<i4") for c in packed)
+                cuts = np.append(0, ends)
                 columns = {c: docs.field(c) for c in kept.names}
                 for name, value in (("n_best", counts.field("best").to_numpy(zero_copy_only=False)),
                                     ("count_sum", counts.field("n").to_numpy())):
@@ -280,8 +282,8 @@ def link_support(aligned: DataFrame, keep: list[str],
                     columns[name] = pa.array(np.diff(total[cuts]), pa.int64())
                 yield pa.RecordBatch.from_pydict(columns)
 
-    linked = found.select("block", "docs", "uses", "times", "ends").join(known, "block", "left").select(
-        "docs", "uses", "times", "ends", F.coalesce("counts", F.array().cast(known.schema["counts"].dataType)).alias("counts"))
+    linked = found.select("block", "docs", *packed).join(known, "block", "left").select(
+        "docs", *packed, F.coalesce("counts", F.array().cast(known.schema["counts"].dataType)).alias("counts"))
     with arrow_batches(spark, BLOCK_ROWS):
         return checkpoint(linked.mapInArrow(settle, T.StructType([
             *kept.fields, T.StructField("n_best", T.LongType()), T.StructField("count_sum", T.LongType())])))

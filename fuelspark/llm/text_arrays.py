@@ -7,6 +7,7 @@ never cut; one that is longer than a slab forms a slab of its own.
 
 from __future__ import annotations
 
+import ctypes
 import sys
 import types
 from collections.abc import Callable, Iterator
@@ -34,13 +35,21 @@ def per_worker(key, build: Callable):
     kept = module.__dict__.setdefault("values", {})
     task = TaskContext.get()
     stage = task.stageId() if task else None
-    for other in [k for k, (used, _) in kept.items() if used != stage and k != key]:
-        del kept[other]
+    if others := [k for k, (used, _) in kept.items() if used != stage and k != key]:
+        for other in others:
+            del kept[other]
+        _return_memory()
     value = kept[key][1] if key in kept else build()
     kept[key] = (stage, value)
     return value
 
 
+def _return_memory() -> None:
+    """Give freed memory back to the system, where the C library can (glibc)."""
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 @contextmanager
 def arrow_batches(spark: SparkSession, rows: int) -> Iterator[None]:
     """Send at most ``rows`` rows at once to Python workers in jobs that run inside the block.

@@ -108,6 +108,9 @@ def close_fingerprints(prints: DataFrame, max_bits: int = 2, crowded: int = CROW
 
     Each returned link is within the distance. Of fingerprints in crowded cells only as
     many links are returned as it takes to connect them.
+
+    The joins on cells are sort-merge joins by name: Spark sizes an exploded table by the
+    table before it, and would send every cell of every fingerprint through the driver.
     """
     if max_bits % 2:
         raise ValueError("max_bits must be even")
@@ -115,11 +118,11 @@ def close_fingerprints(prints: DataFrame, max_bits: int = 2, crowded: int = CROW
     segments = SEGMENTS if steps < 2 else SEGMENTS // 2
     cells = prints.select("fp", F.explode(_grid_cells(F.col("fp"), steps, segments)).alias("cell"))
     shared = cells.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1")
-    members = checkpoint(cells.join(shared, "cell"))
+    members = checkpoint(cells.join(shared.hint("merge"), "cell"))
 
     few = members.where(F.col("n") <= crowded)
     pairs = (few.select("cell", F.col("fp").alias("a"))
-             .join(few.select("cell", F.col("fp").alias("b")), "cell")
+             .join(few.select("cell", F.col("fp").alias("b")).hint("merge"), "cell")
              .where((F.col("a") < F.col("b"))
                     & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
              .select("a", "b"))
@@ -130,7 +133,7 @@ def close_fingerprints(prints: DataFrame, max_bits: int = 2, crowded: int = CROW
                     .alias("cell")))
     least = fine.groupBy("cell").agg(F.min("fp").alias("b"), F.max("fp").alias("most")) \
         .where("b < most").select("cell", "b")
-    stars = fine.join(least, "cell").where("fp <> b").select(F.col("fp").alias("a"), "b")
+    stars = fine.join(least.hint("merge"), "cell").where("fp <> b").select(F.col("fp").alias("a"), "b")
     return pairs.union(stars).distinct()
 
 

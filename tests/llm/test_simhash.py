@@ -88,6 +88,20 @@ def test_links_connect_the_same_groups_in_crowded_cells(spark):
             assert [found[v] for v in ordered] == want
 
 
+def test_cells_are_never_broadcast(spark, monkeypatch, capsys):
+    plans = []
+
+    def keep(df):
+        df.explain()
+        plans.append(capsys.readouterr().out)
+        return df
+
+    monkeypatch.setattr(simhash, "checkpoint", keep)
+    keep(simhash.close_fingerprints(spark.range(100).selectExpr("id AS fp")))
+    assert len(plans) == 2
+    assert all("SortMergeJoin" in plan and "BroadcastHashJoin" not in plan for plan in plans)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicates(docs).collect() == []

@@ -76,13 +76,28 @@ def test_a_repeated_write_restores_its_lost_snapshots(spark, scratch):
         sinks.write_snapshots(spark, rows, path)
     before = table(spark, path)
     # As after a crash in the middle of the second write.
-    os.rename(os.path.join(path, "snapshot_date=2026-01-02", "region_slug=A", "snapshot_time=19-00"),
-              os.path.join(scratch, "lost"))
+    os.rename(os.path.join(path, "write=2"), os.path.join(scratch, "lost"))
     assert len(table(spark, path)) == 1
     sinks.write_snapshots(spark, evening, path)
     assert table(spark, path) == before
 
 
+def test_files_follow_the_data_not_the_number_of_snapshots(spark, scratch):
+    path = os.path.join(scratch, "history")
+    rows = spark.range(6000).selectExpr(
+        "concat('R', id % 50) AS region_slug", "concat('2026-01-0', 1 + id % 3) AS snapshot_date",
+        "concat(lpad(id % 20, 2, '0'), '-00') AS snapshot_time", "cast(id AS int) AS line_no",
+        "concat('S', id) AS station")
+    sinks.write_snapshots(spark, rows, path)
+    stored = sinks.read_history(spark, path)
+    assert stored.count() == 6000
+    per_snapshot = (stored.withColumn("file", F.input_file_name())
+                    .groupBy("region_slug", "snapshot_date", "snapshot_time")
+                    .agg(F.countDistinct("file").alias("files")).collect())
+    assert len(per_snapshot) == 300 and {r.files for r in per_snapshot} == {1}
+    assert len(stored.inputFiles()) < 30
+
+
 def test_an_archived_file_never_replaces_a_capture(spark, scratch):
     path = os.path.join(scratch, "history")
     taken = datetime(2026, 1, 2, 12, 0, 5, tzinfo=timezone.utc)

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from fuelspark.plans import jobs
-from fuelspark.sources import sinks
+from fuelspark.sources import sinks, site
 from fuelspark.sources.site import publish_site
 from fuelspark.streaming import geocode_cache, ingest
 
@@ -55,6 +55,17 @@ def test_published_files(spark, scratch):
     assert again["latest_A.csv"] == again["gas_A_2026-01-03_07-00.csv"] and b"2.22" in again["latest_A.csv"]
 
 
+def test_listed_files_share_tasks(spark, scratch):
+    for i in range(1000):
+        with open(os.path.join(scratch, f"{i}.csv"), "w") as file:
+            file.write("x" * i)
+    usual = spark.conf.get(site.OPEN_COST)
+    listed = site._listed(spark, scratch)
+    assert listed.where("length(file_name) > 4").agg(F.sum("size_bytes")).first()[0] == sum(range(1000))
+    assert len(listed.inputFiles()) <= spark.sparkContext.defaultParallelism + 1
+    assert spark.conf.get(site.OPEN_COST) == usual
+
+
 def test_no_key_is_looked_up_twice(spark, data_dir, scratch, monkeypatch):
     tables = os.path.join(data_dir, "sf0.001")
     manifests = pq.read_table(os.path.join(tables, "capture_manifests.parquet"))

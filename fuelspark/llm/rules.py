@@ -1,11 +1,12 @@
 """Quality rules: repetition and length counts, and n-gram perplexity within bands.
 
-The language model is a modified Kneser-Ney model over characters. Characters are folded
-into 64 classes (letters, digits, white space, common signs, and hashed classes for the
-rest), so an n-gram of order 4 is a 24-bit number: the model's size is bounded by the
-alphabet, not by the corpus, and it can be shared with every executor. Spark counts the
-n-grams of all documents; each order is kept as a sorted array of n-gram codes with the
-probability beside each code, and a second array for the weight of unseen continuations.
+The language model is a modified Kneser-Ney model over the bytes of the text in UTF-8, with
+A-Z read as a-z, all digits as one and all white space as one. Every other character of any
+script counts as itself. An n-gram of order 4 is a 32-bit number, and few of them occur in
+UTF-8: the model's size is bounded by the characters in use, not by the corpus, and it can be
+shared with every executor. Spark counts the n-grams of all documents; each order is kept as a
+sorted array of n-gram codes with the probability beside each code, and a second array for the
+weight of unseen continuations.
 
 A document's perplexity is compared with its own language: documents far below the lower
 quartile (boilerplate, loops) or far above the upper one (noise) are rejected.
@@ -19,12 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelspark.llm.text_arrays import (
-    code_points, hash_runs, is_space, mix, owners, per_worker, runs, slabs,
+    code_points, hash_runs, is_space, mix, owners, runs, slabs,
 )
 from fuelspark.session import checkpoint
 
 ORDER = 4
-BITS = 6
+BITS = 8
 WINDOW = 5
 SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\r\x0b\x0c"
@@ -34,32 +35,29 @@ NOISE = 1.5  # of one character's log probability, about
 
 
 def _classes() -> np.ndarray:
-    """The class of every code point: 0 white space, 1-26 a-z, 27 digits, 28-42 signs."""
-    def build():
-        table = (np.arange(0x110000) * 2654435761 >> 7) % 21 + 43
-        for i, sign in enumerate(".,;:!?'\"()-/=|_"):
-            table[ord(sign)] = 28 + i
-        for i in range(26):
-            table[[65 + i, 97 + i]] = 1 + i
-        table[48:58] = 27
-        table[[32, *range(9, 14), 0x85, 0xA0]] = 0
-        return table.astype(np.uint32)
-    return per_worker("perplexity_classes", build)
+    """The class of every byte: 0 is white space."""
+    table = np.arange(256, dtype=np.uint32)
+    table[65:91] += 32
+    table[48:58] = 48
+    table[[32, *range(9, 14)]] = 0
+    table[0] = 32
+    return table
 
 
 def gram_codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """(codes, starts): the n-gram ending at each character; texts begin after white space."""
-    codes, starts = code_points(texts)
-    classes = _classes()[codes]  # the line feed after each text is white space
+    """(codes, starts): the n-gram ending at each byte; texts begin after white space."""
+    parts = [text.encode("utf-8", "surrogatepass") + b"\n" for text in texts]
+    starts = np.concatenate(([0], np.cumsum([len(part) for part in parts], dtype=np.int64)))
+    classes = _classes()[np.frombuffer(b"".join(parts), dtype=np.uint8)]
     grams = classes.copy()
-    position = np.arange(len(codes)) - np.repeat(starts[:-1], np.diff(starts))
+    position = np.arange(len(classes)) - np.repeat(starts[:-1], np.diff(starts))
     for back in range(1, ORDER):
         grams[back:] |= np.where(position[back:] >= back, classes[:-back], 0) << np.uint32(BITS * back)
     return grams, starts
 
 
 def count_grams(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """(sorted codes, counts) of the n-grams of all texts; at most 2**24 of them."""
+    """(sorted codes, counts) of the n-grams of all texts."""
     def count(batches):
         codes, counts = np.zeros(0, dtype=np.uint32), np.zeros(0, dtype=np.int64)
         for batch in batches:
@@ -71,9 +69,9 @@ def count_grams(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     table = (docs.where("text IS NOT NULL").select("text").mapInArrow(count, "code int, n long")
              .groupBy("code").agg(F.sum("n").alias("n")).toArrow())
-    codes, counts = table.column("code").to_numpy(), table.column("n").to_numpy()
+    codes, counts = table.column("code").to_numpy().astype(np.uint32), table.column("n").to_numpy()
     order = np.argsort(codes)
-    return codes[order].astype(np.uint32), counts[order]
+    return codes[order], counts[order]
 
 
 def _discounts(counts: np.ndarray) -> np.ndarray:
@@ -88,7 +86,7 @@ def kneser_ney(codes: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray,
     """The model by order, lowest first: (codes, log probability, contexts, log weight of
     what the context has not seen). All arrays are sorted by their codes.
 
-    The highest order uses counts; lower orders count the different characters that precede
+    The highest order uses counts; lower orders count the different bytes that precede
     an n-gram. The lowest order is mixed with equal chances for all classes.
     """
     levels = [(codes, counts)]
@@ -112,7 +110,7 @@ def kneser_ney(codes: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray,
 
 
 def log_chances(model: list[tuple[np.ndarray, ...]], grams: np.ndarray) -> np.ndarray:
-    """Log probability of the last character of each n-gram given those before it."""
+    """Log probability of the last byte of each n-gram given those before it."""
     out, unseen = np.zeros(len(grams), dtype=np.float32), np.arange(len(grams))
     for order in range(ORDER, 0, -1):
         codes, chance, contexts, weight = model[order - 1]
@@ -165,7 +163,8 @@ def measure(model: list[tuple[np.ndarray, ...]], texts: list[str]) -> dict[str,
         text = owners(first, starts)
         n = len(part)
         symbol = np.isin(codes, np.array([ord(s) for s in SYMBOLS], dtype=np.uint32))
-        surprise = -_sums(log_chances(model, gram_codes(part)[0]), starts)
+        grams, ends = gram_codes(part)
+        surprise = -_sums(log_chances(model, grams), ends)
         parts.append({
             "n_words": np.bincount(text, minlength=n),
             "word_chars": np.bincount(text, weights=last - first, minlength=n).astype(np.int64),

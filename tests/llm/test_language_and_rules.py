@@ -77,6 +77,13 @@ def test_probabilities_sum_to_one_and_noise_is_surprising():
     assert odd > 2 * usual
 
 
+def test_every_character_counts_as_itself():
+    letters = [chr(c) for c in [*range(0xA1, 0xD800), *range(0x1F300, 0x1F600)]]
+    codes, starts = rules.gram_codes(letters)
+    assert len(np.unique(codes[starts[1:] - 2])) == len(letters)
+    assert np.array_equal(rules.gram_codes(["Ab 1\t"])[0], rules.gram_codes(["aB\n7 "])[0])
+
+
 def test_copies_of_a_text_do_not_change_the_language_model(spark):
     rows = [("the cat and the dog", "en"), ("a bird on a tree", "en"), ("le chat et le chien", "fr")]
     once = language.fit_languages(spark.createDataFrame(rows, "text string, lang string"))

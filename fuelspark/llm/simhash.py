@@ -149,16 +149,17 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataF
     component_id is the least doc_id among all documents reachable over links, null ids
     aside (null if there is no other). Null texts count as empty; empty texts have
     fingerprint zero and are linked like any other. Repeated rows give repeated rows, other
-    columns are ignored, and an empty table gives an empty result.
+    columns are ignored, and an empty table gives an empty result. No table that grows with
+    the documents is broadcast.
     """
     marked = checkpoint(docs.select("doc_id", fingerprint(F.col("text"), words).alias("fp")))
     prints = checkpoint(marked.groupBy("fp").agg(F.min("doc_id").alias("least")))
     linked = _linked(prints.select("fp"), max_bits)
-    grouped = (prints.join(linked, "fp", "left")
+    grouped = (prints.join(linked.hint("merge"), "fp", "left")
                .select("fp", "least", F.coalesce("component", "fp").alias("component")))
     ids = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
-    return (marked.join(grouped.join(ids, "component").select("fp", "component_id"), "fp")
-            .select("doc_id", "fp", "component_id"))
+    named = grouped.join(ids.hint("merge"), "component").select("fp", "component_id")
+    return marked.join(named.hint("merge"), "fp").select("doc_id", "fp", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataFrame:

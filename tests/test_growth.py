@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from fuelspark.llm.simhash import near_duplicates
 from fuelspark.plans.capture import capture_plan_from
 from fuelspark.sources.tables import Tables
 
@@ -17,3 +18,8 @@ def test_cards_are_cleaned_and_deduplicated_once(spark, data_dir):
     for rows in (plan.fields, plan.deduped):
         text = _plan(rows)
         assert "regexp" not in text.lower() and "Exchange" not in text
+
+
+def test_near_duplicates_broadcast_no_growing_table(spark):
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "a b c d"), (3, "e f g")], "doc_id long, text string")
+    assert "BroadcastHashJoin" not in _plan(near_duplicates(docs))

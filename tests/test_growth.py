@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from fuelspark.llm.simhash import near_duplicates
+from fuelspark.operators.history import archived_files, history_import
 from fuelspark.plans.capture import capture_plan_from
 from fuelspark.sources.tables import Tables
 
@@ -20,6 +21,19 @@ def test_cards_are_cleaned_and_deduplicated_once(spark, data_dir):
         assert "regexp" not in text.lower() and "Exchange" not in text
 
 
+def test_archive_is_dealt_out_before_it_is_sorted(spark, data_dir):
+    rows, _ = history_import(Tables(spark, os.path.join(data_dir, "sf0.001")).price_history)
+    below = _plan(rows).split("Exchange", 1)[1]
+    assert "Sort" not in below
+
+
+def test_archived_files_are_read_by_name(spark):
+    names = ["gas_A_b_2025-01-02_03-04.csv", "gas_A_b_2025-01-02_03-04.csv", "gas_A_2025-01-02_03-05.csv\n", "x.csv"]
+    found = archived_files(spark.createDataFrame([(n,) for n in names], "file_name string"))
+    assert sorted(tuple(r)[1:] for r in found.collect()) == [
+        ("A", "2025-01-02", "03-05"), ("A_b", "2025-01-02", "03-04")]
+
+
 def test_near_duplicates_broadcast_no_growing_table(spark):
     docs = spark.createDataFrame([(1, "a b c d"), (2, "a b c d"), (3, "e f g")], "doc_id long, text string")
     assert "BroadcastHashJoin" not in _plan(near_duplicates(docs))

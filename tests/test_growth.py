@@ -7,6 +7,7 @@ import os
 from fuelspark.llm.simhash import near_duplicates
 from fuelspark.operators.history import archived_files, history_import
 from fuelspark.plans.capture import capture_plan_from
+from fuelspark.sources.sinks import as_stored, read_history, write_snapshots
 from fuelspark.sources.tables import Tables
 
 
@@ -37,3 +38,18 @@ def test_archived_files_are_read_by_name(spark):
 def test_near_duplicates_broadcast_no_growing_table(spark):
     docs = spark.createDataFrame([(1, "a b c d"), (2, "a b c d"), (3, "e f g")], "doc_id long, text string")
     assert "BroadcastHashJoin" not in _plan(near_duplicates(docs))
+
+
+def test_a_history_write_works_its_rows_out_once(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    keys = "region_slug string, snapshot_date string, snapshot_time string"
+    rows = spark.createDataFrame([("A", "2025-01-02", "03-04"), ("B", "2025-01-02", "03-04")], keys)
+    path = os.path.join(scratch, "history")
+    write_snapshots(spark, as_stored(rows.mapInPandas(counted, keys)), path)
+    assert seen.value == read_history(spark, path).count() == 2

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from fuelspark.llm.simhash import near_duplicates
+from fuelspark.operators.extract import PAGES_PER_TASK, card_extract
 from fuelspark.operators.history import archived_files, history_import
 from fuelspark.plans.capture import capture_plan_from
 from fuelspark.sources.sinks import as_stored, read_history, write_snapshots
@@ -53,3 +54,8 @@ def test_a_history_write_works_its_rows_out_once(spark, scratch):
     path = os.path.join(scratch, "history")
     write_snapshots(spark, as_stored(rows.mapInPandas(counted, keys)), path)
     assert seen.value == read_history(spark, path).count() == 2
+
+
+def test_parse_tasks_follow_the_number_of_pages(spark, data_dir):
+    pages = Tables(spark, os.path.join(data_dir, "sf0.001")).capture_pages
+    assert card_extract(pages, expected=100 * PAGES_PER_TASK).rdd.getNumPartitions() == 100

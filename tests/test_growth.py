@@ -7,6 +7,7 @@ import os
 from fuelspark.llm.simhash import near_duplicates
 from fuelspark.operators.extract import PAGES_PER_TASK, card_extract
 from fuelspark.operators.history import archived_files, history_import
+from fuelspark.plans import jobs
 from fuelspark.plans.capture import capture_plan_from
 from fuelspark.sources.sinks import as_stored, read_history, write_snapshots
 from fuelspark.sources.tables import Tables
@@ -59,3 +60,8 @@ def test_a_history_write_works_its_rows_out_once(spark, scratch):
 def test_parse_tasks_follow_the_number_of_pages(spark, data_dir):
     pages = Tables(spark, os.path.join(data_dir, "sf0.001")).capture_pages
     assert card_extract(pages, expected=100 * PAGES_PER_TASK).rdd.getNumPartitions() == 100
+
+
+def test_latest_view_has_no_file_per_region(spark, data_dir):
+    latest = jobs.latest_refresh(spark, os.path.join(data_dir, "sf0.001"))
+    assert len(latest.inputFiles()) < latest.select("region_slug").distinct().count()

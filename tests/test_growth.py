@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from fuelspark.llm.simhash import near_duplicates
+from fuelspark.operators import history
 from fuelspark.operators.extract import PAGES_PER_TASK, card_extract
 from fuelspark.operators.history import archived_files, history_import
+from fuelspark.operators.reports import city_report
 from fuelspark.plans import jobs
 from fuelspark.plans.capture import capture_plan_from
 from fuelspark.sources.sinks import as_stored, read_history, write_snapshots
@@ -65,3 +67,11 @@ def test_parse_tasks_follow_the_number_of_pages(spark, data_dir):
 def test_latest_view_has_no_file_per_region(spark, data_dir):
     latest = jobs.latest_refresh(spark, os.path.join(data_dir, "sf0.001"))
     assert len(latest.inputFiles()) < latest.select("region_slug").distinct().count()
+
+
+def test_archive_tasks_follow_its_rows_and_reports_shuffle_once(spark, data_dir, monkeypatch):
+    archive = Tables(spark, os.path.join(data_dir, "sf0.001")).price_history
+    monkeypatch.setattr(history, "ROWS_PER_TASK", 50)
+    report = city_report(history_import(archive)[0])
+    assert _plan(report).count("Exchange") == 1
+    assert report.rdd.getNumPartitions() == -(-archive.count() // 50)

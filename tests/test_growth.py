@@ -75,3 +75,8 @@ def test_archive_tasks_follow_its_rows_and_reports_shuffle_once(spark, data_dir,
     report = city_report(history_import(archive)[0])
     assert _plan(report).count("Exchange") == 1
     assert report.rdd.getNumPartitions() == -(-archive.count() // 50)
+
+
+def test_retained_rows_are_worked_out_once(spark, data_dir):
+    plan = _plan(jobs._kept_rows(Tables(spark, os.path.join(data_dir, "sf0.001"))))
+    assert sum("line_no" in line for line in plan.splitlines() if "FileScan" in line) == 1
